@@ -17,7 +17,6 @@ from isobar.functions import date_time, hours_between, micros_between
 from isobar.functions.literals import ntz
 from isobar.operators.forecasts import FORECAST_SOURCES
 
-HOUR = F.expr("INTERVAL 1 HOUR")
 DAY_MICROS = 86_400_000_000
 TOP_CITIES = 5
 
@@ -90,8 +89,8 @@ def observation_gaps(obs: DataFrame) -> DataFrame:
     pairs = inside.unionByName(across).where(F.col("before").isNotNull())
     gaps = pairs.withColumn("missing_hours", hours_between("before", "after") - 1) \
         .where(F.col("missing_hours") > 0)
-    return gaps.select("city", (F.col("before") + HOUR).alias("gap_start"),
-                       (F.col("after") - HOUR).alias("gap_end"),
+    return gaps.select("city", (F.col("before") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+                       (F.col("after") - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
                        F.col("missing_hours").cast("long").alias("missing_hours"))
 
 
