@@ -323,3 +323,39 @@ def rain_brier_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def rain_probability_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.rain_probability_calibration(_hourly(spark, base_dir),
                                                      _obs(spark, base_dir))
+
+
+# Jobs that write a table store below the session's checkpoint folder.
+
+def _store_root(spark: SparkSession, name: str) -> str:
+    from isobar.session import scratch_path
+    return scratch_path(spark, name)
+
+
+def hourly_forecast_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest every hourly payload into a fresh store; the stored rows."""
+    from isobar import ingest
+    from isobar.sources.store import TableStore
+    store = TableStore(spark, _store_root(spark, "hourly-ingest"))
+    ingest.ingest_forecasts(store, _raw(spark, base_dir), "hourly")
+    return ingest.stored_forecasts(store, "hourly")
+
+
+def daily_forecast_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest every daily payload into a fresh store; the stored rows."""
+    from isobar import ingest
+    from isobar.sources.store import TableStore
+    store = TableStore(spark, _store_root(spark, "daily-ingest"))
+    ingest.ingest_forecasts(store, _raw(spark, base_dir), "daily")
+    return ingest.stored_forecasts(store, "daily")
+
+
+def maintenance_cycle(spark: SparkSession, base_dir: str,
+                      as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Adopt the stored tables into a store, run one cycle, return the daily table."""
+    from isobar.plans.hourly_run import adopt_tables, run_maintenance
+    from isobar.sources.store import TableStore
+    store = TableStore(spark, _store_root(spark, "maintenance"))
+    adopt_tables(store, _hourly(spark, base_dir), _daily(spark, base_dir), _obs(spark, base_dir))
+    run_maintenance(store, as_of)
+    return store.read("daily_forecast").drop("part", "request_id", "pos")

@@ -99,9 +99,18 @@ def _station_rows_by_run(raw: DataFrame) -> DataFrame:
             .dropDuplicates(["city", "run_ts", "request_id"]))
 
 
+def station_run_stats(raw: DataFrame) -> DataFrame:
+    """Every gauge request once, with max, min and mean when it is usable."""
+    return _station_rows_by_run(raw)
+
+
 def city_rain_stats(raw: DataFrame) -> DataFrame:
     """Per (city, run) with a gauge request: stations asked, used, and rainfall."""
-    stations = _station_rows_by_run(raw)
+    return rain_by_run(_station_rows_by_run(raw))
+
+
+def rain_by_run(stations: DataFrame) -> DataFrame:
+    """City rainfall from one row per gauge request (see :func:`station_run_stats`)."""
     return stations.groupBy("city", "run_ts").agg(
         F.count("*").cast("int").alias("stations_requested"),
         F.count("mean_rain").cast("int").alias("stations_used"),
@@ -135,15 +144,28 @@ CITY_OBSERVATION_COLUMNS = ["city", "run_ts", "Date", "Time", "Temperature", "Wi
                             "WindDirection", "MaxRainfall", "MinRainfall", "AvgRainfall"]
 
 
+def city_observations_with_ids(raw: DataFrame) -> DataFrame:
+    """:func:`city_observations` plus the observation's request id."""
+    obs = (_observation_rows(raw).repartition("city", "run_ts")
+           .dropDuplicates(["city", "run_ts", "request_id"])
+           .where(F.col("reason").isNull()))
+    rain = city_rain_stats(raw).select("city", "run_ts", "MaxRainfall", "MinRainfall",
+                                       "AvgRainfall")
+    return obs.join(rain, ["city", "run_ts"], "left") \
+        .select("request_id", *CITY_OBSERVATION_COLUMNS)
+
+
+def join_rainfall(latest: DataFrame, stations: DataFrame) -> DataFrame:
+    """Latest observations (one per request) with rainfall from station rows."""
+    rain = rain_by_run(stations).select("city", "run_ts", "MaxRainfall", "MinRainfall",
+                                        "AvgRainfall")
+    return latest.join(rain, ["city", "run_ts"], "left").select(*CITY_OBSERVATION_COLUMNS)
+
+
 def city_observations(raw: DataFrame) -> DataFrame:
     """The latest observation of every city and run with the run's rainfall.
 
     A rejected observation gives no row even with good gauges; no usable
     gauge gives NULL rainfall.
     """
-    obs = (_observation_rows(raw).repartition("city", "run_ts")
-           .dropDuplicates(["city", "run_ts", "request_id"])
-           .where(F.col("reason").isNull()))
-    rain = city_rain_stats(raw).select("city", "run_ts", "MaxRainfall", "MinRainfall",
-                                       "AvgRainfall")
-    return obs.join(rain, ["city", "run_ts"], "left").select(*CITY_OBSERVATION_COLUMNS)
+    return city_observations_with_ids(raw).select(*CITY_OBSERVATION_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from isobar.functions import date_time, hours_between
 from isobar.operators.forecasts import FORECAST_SOURCES
 from isobar.operators.vintages import PERCENTILE_ACCURACY, latest_hourly_vintage
+from isobar.session import ship_package
 
 KEY = ["city", "Date", "Time"]
 WET_PROBABILITY = 50
@@ -213,4 +214,5 @@ def model_blend_weights(hourly: DataFrame, obs: DataFrame) -> DataFrame:
     aggs += [F.covar_pop(xs[i], xs[j]).alias(f"c_{i}_{j}") for i in range(k) for j in range(i, k)]
     aggs += [F.covar_pop(xs[i], y).alias(f"c_{i}_y") for i in range(k)]
     stats = complete.agg(*aggs)
+    ship_package()
     return stats.mapInPandas(_blend_solver(list(FORECAST_SOURCES)), BLEND_OUTPUT)

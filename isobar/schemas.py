@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 RAW_PAYLOADS = T.StructType([
     T.StructField("request_id", T.StringType()),
     T.StructField("run_ts", T.TimestampNTZType()),
-    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
     T.StructField("city", T.StringType()),
     T.StructField("source", T.StringType()),
     T.StructField("kind", T.StringType()),
@@ -83,3 +83,20 @@ REJECTS = T.StructType([
 def with_lineage(schema: T.StructType) -> T.StructType:
     """A stored-table schema plus the columns that identify the source record."""
     return T.StructType(list(schema.fields) + LINEAGE)
+
+
+def as_doubles(schema: T.StructType) -> T.StructType:
+    """The same columns with 4-byte float measures widened to doubles.
+
+    Tables this library declares keep measures as read from the payloads.
+    """
+    return T.StructType([T.StructField(f.name, T.DoubleType() if isinstance(f.dataType, T.FloatType)
+                                       else f.dataType, True) for f in schema.fields])
+
+
+# Tables written by the ingest jobs: lineage columns identify the record.
+STORED_HOURLY = with_lineage(as_doubles(HOURLY_FORECAST))
+STORED_DAILY = with_lineage(as_doubles(DAILY_FORECAST))
+STORED_OBSERVATIONS = T.StructType(
+    list(as_doubles(OBSERVATIONS).fields)
+    + [_f("request_id", T.StringType()), _f("run_ts", T.TimestampNTZType())])

@@ -7,6 +7,7 @@ folder the session names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,15 +41,19 @@ def build_session(app_name: str = "isobar", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is absent: writing lineage cuts or scratch tables
-    to a machine-local folder would lose them with the executor.
+    On a cluster the setting is required: a machine-local folder would be
+    lost with its executor.  A single-machine (``local``) session without the
+    setting gets a fresh folder of its own, recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="isobar-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -63,3 +68,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/isobar-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package() -> None:
+    """Send this package to Python workers by value with each task.
+
+    Executors then need no installed copy to run the few Python functions
+    (the fetch and the blend solver).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(sys.modules["isobar"])
