@@ -197,11 +197,14 @@ REJECT_COLUMNS = ["request_id", "city", "source", "kind", "station", "run_ts",
 def quarantine_payloads(raw: DataFrame) -> DataFrame:
     """One row per rejected request id with the first reason that applies.
 
-    Reasons are computed map-side; only the narrow reject rows are shuffled to
-    drop repeated landings of one request id.
+    Reasons are computed map-side and only narrow rows are shuffled to drop
+    repeated landings of one request id.  The filter on the reason comes after
+    that aggregation on purpose: placed before it, the optimizer would push
+    it below the projections and inline the parse into the filter condition
+    once per reference.
     """
-    rejected = assess(raw).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
-    return rejected.dropDuplicates(["request_id"])
+    facts = assess(raw).select(*REJECT_COLUMNS)
+    return facts.dropDuplicates(["request_id"]).where(F.col("reason").isNotNull())
 
 
 def accepted(assessed: DataFrame) -> DataFrame:
