@@ -61,17 +61,17 @@ def _with_volume(daily: DataFrame, volume) -> DataFrame:
 def rain_backfill(daily: DataFrame, hourly: DataFrame, as_of: datetime) -> DataFrame:
     """In the 01-hour cycle, set yesterday's daily rain volume to the total.
 
-    The total is a one-row aggregate joined by a broadcast nested-loop join,
-    so the daily table is never shuffled.
+    The total is a global aggregate, so exactly one row: it is broadcast and
+    left-joined on the day, and the daily table is never shuffled.
     """
     if as_of.hour != BACKFILL_HOUR:
         return _with_volume(daily, F.col("RainVolume").cast("double"))
-    total = F.broadcast(yesterday_rain_total(hourly, as_of).select("total"))
-    yesterday = day_lit(as_of.date() - timedelta(days=1))
-    joined = daily.crossJoin(total)
-    volume = F.when(F.col("Date") == yesterday, F.col("total")) \
+    total = yesterday_rain_total(hourly, as_of) \
+        .select(F.col("day").alias("_day"), "total", F.lit(True).alias("_hit"))
+    joined = daily.join(F.broadcast(total), daily["Date"] == total["_day"], "left")
+    volume = F.when(F.col("_hit"), F.col("total")) \
         .otherwise(F.col("RainVolume").cast("double"))
-    return _with_volume(joined, volume).drop("total")
+    return _with_volume(joined, volume).select(*daily.columns)
 
 
 def city_rain_totals(hourly: DataFrame, as_of: datetime) -> DataFrame:
