@@ -312,6 +312,10 @@ def model_blend_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.model_blend_weights(_hourly(spark, base_dir), _obs(spark, base_dir))
 
 
+def wind_verification(spark: SparkSession, base_dir: str) -> DataFrame:
+    return verification.wind_verification(_hourly(spark, base_dir), _obs(spark, base_dir))
+
+
 def rain_contingency(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.rain_contingency(_hourly(spark, base_dir), _obs(spark, base_dir))
 

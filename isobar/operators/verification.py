@@ -115,6 +115,70 @@ def daily_temperature_verification(daily: DataFrame, obs: DataFrame) -> DataFram
         F.avg(dmin).alias("bias_min"))
 
 
+# The 16 compass points in clockwise order from north, 22.5 degrees apart.
+COMPASS_POINTS = ["N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE",
+                  "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW"]
+# Models whose stored wind speed is in m/s; the others store km/h.
+WIND_IN_MS = ["MetOffice"]
+KMH_PER_MS = 3.6
+
+
+def compass_degrees(text) -> F.Column:
+    """Degrees clockwise from north of a compass-point name; NULL if unknown."""
+    pos = F.array_position(F.array(*[F.lit(p) for p in COMPASS_POINTS]),
+                           F.upper(F.trim(text)))
+    return F.when(pos > 0, (pos - 1) * F.lit(360.0 / len(COMPASS_POINTS)))
+
+
+def observed_wind(obs: DataFrame) -> DataFrame:
+    """Observed wind per (city, Date, Time): mean speed in m/s and the
+    direction of the mean unit vector of the compass readings.
+
+    A key whose readings cancel out exactly has no direction.
+    """
+    rad = F.radians(compass_degrees(F.col("WindDirection")))
+    per_key = obs.groupBy(*KEY).agg(
+        F.avg(_d("WindSpeed")).alias("o_speed"),
+        F.avg(F.sin(rad)).alias("s"), F.avg(F.cos(rad)).alias("c"))
+    has_dir = F.sqrt(F.col("s") * F.col("s") + F.col("c") * F.col("c")) > 1e-9
+    o_dir = F.when(has_dir, F.pmod(F.degrees(F.atan2("s", "c")), F.lit(360.0)))
+    return per_key.select(*KEY, "o_speed", o_dir.alias("o_dir")) \
+        .where(F.col("o_speed").isNotNull() | F.col("o_dir").isNotNull())
+
+
+def angle_error(a, b) -> F.Column:
+    """Smallest absolute angle in degrees between two bearings."""
+    a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
+    d = F.pmod(F.abs(a - b), F.lit(360.0))
+    return F.least(d, 360.0 - d)
+
+
+def wind_verification(hourly: DataFrame, obs: DataFrame) -> DataFrame:
+    """Hourly wind speed and direction error per model and lead hour.
+
+    Forecast speeds are brought to m/s (the km/h models divided by 3.6) to
+    match the observations.  Speed scores count pairs with both speeds,
+    direction scores pairs with both bearings.
+    """
+    forecasts = hourly.where(F.col("Date").isNotNull() & F.col("Time").isNotNull()
+                             & (F.col("WindSpeed").isNotNull()
+                                | F.col("WindDirection").isNotNull()))
+    speed = F.when(F.col("model").isin(*WIND_IN_MS), _d("WindSpeed")) \
+        .otherwise(_d("WindSpeed") / KMH_PER_MS)
+    lead = hours_between("ForecastTaken", date_time("Date", "Time"))
+    pairs = forecasts.join(observed_wind(obs), KEY).select(
+        "model", lead.cast("int").alias("lead_hours"),
+        (speed - F.col("o_speed")).alias("e"),
+        angle_error(_d("WindDirection"), F.col("o_dir")).alias("de")) \
+        .where(F.col("lead_hours").isNotNull())
+    e, de = F.col("e"), F.col("de")
+    return pairs.groupBy("model", "lead_hours").agg(
+        F.count(e).alias("n_speed"), F.avg(e).alias("speed_bias"),
+        F.avg(F.abs(e)).alias("speed_mae"), F.sqrt(F.avg(e * e)).alias("speed_rmse"),
+        F.count(de).alias("n_direction"), F.avg(de).alias("direction_mae")) \
+        .where((F.col("n_speed") > 0) | (F.col("n_direction") > 0))
+
+
 def rain_state(obs: DataFrame) -> DataFrame:
     """Observed wet (1) or dry (0) per (city, Date, Time) from gauge rainfall."""
     avg = _d("AvgRainfall")

@@ -1,0 +1,72 @@
+"""Wind verification on small hand-built rows, including odd ones."""
+
+from datetime import date, datetime
+
+import pytest
+
+from isobar.operators import verification
+
+HOURLY = ("id long, Date date, Time string, city string, model string, ForecastTaken timestamp_ntz, "
+          "Temperature float, WindSpeed float, WindDirection float, RainProbability float, "
+          "RainVolume float")
+OBS = ("id long, Date date, Time string, city string, Temperature float, WindSpeed float, "
+       "WindDirection string, MaxRainfall float, MinRainfall float, AvgRainfall float")
+
+D = date(2025, 10, 20)
+T0 = datetime(2025, 10, 20, 10, 0)
+
+
+def _h(i, model, speed, direction, time="12:00:00", day=D):
+    return (i, day, time, "Aberfal", model, T0, None, speed, direction, None, None)
+
+
+def _o(i, speed, direction, time="12:00:00"):
+    return (i, D, time, "Aberfal", None, speed, direction, None, None, None)
+
+
+def test_compass_and_angle_helpers(spark):
+    df = spark.createDataFrame([("N",), (" nnw ",), ("SE",), ("calm",), (None,)], "d string")
+    got = [r[0] for r in df.select(verification.compass_degrees("d")).collect()]
+    assert got == [0.0, 337.5, 135.0, None, None]
+    pairs = spark.createDataFrame([(350.0, 10.0), (10.0, 350.0), (0.0, 180.0), (720.0, 90.0)],
+                                  "a double, b double")
+    got = [r[0] for r in pairs.select(verification.angle_error("a", "b")).collect()]
+    assert got == pytest.approx([20.0, 20.0, 180.0, 90.0])
+
+
+def test_units_direction_wrap_and_repeats(spark):
+    hourly = spark.createDataFrame([
+        _h(1, "MetOffice", 5.0, 350.0),          # m/s, bearing across north
+        _h(2, "AccuWeather", 36.0, 90.0),        # km/h: 10 m/s
+        _h(3, "AccuWeather", 36.0, 90.0),        # a repeated row counts as stored
+        _h(4, "OpenMeteo-ECMWF", None, None),    # nothing to score
+        _h(5, "MetOffice", 7.0, 0.0, time="13:00:00"),  # no observation at 13:00
+        _h(6, "MetOffice", 4.0, 0.0, time=None),
+    ], HOURLY)
+    obs = spark.createDataFrame([
+        _o(1, 4.0, "N"),
+        _o(2, 6.0, "N"),      # two readings of one key: mean speed 5 m/s
+        _o(3, None, "NNE"),   # a reading with only a bearing
+    ], OBS)
+    rows = {r["model"]: r.asDict()
+            for r in verification.wind_verification(hourly, obs).collect()}
+    assert set(rows) == {"MetOffice", "AccuWeather"}
+    met, acc = rows["MetOffice"], rows["AccuWeather"]
+    assert met["lead_hours"] == 2 and acc["lead_hours"] == 2
+    assert met["n_speed"] == 1 and met["speed_bias"] == pytest.approx(0.0)
+    assert acc["n_speed"] == 2 and acc["speed_bias"] == pytest.approx(5.0)
+    assert acc["speed_rmse"] == pytest.approx(5.0)
+    # Observed bearing: mean of N, N and NNE unit vectors.
+    import math
+    s = (0 + 0 + math.sin(math.radians(22.5))) / 3
+    c = (1 + 1 + math.cos(math.radians(22.5))) / 3
+    o_dir = math.degrees(math.atan2(s, c))
+    assert met["direction_mae"] == pytest.approx(10.0 + o_dir)
+    assert acc["n_direction"] == 2 and acc["direction_mae"] == pytest.approx(90.0 - o_dir)
+
+
+def test_opposite_bearings_have_no_direction(spark):
+    hourly = spark.createDataFrame([_h(1, "MetOffice", 5.0, 0.0)], HOURLY)
+    obs = spark.createDataFrame([_o(1, 5.0, "N"), _o(2, 5.0, "S")], OBS)
+    row = verification.wind_verification(hourly, obs).collect()[0]
+    assert row["n_speed"] == 1 and row["n_direction"] == 0 and row["direction_mae"] is None
