@@ -16,7 +16,7 @@ from isobar.operators import (audits, climate, forecasts, maintenance, observati
                               store, verification, vintages)
 from isobar.plans import requests
 from isobar.sources import catalog
-from isobar.sources.tables import read_table
+from isobar.sources.tables import read_payloads, read_table
 
 # Cycle time the reports are evaluated at unless a run passes its own: the
 # 01:01 cycle that closes the landed span.
@@ -26,7 +26,7 @@ REPLAY_SPAN = timedelta(days=6, hours=1)
 
 
 def _raw(spark, base):
-    return read_table(spark, base, "raw_payloads")
+    return read_payloads(spark, base)
 
 
 def _sites(spark, base):

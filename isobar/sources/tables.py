@@ -12,3 +12,23 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``<base>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
     return spark.read.parquet(table_path(base, name))
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when it has fewer partitions than the
+    cluster has task slots; otherwise return it unchanged.
+
+    A landing file written as one row group is read by one task, and parsing
+    its bodies would then use one core.  Large inputs already split into many
+    more partitions than slots, so on them this adds no shuffle.  Hashing on
+    the key the jobs de-duplicate by lets that step reuse the partitioning.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
+def read_payloads(spark: SparkSession, base: str) -> DataFrame:
+    """The landed payloads, spread over the cluster by request id."""
+    return spread(read_table(spark, base, "raw_payloads"), "request_id")

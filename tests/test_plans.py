@@ -32,3 +32,20 @@ def test_city_observations_filters_reach_the_scan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(kind,observation)" in plan and "EqualTo(kind,gauge)" in plan
     assert "landed_at" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_small_scan_is_spread_and_large_one_left_alone(spark):
+    from isobar.sources.tables import spread
+    slots = spark.sparkContext.defaultParallelism
+    one = spark.range(0, 100, numPartitions=1).withColumnRenamed("id", "request_id")
+    assert spread(one, "request_id").rdd.getNumPartitions() == slots
+    many = spark.range(0, 100, numPartitions=slots + 3)
+    assert spread(many, "id") is many
+
+
+def test_request_id_dedupe_reuses_the_spread(spark):
+    from isobar.sources.tables import read_payloads
+    raw = read_payloads(spark, os.path.join(data_dir(), "sf0.001"))
+    plan = _plan(raw.dropDuplicates(["request_id"]))
+    if "repartition_by_num" in plan:
+        assert plan.count("exchange hashpartitioning") == 1
