@@ -47,5 +47,5 @@ def test_request_id_dedupe_reuses_the_spread(spark):
     from isobar.sources.tables import read_payloads
     raw = read_payloads(spark, os.path.join(data_dir(), "sf0.001"))
     plan = _plan(raw.dropDuplicates(["request_id"]))
-    if "repartition_by_num" in plan:
-        assert plan.count("exchange hashpartitioning") == 1
+    # Spread or not, the rows are hash-partitioned by request id exactly once.
+    assert plan.count("exchange hashpartitioning") == 1
