@@ -161,6 +161,11 @@ def station_availability(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.station_availability(_raw(spark, base_dir))
 
 
+def catalogue_station_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.catalogue_station_audit(catalog.station_catalog(_sites(spark, base_dir)),
+                                          _raw(spark, base_dir))
+
+
 def gauge_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.gauge_staleness(_raw(spark, base_dir))
 

@@ -73,6 +73,43 @@ def station_availability(raw: DataFrame) -> DataFrame:
     return report.withColumn("usable_share", F.col("usable") / F.col("requests"))
 
 
+# A listed gauge id ending in this suffix is a dead copy of the id without it.
+DEAD_ID_SUFFIX = "_"
+
+
+def catalogue_station_audit(stations: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per (city, station, network): how the catalogue lists the id and how
+    its requests fared, so that dead and doubled ids can be cleaned up.
+
+    ``stations`` is the routed station catalogue (one row per list entry).
+    Ids that were requested but are no longer listed appear with
+    ``times_listed`` 0; listed ids never requested have 0 requests and a
+    NULL ``usable_share``.  The landing side is reduced to one row per
+    station before it meets the catalogue.
+    """
+    listed = stations.groupBy("city", "station", "network").agg(
+        F.count("*").cast("long").alias("times_listed"),
+        F.min("pos").cast("int").alias("first_pos"))
+    base = F.when(F.col("station").endswith(DEAD_ID_SUFFIX),
+                  F.expr(f"left(station, length(station) - {len(DEAD_ID_SUFFIX)})"))
+    originals = listed.select("city", "network", F.col("station").alias("base_id"))
+    listed = listed.withColumn("base_id", base) \
+        .join(originals.withColumn("base_listed", F.lit(True)),
+              ["city", "network", "base_id"], "left")
+    used = station_availability(raw).groupBy("city", "station", "network").agg(
+        F.sum("requests").cast("long").alias("requests"),
+        F.sum("failed").cast("long").alias("failed"),
+        F.sum("usable").cast("long").alias("usable"))
+    audit = listed.join(used, ["city", "station", "network"], "full")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return audit.select(
+        "city", "station", "network", zero("times_listed"), "first_pos",
+        F.col("station").endswith(DEAD_ID_SUFFIX).alias("dead_suffix"),
+        F.coalesce(F.col("base_listed"), F.lit(False)).alias("base_listed"),
+        zero("requests"), zero("failed"), zero("usable"),
+        (F.col("usable") / F.col("requests")).alias("usable_share"))
+
+
 def _reading_time(network: str, r):
     text = jstr(r, GAUGE_TIME_FIELDS[network])
     if network == "SEPA":

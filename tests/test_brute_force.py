@@ -51,3 +51,42 @@ def test_station_stats_match_plain_python(spark, scale):
                                                       "min_rain", "mean_rain")
     expected = [(k, *v) for k, v in brute.station_stats(brute.landed(_base(scale))).items()]
     assert_same_rows(rows_of_spark(got), _sorted(expected))
+
+
+def _catalogue_audit(base):
+    """Plain-Python catalogue audit: list counts from the catalogue, request
+    outcomes from the landed rows, usable ids from the station statistics."""
+    import pyarrow.parquet as pq
+    networks = {"England": "DEFRA", "Wales": "NRW", "Scotland": "SEPA"}
+    listed = {}
+    for site in pq.read_table(f"{base}/city_sites.parquet").to_pylist():
+        net = networks.get(site["country"])
+        for pos, st in enumerate((site["rainfall_stations"] or []) if net else []):
+            n, first = listed.get((site["city"], st, net), (0, pos))
+            listed[(site["city"], st, net)] = (n + 1, min(first, pos))
+    rows = brute.landed(base)
+    usable = set(brute.station_stats(rows))
+    used = {}
+    for rid, r in rows.items():
+        if r["kind"] != "gauge":
+            continue
+        key = (r["city"], r["station"], r["source"])
+        req, fail, ok = used.get(key, (0, 0, 0))
+        used[key] = (req + 1, fail + (r["status"] != 200), ok + (rid in usable))
+    out = []
+    for key in set(listed) | set(used):
+        city, st, net = key
+        n, first = listed.get(key, (0, None))
+        req, fail, ok = used.get(key, (0, 0, 0))
+        dead = st is not None and st.endswith("_")
+        base_listed = dead and (city, st[:-1], net) in listed
+        out.append((city, st, net, n, first, dead if st is not None else None, base_listed,
+                    req, fail, ok, ok / req if req else None))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_catalogue_station_audit_matches_plain_python(spark, scale):
+    from isobar import jobs
+    got = jobs.catalogue_station_audit(spark, _base(scale))
+    assert_same_rows(rows_of_spark(got), _sorted(_catalogue_audit(_base(scale))))
