@@ -295,6 +295,10 @@ def hourly_temperature_verification(spark: SparkSession, base_dir: str) -> DataF
                                                         _obs(spark, base_dir))
 
 
+def persistence_skill(spark: SparkSession, base_dir: str) -> DataFrame:
+    return verification.persistence_skill(_hourly(spark, base_dir), _obs(spark, base_dir))
+
+
 def daily_temperature_verification(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.daily_temperature_verification(_daily(spark, base_dir),
                                                        _obs(spark, base_dir))

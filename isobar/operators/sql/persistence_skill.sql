@@ -1,0 +1,25 @@
+WITH observed AS (
+    SELECT city, "Date", "Time", avg(CAST(Temperature AS DOUBLE)) AS o
+    FROM observations GROUP BY city, "Date", "Time"
+    HAVING avg(CAST(Temperature AS DOUBLE)) IS NOT NULL
+), pairs AS (
+    SELECT h.city, h.model, h.ForecastTaken,
+           CAST(floor((epoch_us(h."Date" + TRY_CAST(h."Time" AS TIME)) - epoch_us(h.ForecastTaken))
+                      / 3600000000.0) AS INTEGER) AS lead_hours,
+           CAST(h.Temperature AS DOUBLE) AS f, o.o
+    FROM hourly_forecast h
+    JOIN observed o ON h.city = o.city AND h."Date" = o."Date" AND h."Time" = o."Time"
+    WHERE h.Temperature IS NOT NULL
+), scored AS (
+    SELECT pairs.model, pairs.lead_hours, pairs.f, pairs.o, i.o AS p
+    FROM pairs JOIN observed i
+      ON pairs.city = i.city AND CAST(pairs.ForecastTaken AS DATE) = i."Date"
+     AND strftime(pairs.ForecastTaken, '%H:%M:%S') = i."Time"
+    WHERE pairs.lead_hours IS NOT NULL
+)
+SELECT model, lead_hours, count(*) AS n, avg((f - o) * (f - o)) AS mse_model,
+       avg((p - o) * (p - o)) AS mse_persistence,
+       CASE WHEN avg((p - o) * (p - o)) > 0
+            THEN 1 - avg((f - o) * (f - o)) / avg((p - o) * (p - o)) END AS skill
+FROM scored
+GROUP BY model, lead_hours

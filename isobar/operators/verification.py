@@ -55,6 +55,32 @@ def hourly_temperature_verification(hourly: DataFrame, obs: DataFrame) -> DataFr
     return temperature_pairs(hourly, obs).groupBy("model", "lead_hours").agg(*_errors())
 
 
+def persistence_skill(hourly: DataFrame, obs: DataFrame) -> DataFrame:
+    """Temperature skill against persistence per model and lead hour.
+
+    Persistence forecasts that the temperature observed at the issue time
+    (the observed value keyed by the date and hour of ``ForecastTaken``, as
+    stored) holds for every valid hour.  Only pairs with both an observed
+    value at the valid time and one at the issue time count.  skill = 1 -
+    MSE(model) / MSE(persistence), NULL where persistence is exact.
+    """
+    issued = observed_temperature(obs).select(
+        F.col("city").alias("_city"), F.col("Date").alias("_date"),
+        F.col("Time").alias("_time"), F.col("observed").alias("p"))
+    pairs = temperature_pairs(hourly, obs)
+    at_issue = (pairs["city"] == issued["_city"]) \
+        & (F.to_date(pairs["ForecastTaken"]) == issued["_date"]) \
+        & (F.date_format(pairs["ForecastTaken"], "HH:mm:ss") == issued["_time"])
+    scored = pairs.join(issued, at_issue)
+    ef, ep = F.col("f") - F.col("o"), F.col("p") - F.col("o")
+    out = scored.groupBy("model", "lead_hours").agg(
+        F.count("*").alias("n"), F.avg(ef * ef).alias("mse_model"),
+        F.avg(ep * ep).alias("mse_persistence"))
+    skill = F.when(F.col("mse_persistence") > 0,
+                   1 - F.col("mse_model") / F.col("mse_persistence"))
+    return out.withColumn("skill", skill)
+
+
 def _lead_window(pairs: DataFrame, last: int) -> DataFrame:
     return pairs.where(F.col("lead_hours").between(0, last))
 

@@ -1,4 +1,4 @@
-"""Wind verification on small hand-built rows, including odd ones."""
+"""Wind verification and persistence skill on small hand-built rows, including odd ones."""
 
 from datetime import date, datetime
 
@@ -70,3 +70,26 @@ def test_opposite_bearings_have_no_direction(spark):
     obs = spark.createDataFrame([_o(1, 5.0, "N"), _o(2, 5.0, "S")], OBS)
     row = verification.wind_verification(hourly, obs).collect()[0]
     assert row["n_speed"] == 1 and row["n_direction"] == 0 and row["direction_mae"] is None
+
+
+def test_persistence_skill_on_hand_built_rows(spark):
+    from datetime import timedelta
+    hourly = spark.createDataFrame([
+        (1, D, "12:00:00", "Aberfal", "MetOffice", T0, 15.0, None, None, None, None),
+        (2, D, "13:00:00", "Aberfal", "MetOffice", T0, 13.0, None, None, None, None),
+        # Issued at 11:00, when nothing was observed: no persistence value.
+        (3, D, "12:00:00", "Aberfal", "MetOffice", T0 + timedelta(hours=1), 14.0,
+         None, None, None, None),
+    ], HOURLY)
+    obs = spark.createDataFrame([
+        (1, D, "10:00:00", "Aberfal", 10.0, None, None, None, None, None),  # issue hour
+        (2, D, "12:00:00", "Aberfal", 14.0, None, None, None, None, None),
+        (3, D, "13:00:00", "Aberfal", 12.0, None, None, None, None, None),
+    ], OBS)
+    rows = {r["lead_hours"]: r.asDict()
+            for r in verification.persistence_skill(hourly, obs).collect()}
+    assert set(rows) == {2, 3}
+    assert rows[2]["n"] == 1 and rows[2]["mse_model"] == pytest.approx(1.0)
+    assert rows[2]["mse_persistence"] == pytest.approx(16.0)
+    assert rows[2]["skill"] == pytest.approx(1 - 1 / 16)
+    assert rows[3]["skill"] == pytest.approx(1 - 1 / 4)
