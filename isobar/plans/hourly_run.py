@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar import ingest
-from isobar.functions.literals import ntz
+from isobar.functions.literals import day, ntz
 from isobar.operators import maintenance
 from isobar.plans import requests
 from isobar.schemas import RAW_PAYLOADS, STORED_DAILY, STORED_HOURLY, STORED_OBSERVATIONS
@@ -80,7 +80,9 @@ def run_hourly_export(spark: SparkSession, sites: DataFrame, store_root: str, ru
         store.declare(name, schema)
     landed = fetch(request_plan(sites)).withColumn(PART, F.to_date("run_ts"))
     store.append_new("raw_payloads", landed, ["request_id"])
-    raw = store.read("raw_payloads").where(F.col("run_ts") == ntz(run_ts)).drop(PART)
+    # The partition predicate prunes the landing history to the run's day.
+    raw = store.read("raw_payloads") \
+        .where((F.col(PART) == day(run_ts.date())) & (F.col("run_ts") == ntz(run_ts))).drop(PART)
     ingest.ingest_observations(store, raw)
     ingest.ingest_forecasts(store, raw, "hourly")
     ingest.ingest_forecasts(store, raw, "daily")
