@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from isobar import jobs
 from tests.conftest import data_dir
@@ -37,15 +38,25 @@ def test_city_observations_filters_reach_the_scan(spark):
 def test_small_scan_is_spread_and_large_one_left_alone(spark):
     from isobar.sources.tables import spread
     slots = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, numPartitions=1).withColumnRenamed("id", "request_id")
-    assert spread(one, "request_id").rdd.getNumPartitions() == slots
+    one = spark.range(0, 100, numPartitions=1)
+    spread_out = spread(one)
+    assert spread_out.rdd.getNumPartitions() == slots
+    assert sorted(r[0] for r in spread_out.collect()) == list(range(100))
     many = spark.range(0, 100, numPartitions=slots + 3)
-    assert spread(many, "id") is many
+    assert spread(many) is many
 
 
-def test_request_id_dedupe_reuses_the_spread(spark):
+def test_hot_copies_are_not_sent_to_one_task(spark):
+    from isobar.sources.tables import spread
+    slots = spark.sparkContext.defaultParallelism
+    # Made-up landing: one request id copied many times.
+    hot = spark.range(0, 800, numPartitions=1).selectExpr("'r1' AS request_id", "id")
+    sizes = spread(hot).groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(sizes) == slots and max(r["count"] for r in sizes) <= 800 // slots + 1
+
+
+def test_request_id_dedupe_shuffles_by_request_id_once(spark):
     from isobar.sources.tables import read_payloads
     raw = read_payloads(spark, os.path.join(data_dir(), "sf0.001"))
     plan = _plan(raw.dropDuplicates(["request_id"]))
-    # Spread or not, the rows are hash-partitioned by request id exactly once.
     assert plan.count("exchange hashpartitioning") == 1
