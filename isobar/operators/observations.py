@@ -5,9 +5,11 @@ readings (by array position), then to city statistics: the maximum of
 maxima, minimum of minima and the unweighted mean of station means.  The
 latest observation of each run is joined with them on (city, run_ts).
 
-Both sides are hash-partitioned once on (city, run_ts); the request-id
-de-duplication, the city aggregation and the join all reuse that
-partitioning, so the flow has one shuffle per side.
+Copies of a request are removed first, by an aggregation on request id that
+combines them map-side, so even a request that landed a great many times
+never reaches one task whole.  The city aggregation then partitions the
+narrow rows on (city, run_ts), and the join with the observations reuses
+that partitioning.
 """
 
 from __future__ import annotations
@@ -86,8 +88,7 @@ def station_rain_stats(raw: DataFrame) -> DataFrame:
 
 
 def _station_rows_by_run(raw: DataFrame) -> DataFrame:
-    """Every gauge request (any status) with its statistics when usable,
-    hash-partitioned on (city, run_ts) and de-duplicated by request id."""
+    """Every gauge request (any status) once, with its statistics when usable."""
     g = _gauges(raw, GAUGE_NETWORKS)
     last = last_n(F.col("values"))
     ok = F.col("reason").isNull()
@@ -95,8 +96,7 @@ def _station_rows_by_run(raw: DataFrame) -> DataFrame:
                       F.when(ok, F.array_max(last)).alias("max_rain"),
                       F.when(ok, F.array_min(last)).alias("min_rain"),
                       F.when(ok, _mean(last)).alias("mean_rain"))
-    return (narrow.repartition("city", "run_ts")
-            .dropDuplicates(["city", "run_ts", "request_id"]))
+    return narrow.dropDuplicates(["request_id"])
 
 
 def station_run_stats(raw: DataFrame) -> DataFrame:
@@ -146,9 +146,7 @@ CITY_OBSERVATION_COLUMNS = ["city", "run_ts", "Date", "Time", "Temperature", "Wi
 
 def city_observations_with_ids(raw: DataFrame) -> DataFrame:
     """:func:`city_observations` plus the observation's request id."""
-    obs = (_observation_rows(raw).repartition("city", "run_ts")
-           .dropDuplicates(["city", "run_ts", "request_id"])
-           .where(F.col("reason").isNull()))
+    obs = _observation_rows(raw).dropDuplicates(["request_id"]).where(F.col("reason").isNull())
     rain = city_rain_stats(raw).select("city", "run_ts", "MaxRainfall", "MinRainfall",
                                        "AvgRainfall")
     return obs.join(rain, ["city", "run_ts"], "left") \

@@ -60,3 +60,12 @@ def test_request_id_dedupe_shuffles_by_request_id_once(spark):
     raw = read_payloads(spark, os.path.join(data_dir(), "sf0.001"))
     plan = _plan(raw.dropDuplicates(["request_id"]))
     assert plan.count("exchange hashpartitioning") == 1
+
+
+def test_city_observations_combine_copies_before_any_key_shuffle(spark):
+    df = jobs.city_observations(spark, os.path.join(data_dir(), "sf0.001"))
+    plan = _plan(df)
+    # Every shuffle is requested by an aggregation or the join, whose partial
+    # (map-side) steps run first; none is a bare repartition on a key.
+    assert "repartition_by_col" not in plan
+    assert plan.count("partial_first") >= 2
