@@ -153,10 +153,14 @@ def approx_reporting_stations(stats: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct (city, station) pairs with usable readings per day.
 
     HyperLogLog++ with a 1% relative standard deviation keeps every day well
-    inside a 5% error band without a shuffle of all distinct pairs.
+    inside a 5% error band without a shuffle of all distinct pairs.  A
+    payload without a city or station id identifies no station and is not
+    counted; its day still appears.
     """
+    known = F.col("city").isNotNull() & F.col("station").isNotNull()
+    pair = F.when(known, F.struct("city", "station"))
     return (stats.groupBy(F.to_date("run_ts").alias("day"))
-            .agg(F.approx_count_distinct(F.struct("city", "station"), rsd).alias("stations")))
+            .agg(F.approx_count_distinct(pair, rsd).alias("stations")))
 
 
 def _valid_times():
