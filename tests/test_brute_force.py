@@ -90,3 +90,50 @@ def test_catalogue_station_audit_matches_plain_python(spark, scale):
     from isobar import jobs
     got = jobs.catalogue_station_audit(spark, _base(scale))
     assert_same_rows(rows_of_spark(got), _sorted(_catalogue_audit(_base(scale))))
+
+
+def _fetch_health(rows):
+    groups = {}
+    for r in rows.values():
+        key = (r["source"], r["kind"], r["run_ts"].date())
+        g = groups.setdefault(key, [0, 0, 0, 0, 0, [], 0])
+        status = r["status"]
+        g[0] += 1
+        g[1] += status == 200
+        g[2] += status is not None and status != 200
+        g[3] += status is None
+        g[4] += (r["attempts"] or 0) > 1
+        if r["attempts"] is not None:
+            g[5].append(r["attempts"])
+        g[6] += brute.assess(r)[0] is None
+    return [(s, k, d, g[0], g[1], g[2], g[3], g[4],
+             sum(g[5]) / len(g[5]) if g[5] else None, g[6])
+            for (s, k, d), g in groups.items()]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_fetch_health_matches_plain_python(spark, scale):
+    from isobar import jobs
+    got = jobs.fetch_health(spark, _base(scale))
+    assert_same_rows(rows_of_spark(got), _sorted(_fetch_health(brute.landed(_base(scale)))))
+
+
+def _station_availability(rows):
+    groups = {}
+    for r in rows.values():
+        if r["kind"] != "gauge":
+            continue
+        key = (r["city"], r["station"], r["source"], r["run_ts"].date())
+        g = groups.setdefault(key, [0, 0, 0])
+        g[0] += 1
+        g[1] += r["status"] is None or r["status"] != 200
+        g[2] += brute.assess(r)[0] is None
+    return [(*k, g[0], g[1], g[2], g[2] / g[0]) for k, g in groups.items()]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_station_availability_matches_plain_python(spark, scale):
+    from isobar import jobs
+    got = jobs.station_availability(spark, _base(scale))
+    expected = _station_availability(brute.landed(_base(scale)))
+    assert_same_rows(rows_of_spark(got), _sorted(expected))
