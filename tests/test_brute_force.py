@@ -137,3 +137,44 @@ def test_station_availability_matches_plain_python(spark, scale):
     got = jobs.station_availability(spark, _base(scale))
     expected = _station_availability(brute.landed(_base(scale)))
     assert_same_rows(rows_of_spark(got), _sorted(expected))
+
+
+def _reading_time(network, rec):
+    from datetime import datetime as dt
+    if not isinstance(rec, dict):
+        return None
+    if network == "SEPA":
+        text = rec.get("Timestamp")
+        try:
+            return dt.strptime(text, "%d/%m/%Y %H:%M:%S") if isinstance(text, str) else None
+        except ValueError:
+            return None
+    return brute.wall(rec.get("dateTime" if network == "DEFRA" else "time"))
+
+
+def _gauge_staleness(rows):
+    out = []
+    for r in rows.values():
+        if r["kind"] != "gauge":
+            continue
+        reason, _, recs = brute.assess(r)
+        if reason:
+            continue
+        times = [_reading_time(r["source"], x) for x in recs]
+        known = [t for t in times if t is not None]
+        newest = max(known) if known else None
+        age = None
+        if newest is not None:
+            age = int((r["run_ts"] - newest).total_seconds() // 60)
+        last = times[-1]
+        out.append((r["request_id"], r["city"], r["station"], r["source"], r["run_ts"], newest,
+                    age, None if last is None else last == newest))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_gauge_staleness_matches_plain_python(spark, scale):
+    from isobar import jobs
+    got = jobs.gauge_staleness(spark, _base(scale))
+    expected = _gauge_staleness(brute.landed(_base(scale)))
+    assert_same_rows(rows_of_spark(got), _sorted(expected))
