@@ -178,3 +178,74 @@ def test_gauge_staleness_matches_plain_python(spark, scale):
     got = jobs.gauge_staleness(spark, _base(scale))
     expected = _gauge_staleness(brute.landed(_base(scale)))
     assert_same_rows(rows_of_spark(got), _sorted(expected))
+
+
+HORIZON = {("AccuWeather", "hourly"): 12, ("AccuWeather", "daily"): 5,
+           ("OpenMeteo-ECMWF", "hourly"): 48, ("OpenMeteo-ECMWF", "daily"): 14,
+           ("OpenMeteo-GFSHRRR", "hourly"): 48, ("OpenMeteo-GFSHRRR", "daily"): 14}
+TIME_FIELD = {"AccuWeather": {"hourly": "DateTime", "daily": "Date"}}
+
+
+def _forecast_horizon_audit(rows):
+    out = []
+    for r in rows.values():
+        k, s = r["kind"], r["source"]
+        if k not in ("hourly", "daily"):
+            continue
+        reason, doc, recs = brute.assess(r)
+        if reason:
+            continue
+        if s in brute.OM:
+            texts = doc[k]["time"]
+        else:
+            field = TIME_FIELD.get(s, {}).get(k, "time")
+            texts = [brute.get(x, field) for x in recs]
+        times = [brute.wall(t) for t in texts]
+        if k == "daily":
+            times = [t.replace(hour=0, minute=0, second=0, microsecond=0) for t in times]
+        expected = HORIZON.get((s, k))
+        n = len(texts)
+        out.append((r["request_id"], r["city"], s, k, r["run_ts"], n, expected,
+                    None if expected is None else n == expected, min(times), max(times)))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_forecast_horizon_audit_matches_plain_python(spark, scale):
+    from isobar import jobs
+    got = jobs.forecast_horizon_audit(spark, _base(scale))
+    expected = _forecast_horizon_audit(brute.landed(_base(scale)))
+    assert_same_rows(rows_of_spark(got), _sorted(expected))
+
+
+def _clock_change_audit(rows):
+    out = []
+    for r in rows.values():
+        k = r["kind"]
+        if r["source"] != "AccuWeather" or k not in ("hourly", "daily"):
+            continue
+        reason, _, recs = brute.assess(r)
+        if reason:
+            continue
+        texts = [brute.get(x, TIME_FIELD["AccuWeather"][k]) for x in recs]
+        offsets = []
+        for t in texts:
+            m = brute.OFFSET.search(t)
+            if m and m.group(1) not in offsets:
+                offsets.append(m.group(1))
+        seen, repeated = set(), 0
+        for t in texts:
+            w = brute.wall(t)
+            repeated += w in seen
+            seen.add(w)
+        if len(offsets) > 1 or repeated > 0:
+            out.append((r["request_id"], r["city"], k, r["run_ts"], tuple(offsets), repeated))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_clock_change_audit_matches_plain_python(spark, scale):
+    from isobar import jobs
+    got = jobs.clock_change_audit(spark, _base(scale))
+    expected = _clock_change_audit(brute.landed(_base(scale)))
+    assert_same_rows(rows_of_spark(got), _sorted(expected))
