@@ -195,6 +195,48 @@ def hourly_rows(rows, sources):
     return out
 
 
+DAILY_PATHS = {
+    "AccuWeather": ("Date", ("Temperature", "Minimum", "Value"), ("Temperature", "Maximum", "Value"),
+                    ("Day", "Wind", "Speed", "Value"), ("Day", "Wind", "Direction", "Degrees"),
+                    ("Day", "RainProbability"), ("Day", "Rain", "Value")),
+}
+
+
+def daily_rows(rows, sources):
+    out = []
+    for r in rows.values():
+        if r["kind"] != "daily" or r["source"] not in sources:
+            continue
+        reason, doc, recs = assess(r)
+        if reason:
+            continue
+        base = (r["request_id"], r["city"], r["source"], _hour(r["run_ts"]))
+        if r["source"] in OM:
+            block = doc["daily"]
+            for i, t in enumerate(block["time"]):
+                vals = []
+                for name in ["MinTemperature", "MaxTemperature", "WindSpeed", "WindDirection",
+                             "RainProbability", "RainVolume"]:
+                    arr = block.get(OM_FIELDS["daily"][name])
+                    vals.append(num(arr[i]) if isinstance(arr, list) and i < len(arr) else None)
+                out.append((base[0], i, *base[1:], wall(t).date(), *vals))
+        elif r["source"] == "MetOffice":
+            for i, x in enumerate(recs):
+                probs = [p for p in (num(get(x, "dayProbabilityOfPrecipitation")),
+                                     num(get(x, "nightProbabilityOfPrecipitation"))) if p is not None]
+                out.append((base[0], i, *base[1:], wall(get(x, "time")).date(),
+                            num(get(x, "nightMinScreenTemperature")),
+                            num(get(x, "dayMaxScreenTemperature")),
+                            num(get(x, "midday10MWindSpeed")), num(get(x, "midday10MWindDirection")),
+                            max(probs) if probs else None, None))
+        else:
+            tf, *paths = DAILY_PATHS[r["source"]]
+            for i, x in enumerate(recs):
+                out.append((base[0], i, *base[1:], wall(get(x, tf)).date(),
+                            *[num(get(x, *p)) for p in paths]))
+    return out
+
+
 def station_stats(rows):
     out = {}
     for r in rows.values():

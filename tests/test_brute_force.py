@@ -249,3 +249,12 @@ def test_clock_change_audit_matches_plain_python(spark, scale):
     got = jobs.clock_change_audit(spark, _base(scale))
     expected = _clock_change_audit(brute.landed(_base(scale)))
     assert_same_rows(rows_of_spark(got), _sorted(expected))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_daily_rows_match_plain_python(spark, scale):
+    raw = read_table(spark, _base(scale), "raw_payloads")
+    got = forecasts.daily_rows(raw)
+    expected = brute.daily_rows(brute.landed(_base(scale)),
+                                ["AccuWeather", "MetOffice", *brute.OM])
+    assert_same_rows(rows_of_spark(got), _sorted(expected))
