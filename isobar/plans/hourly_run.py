@@ -11,7 +11,7 @@ again.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,9 +58,24 @@ def adopt_tables(store: TableStore, hourly: DataFrame, daily: DataFrame,
             store.rewrite(name, conform(name, rows))
 
 
+def _unexpired_partitions(name: str, rows: DataFrame, as_of: datetime) -> DataFrame:
+    """Skip partitions that retention would empty, without reading them.
+
+    A forecast table is partitioned by the date of ``ForecastTaken``, so a
+    partition dated before the cut-off's day holds only expired rows.  Rows
+    with a NULL partition (NULL ``ForecastTaken``) are kept, as retention
+    keeps them.
+    """
+    if PARTITION_OF[name] != "ForecastTaken":
+        return rows
+    cutoff_day = (as_of - timedelta(days=maintenance.RETENTION_DAYS[name])).date()
+    return rows.where(F.col(PART).isNull() | (F.col(PART) >= day(cutoff_day)))
+
+
 def run_maintenance(store: TableStore, as_of: datetime, scope: str = "global") -> None:
     """Apply one maintenance cycle and write each table's next version."""
-    tables = {name: store.read(name) for name in STORED_SCHEMAS}
+    tables = {name: _unexpired_partitions(name, store.read(name), as_of)
+              for name in STORED_SCHEMAS}
     cycle = maintenance.maintenance_cycle(tables["observations"], tables["hourly_forecast"],
                                           tables["daily_forecast"], as_of, scope)
     for name, rows in cycle.items():

@@ -124,3 +124,34 @@ def test_replay_equals_cycle_by_cycle(spark):
     composed = maintenance.maintenance_replay(hourly, daily, start, end)
     assert sorted(tuple(r) for r in composed.collect()) == stepwise
     assert {r["id"]: r["RainVolume"] for r in composed.collect()}[10] == 2.0
+
+
+def test_store_cycle_skips_expired_partitions_and_matches_the_operators(spark, scratch):
+    from isobar.plans.hourly_run import adopt_tables, run_maintenance
+    from isobar.sources.store import TableStore
+    as_of = datetime(2025, 6, 22, 1, 30)
+    hourly = _hourly(spark, [
+        (1, date(2025, 6, 10), "Alpha", "MetOffice", datetime(2025, 6, 10, 5), 1.0),   # expired day
+        (2, date(2025, 6, 15), "Alpha", "MetOffice", datetime(2025, 6, 15, 1), 2.0),   # boundary day, expired
+        (3, date(2025, 6, 15), "Alpha", "MetOffice", datetime(2025, 6, 15, 2), 3.0),   # boundary day, kept
+        (4, date(2025, 6, 21), "Alpha", "MetOffice", None, 4.0),                       # NULL issue time
+        (5, date(2025, 6, 21), "Alpha", "MetOffice", datetime(2025, 6, 21, 3), 5.0),
+    ])
+    daily = _daily(spark, [
+        (1, date(2025, 6, 21), "Alpha", "MetOffice", datetime(2025, 5, 30, 9), 0.0),   # expired
+        (2, date(2025, 6, 21), "Alpha", "MetOffice", datetime(2025, 6, 20, 9), None),
+        (3, date(2025, 6, 21), "Alpha", "MetOffice", None, None),
+    ])
+    obs = _obs(spark, [date(2025, 6, 20)])
+    store = TableStore(spark, scratch)
+    adopt_tables(store, hourly, daily, obs)
+    run_maintenance(store, as_of)
+    expected = maintenance.maintenance_cycle(obs, hourly, daily, as_of)
+    for name in ("hourly_forecast", "daily_forecast", "observations"):
+        got = {(r["id"], r.asDict().get("RainVolume")) for r in store.read(name).collect()}
+        want = {(r["id"], r.asDict().get("RainVolume")) for r in expected[name].collect()}
+        assert got == want, name
+    assert {r["id"] for r in store.read("hourly_forecast").collect()} == {3, 4, 5}
+    # The 01-hour back-fill: yesterday's Met Office hourly rain still present (4 + 5).
+    assert {(r["id"], r["RainVolume"]) for r in store.read("daily_forecast").collect()} \
+        == {(2, 9.0), (3, 9.0)}
