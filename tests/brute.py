@@ -274,4 +274,5 @@ def city_observations(rows):
     return out
 
 
-__all__ = ["landed", "quarantine", "hourly_rows", "station_stats", "city_observations", "date"]
+__all__ = ["landed", "quarantine", "hourly_rows", "daily_rows", "station_stats", "city_observations",
+           "date"]

@@ -258,3 +258,90 @@ def test_daily_rows_match_plain_python(spark, scale):
     expected = brute.daily_rows(brute.landed(_base(scale)),
                                 ["AccuWeather", "MetOffice", *brute.OM])
     assert_same_rows(rows_of_spark(got), _sorted(expected))
+
+
+def _upsert_hourly(base):
+    import pyarrow.parquet as pq
+    rows = brute.landed(base)
+    landed = brute.hourly_rows(rows, ["AccuWeather", "MetOffice", *brute.OM])
+    best = {}
+    for rid, pos, city, model, taken, d, t, *measures in landed:
+        key = (city, model, taken, d, t)
+        rank = (rows[rid]["run_ts"], rid, pos)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, measures)
+    out = []
+    for s in pq.read_table(f"{base}/hourly_forecast.parquet").to_pylist():
+        key = (s["city"], s["model"], s["ForecastTaken"], s["Date"], s["Time"])
+        if None in key or key not in best:
+            out.append((str(s["id"]), "store", s["Date"], s["Time"], s["city"], s["model"],
+                        s["ForecastTaken"], s["Temperature"], s["WindSpeed"], s["WindDirection"],
+                        s["RainProbability"], s["RainVolume"]))
+    for (city, model, taken, d, t), ((_, rid, pos), measures) in best.items():
+        out.append((f"{rid}:{pos}", "landed", d, t, city, model, taken, *measures))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_upsert_hourly_store_matches_plain_python(spark, scale):
+    from isobar import jobs
+    got = jobs.upsert_hourly_store(spark, _base(scale))
+    assert_same_rows(rows_of_spark(got), _sorted(_upsert_hourly(_base(scale))))
+
+
+def _upsert_observations(base):
+    import pyarrow.parquet as pq
+    best = {}
+    for row in brute.city_observations(brute.landed(base)):
+        city, run, d, t, *measures = row
+        key = (city, d, t)
+        if key not in best or run > best[key][0]:
+            best[key] = (run, measures)
+    out = []
+    for s in pq.read_table(f"{base}/observations.parquet").to_pylist():
+        key = (s["city"], s["Date"], s["Time"])
+        if None in key or key not in best:
+            out.append((str(s["id"]), "store", s["Date"], s["Time"], s["city"], s["Temperature"],
+                        s["WindSpeed"], s["WindDirection"], s["MaxRainfall"], s["MinRainfall"],
+                        s["AvgRainfall"]))
+    for (city, d, t), (run, measures) in best.items():
+        ref = f"{city}|{run.strftime('%Y-%m-%d %H:%M:%S.%f')}"
+        out.append((ref, "landed", d, t, city, *measures))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_upsert_observations_matches_plain_python(spark, scale):
+    from isobar import jobs
+    got = jobs.upsert_observations(spark, _base(scale))
+    assert_same_rows(rows_of_spark(got), _sorted(_upsert_observations(_base(scale))))
+
+
+def _upsert_daily(base):
+    import pyarrow.parquet as pq
+    rows = brute.landed(base)
+    landed = brute.daily_rows(rows, ["AccuWeather", "MetOffice", *brute.OM])
+    best = {}
+    for rid, pos, city, model, taken, d, *measures in landed:
+        key = (city, model, taken, d)
+        rank = (rows[rid]["run_ts"], rid, pos)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, measures)
+    out = []
+    names = ["MinTemperature", "MaxTemperature", "WindSpeed", "WindDirection",
+             "RainProbability", "RainVolume"]
+    for s in pq.read_table(f"{base}/daily_forecast.parquet").to_pylist():
+        key = (s["city"], s["model"], s["ForecastTaken"], s["Date"])
+        if None in key or key not in best:
+            out.append((str(s["id"]), "store", s["Date"], s["city"], s["model"],
+                        s["ForecastTaken"], *[s[n] for n in names]))
+    for (city, model, taken, d), ((_, rid, pos), measures) in best.items():
+        out.append((f"{rid}:{pos}", "landed", d, city, model, taken, *measures))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_upsert_daily_store_matches_plain_python(spark, scale):
+    from isobar import jobs
+    got = jobs.upsert_daily_store(spark, _base(scale))
+    assert_same_rows(rows_of_spark(got), _sorted(_upsert_daily(_base(scale))))
