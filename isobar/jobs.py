@@ -325,6 +325,10 @@ def wind_verification(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.wind_verification(_hourly(spark, base_dir), _obs(spark, base_dir))
 
 
+def daily_rain_brier(spark: SparkSession, base_dir: str) -> DataFrame:
+    return verification.daily_rain_brier(_daily(spark, base_dir), _obs(spark, base_dir))
+
+
 def rain_contingency(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.rain_contingency(_hourly(spark, base_dir), _obs(spark, base_dir))
 

@@ -223,6 +223,39 @@ def rain_pairs(hourly: DataFrame, obs: DataFrame) -> DataFrame:
         .where(F.col("lead_hours").between(0, 47))
 
 
+MAX_DAILY_LEAD = 13
+
+
+def observed_wet_days(obs: DataFrame) -> DataFrame:
+    """Observed wet (1) or dry (0) per (city, Date) from gauge rainfall.
+
+    A day is wet when any reading shows rain; it is dry only when at least
+    ``MIN_OBSERVED_HOURS`` distinct observation times have a rainfall value
+    and all of them are zero.  Other days have no state.
+    """
+    avg = _d("AvgRainfall")
+    timed = obs.where(F.col("Date").isNotNull() & F.col("Time").isNotNull() & avg.isNotNull())
+    per_time = timed.groupBy("city", "Date", "Time").agg(F.max(avg).alias("mx"))
+    per_day = per_time.groupBy("city", "Date").agg(
+        F.count("*").alias("times"), F.max("mx").alias("mx"))
+    o = F.when(F.col("mx") > 0, 1).when((F.col("mx") == 0)
+                                        & (F.col("times") >= MIN_OBSERVED_HOURS), 0)
+    return per_day.select("city", "Date", o.alias("o")).where(F.col("o").isNotNull())
+
+
+def daily_rain_brier(daily: DataFrame, obs: DataFrame) -> DataFrame:
+    """Brier score of daily rain probability per model and lead day (0-13)."""
+    forecasts = daily.where(F.col("RainProbability").isNotNull())
+    pairs = forecasts.join(observed_wet_days(obs), ["city", "Date"]).select(
+        "model", F.datediff("Date", F.to_date("ForecastTaken")).cast("int").alias("lead_days"),
+        _d("RainProbability").alias("p"), "o") \
+        .where(F.col("lead_days").between(0, MAX_DAILY_LEAD))
+    err = F.col("p") / 100 - F.col("o")
+    return pairs.groupBy("model", "lead_days").agg(
+        F.count("*").alias("n"), F.avg(err * err).alias("brier"),
+        F.avg(F.col("o").cast("double")).alias("base_rate"))
+
+
 def rain_contingency(hourly: DataFrame, obs: DataFrame) -> DataFrame:
     """Hits, misses, false alarms and correct negatives per model."""
     fw = F.col("p") >= WET_PROBABILITY
