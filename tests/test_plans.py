@@ -69,3 +69,19 @@ def test_city_observations_combine_copies_before_any_key_shuffle(spark):
     # (map-side) steps run first; none is a bare repartition on a key.
     assert "repartition_by_col" not in plan
     assert plan.count("partial_first") >= 2
+
+
+@pytest.mark.parametrize("name, unused", [
+    ("wind_verification", ["temperature", "rainvolume", "rainprobability"]),
+    ("persistence_skill", ["windspeed", "winddirection", "rainvolume"]),
+    ("daily_rain_brier", ["mintemperature", "maxtemperature", "windspeed"]),
+])
+def test_verification_scans_read_only_what_they_use(spark, name, unused):
+    df = getattr(jobs, name)(spark, os.path.join(data_dir(), "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString().lower()
+    forecast_scans = [line for line in plan.split("\n")
+                      if "filescan parquet" in line and "forecasttaken" in line]
+    assert forecast_scans
+    for line in forecast_scans:
+        schema = line.split("readschema:")[1]
+        assert not any(f"{col}:" in schema for col in unused), schema
