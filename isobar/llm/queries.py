@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from isobar.llm.near_duplicates import near_duplicate_groups
 from isobar.llm.packing import pack_documents
+from isobar.llm.sharding import shard_documents
 from isobar.llm.token_files import read_token_files, write_token_files
 from isobar.llm.tokens import tokenizer_definition
+from isobar.llm.url_filters import ALLOW, BLOCK, judge_urls
 from isobar.session import scratch_path
 from isobar.sources.tables import read_table
 
@@ -32,3 +34,21 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into training sequences of at most 1024 tokens."""
     return pack_documents(read_table(spark, base, "documents"), tokenizer_definition(TOKENIZER),
                           SEQUENCE_TOKENS, END_ID)
+
+
+SHARDS, SHUFFLE_SEED = 8, 2024
+
+
+def shuffled_shards(spark: SparkSession, base: str) -> DataFrame:
+    """All documents in a reproducible random order over eight shards of equal row counts."""
+    placed = shard_documents(read_table(spark, base, "documents"), SHARDS, SHUFFLE_SEED)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+URL_RULES = [("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW)]
+
+
+def judged_urls(spark: SparkSession, base: str) -> DataFrame:
+    """Every page's url with the list rule that decides it and the verdict."""
+    return judge_urls(read_table(spark, base, "pages"), URL_RULES)
