@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobar.llm.language_id import identify_languages, train_languages
 from isobar.llm.near_duplicates import near_duplicate_groups
 from isobar.llm.packing import pack_documents
+from isobar.llm.quality_rules import judge_quality
 from isobar.llm.sharding import shard_documents
 from isobar.llm.token_files import read_token_files, write_token_files
 from isobar.llm.tokens import tokenizer_definition
@@ -52,3 +54,29 @@ URL_RULES = [("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BL
 def judged_urls(spark: SparkSession, base: str) -> DataFrame:
     """Every page's url with the list rule that decides it and the verdict."""
     return judge_urls(read_table(spark, base, "pages"), URL_RULES)
+
+
+#: Nats for each word ending; clean text scores about 0, text full of marks or capitals under -1.
+LIKELIHOOD_THRESHOLD = -0.5
+
+
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Documents labelled as good and not toxic."""
+    return labels.where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def quality_rules(spark: SparkSession, base: str) -> DataFrame:
+    """Rule counts of every document and whether rules and likelihood ratio keep it."""
+    return judge_quality(read_table(spark, base, "documents"), trusted_documents(read_table(spark, base, "labels")),
+                         LIKELIHOOD_THRESHOLD)
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them.
+
+    Documents whose ``crc32(doc_id) mod 3`` is 1 are held out to measure accuracy on.
+    """
+    docs = read_table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = train_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
