@@ -31,47 +31,18 @@ from pyspark.sql import functions as F
 
 from isobar.llm.components import connected_components
 from isobar.llm.frames import by_bytes, map_arrow, mix, odd_numbers, saved, utf8
+from isobar.llm.words import word_hashes
 
 BANDS, ROWS, SKETCH = 40, 4, 128
 BITMAP_WORDS = 16
 #: Shingles of the texts that one task compares with one another.
 TILE_SHINGLES = 1 << 20
-_BASE = 0x9E3779B97F4A7C55
-
-
-def word_hashes(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (A-Z lower-cased, split at ASCII white space) and each
-    row's offsets among them."""
-    space = np.zeros(256, bool)
-    space[[9, 10, 11, 12, 13, 32]] = True
-    lower = np.arange(256, dtype=np.uint64)
-    lower[65:91] += 32
-    n = len(raw)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    inside = ~space[raw]
-    first = np.zeros(n + 1, bool)
-    first[ends] = True
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1] | first[1:n]
-    stops = inside.copy()
-    stops[:-1] &= ~inside[1:] | first[1:n]
-    at, to = np.flatnonzero(starts), np.flatnonzero(stops) + 1
-    # A word's polynomial value is a difference of prefix sums, shifted to the word's start.
-    power = np.full(n, _BASE, np.uint64)
-    power[0] = 1
-    back = np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
-    back[0] = 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((lower[raw] + np.uint64(1)) * np.cumprod(power), out=sums[1:])
-    value = (sums[to] - sums[at]) * np.cumprod(back)[at]
-    return mix(value + (to - at).astype(np.uint64)), np.searchsorted(at, ends)
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
     """Each text's sorted distinct shingles; a text with fewer words is one shingle."""
     raw, ends = utf8(column)
-    hashes, ends = word_hashes(raw, ends)
+    hashes, ends, _ = word_hashes(raw, ends)
     factors = odd_numbers(words, 7)
     padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
     total = np.full(len(hashes), words, np.uint64)

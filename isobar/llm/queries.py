@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from isobar.llm.language_id import identify_languages, train_languages
 from isobar.llm.near_duplicates import near_duplicate_groups
+from isobar.llm.nearest_neighbours import nearest_vectors
 from isobar.llm.packing import pack_documents
 from isobar.llm.quality_rules import judge_quality
+from isobar.llm.sentence_pieces import encode_pieces
 from isobar.llm.sharding import shard_documents
 from isobar.llm.token_files import read_token_files, write_token_files
-from isobar.llm.tokens import tokenizer_definition
+from isobar.llm.tokens import tokenizer_definition, tokenizer_file
 from isobar.llm.url_filters import ALLOW, BLOCK, judge_urls
 from isobar.session import scratch_path
 from isobar.sources.tables import read_table
@@ -80,3 +82,20 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     model = train_languages(docs.where(~held_out))
     return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, base, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def sentence_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """SentencePiece ids of every document, as count and checksum, and whether they decode to its text."""
+    docs = read_table(spark, base, "documents")
+    coded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
+    return coded.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"),
+                        F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))

@@ -17,15 +17,20 @@ REMEMBERED_WORDS = 1_000_000
 LINES = 64
 
 
-def tokenizer_definition(name: str, folder: str | None = None) -> str:
-    """The text of a tokenizers file in ``folder`` (default: ``TOKENIZER_DIR``).
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer or model file in ``folder`` (default: ``TOKENIZER_DIR``).
 
     The driver reads it and tasks receive it, so executors need no such folder.
     """
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
+def tokenizer_definition(name: str, folder: str | None = None) -> str:
+    """The text of a tokenizers-library file."""
+    return tokenizer_file(name, folder).decode()
+
+
 def _word_starts(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Where texts may be cut without changing any id: before a space that follows
     a character other than white space.
@@ -53,14 +58,16 @@ class TextEncoder:
     Strings of special tokens within a text count as ordinary text.
     """
 
-    def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, definition: str, by_word: bool = False, threads: int = 1):
+        """``by_word``: the tokenizer is known to treat words alone though not byte-level."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "true" if threads > 1 else "false"
+        os.environ["RAYON_NUM_THREADS"] = str(threads)
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         layout = json.loads(definition)
         split = layout.get("pre_tokenizer") or {}
-        self.by_word = (layout.get("normalizer") is None and split.get("type") == "ByteLevel"
-                        and split.get("use_regex", True) and not split.get("add_prefix_space"))
+        self.by_word = by_word or (layout.get("normalizer") is None and split.get("type") == "ByteLevel"
+                                   and split.get("use_regex", True) and not split.get("add_prefix_space"))
         self.line = self._ids(["\n"])[0]
         self._forget()
 
