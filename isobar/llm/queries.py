@@ -9,6 +9,7 @@ from isobar.llm.language_id import identify_languages, train_languages
 from isobar.llm.near_duplicates import near_duplicate_groups
 from isobar.llm.nearest_neighbours import nearest_vectors
 from isobar.llm.packing import pack_documents
+from isobar.llm.quality_classifier import classify_quality
 from isobar.llm.quality_rules import judge_quality
 from isobar.llm.sentence_pieces import encode_pieces
 from isobar.llm.sharding import shard_documents
@@ -99,3 +100,8 @@ def sentence_pieces(spark: SparkSession, base: str) -> DataFrame:
     coded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
     return coded.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"),
                         F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))
+
+
+def classified_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The quality classifier's score of every document and whether it is kept."""
+    return classify_quality(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
