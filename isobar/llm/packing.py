@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from isobar.llm.frames import by_bytes, map_arrow, saved
 from isobar.llm.tokens import TextEncoder, with_end
 
-_TEXT_BYTES = 16 << 20
+_TEXT_BYTES = 8 << 20
 
 
 class OpenSequences:

@@ -27,7 +27,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 #: Whole texts that must encode alike in both libraries before a model is used.
 PARITY_TEXTS = 200
-_TEXT_BYTES = 16 << 20
+_TEXT_BYTES = 8 << 20
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -21,18 +21,18 @@ from isobar.llm.frames import by_bytes, map_arrow
 from isobar.llm.tokens import TextEncoder, with_end
 
 #: Bytes of text in a block; a longer document is a block of its own.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BLOCK_SCHEMA = ("part int, before long, doc_ids array<long>, lengths array<long>, "
                 "ranked array<long>, control binary, data binary")
 
 
 def encode_ranks(ids: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
     """The ids by falling frequency (ties: smaller id first), control bytes, data bytes."""
-    distinct, place, count = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
-    rank = np.empty(len(order), np.uint32)
+    count = np.bincount(ids)
+    order = np.argsort(-count, kind="stable")[:np.count_nonzero(count)]
+    rank = np.zeros(len(count), np.uint32)
     rank[order] = np.arange(len(order), dtype=np.uint32)
-    ranks = rank[place]
+    ranks = rank[ids]
     extra = sum((ranks >= np.uint32(1 << bits)).astype(np.uint8) for bits in (8, 16, 24))
     at = np.cumsum(extra + 1, dtype=np.int64) - extra - 1
     data = np.empty(int(extra.sum(dtype=np.int64)) + len(ids), np.uint8)
@@ -42,7 +42,7 @@ def encode_ranks(ids: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
     codes = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     codes[:len(ids)] = extra
     control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    return distinct[order], control.tobytes(), data.tobytes()
+    return order, control.tobytes(), data.tobytes()
 
 
 #: For each control byte, the data bytes of its four ranks.
@@ -75,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             ranked, control, data = encode_ranks(ids)
             yield pa.RecordBatch.from_pylist([{
                 "part": TaskContext.get().partitionId(), "before": before, "doc_ids": batch.column("doc_id").to_pylist(),
-                "lengths": np.diff(ends), "ranked": ranked.astype(np.int64), "control": control, "data": data}],
+                "lengths": np.diff(ends), "ranked": ranked, "control": control, "data": data}],
                 schema=_blocks())
             before += len(ids)
 

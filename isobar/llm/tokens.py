@@ -31,9 +31,10 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
     return tokenizer_file(name, folder).decode()
 
 
-def _word_starts(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _word_starts(raw: np.ndarray, ends: np.ndarray, at_marks: bool) -> np.ndarray:
     """Where texts may be cut without changing any id: before a space that follows
-    a character other than white space.
+    a character other than white space and, with ``at_marks``, before any other ASCII
+    character that ends a run of letters.
 
     Byte-level tokenizers split there in any case.  Characters whose bytes resemble
     Unicode white space are not cut after, which costs speed only.
@@ -46,6 +47,10 @@ def _word_starts(raw: np.ndarray, ends: np.ndarray) -> np.ndarray:
     one, two, three = raw[at - 1], raw[at - 2], raw[at - 3]
     unsure = (two == 0xC2) | (three >= 0xE1) & (three <= 0xE3) & (one >= 0x80)
     cut[at[~blank[one] & ~unsure]] = True
+    if at_marks:
+        letter = np.zeros(256, bool)
+        letter[65:91] = letter[97:123] = True
+        cut[1:] |= letter[raw[:-1]] & ~letter[raw[1:]] & (raw[1:] < 128)
     cut[ends[:-1][np.diff(ends) > 0]] = True
     return np.flatnonzero(cut)
 
@@ -66,8 +71,9 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         layout = json.loads(definition)
         split = layout.get("pre_tokenizer") or {}
-        self.by_word = by_word or (layout.get("normalizer") is None and split.get("type") == "ByteLevel"
-                                   and split.get("use_regex", True) and not split.get("add_prefix_space"))
+        self.at_marks = (layout.get("normalizer") is None and split.get("type") == "ByteLevel"
+                         and split.get("use_regex", True) and not split.get("add_prefix_space"))
+        self.by_word = by_word or self.at_marks
         self.line = self._ids(["\n"])[0]
         self._forget()
 
@@ -91,24 +97,20 @@ class TextEncoder:
             alone, groups = words, []
         for group, ids in zip(groups, self._ids(["\n".join([*g, ""]) for g in groups])):
             ids = np.array(ids, np.uint32)
-            stops = np.flatnonzero(ids == self.line[0])
-            if len(stops) != len(group):
+            if np.count_nonzero(ids == self.line[0]) != len(group):
                 alone += group
                 continue
             order += group
-            found += np.split(ids, stops)[:-1]
-        # each array but a group's first begins with the line break before it
-        sizes = np.array([len(f) for f in found], np.int64)
+            found.append(ids)
         flat = np.concatenate([*found, np.zeros(0, np.uint32)])
-        breaks = flat != self.line[0] if len(self.line) == 1 else np.ones(len(flat), bool)
-        owner = np.repeat(np.arange(len(found)), sizes)[breaks]
-        sizes = np.bincount(owner, minlength=len(found))
+        breaks = flat == self.line[0] if order else np.zeros(len(flat), bool)
+        sizes = np.diff(np.flatnonzero(breaks), prepend=-1) - 1
         rest = self._ids(alone)
-        sizes = np.concatenate([sizes, np.array([len(r) for r in rest], np.int64)]).astype(np.int64)
+        sizes = np.concatenate([sizes, np.array([len(r) for r in rest], np.int64)])
         more = np.fromiter((i for r in rest for i in r), np.uint32)
         base = len(self.known)
         self.known.update(zip([*order, *alone], range(base, base + len(words))))
-        self.ids = np.concatenate([self.ids, flat[breaks], more])
+        self.ids = np.concatenate([self.ids, flat[~breaks], more])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +120,7 @@ class TextEncoder:
             return (np.fromiter((i for r in rows for i in r), np.uint32),
                     np.cumsum([0, *map(len, rows)], dtype=np.int64))
         raw, ends = utf8(column)
-        at = _word_starts(raw, ends)
+        at = _word_starts(raw, ends, self.at_marks)
         if not len(at):
             return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
         words = pa.LargeStringArray.from_buffers(
