@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 #: Trusted documents that the target statistics are taken from.
 MAX_TRUSTED = 10_000
-#: Trusted counts that the raw corpus lends to every bucket, in proportion to its own.
-PRIOR = 20_000.0
+#: Share of the trusted counts by which they are smoothed towards the raw corpus.
+PRIOR = 0.1
 _SPACES = " \t\n\x0b\x0c\r"
 #: Low bits of a packed window that hold its position: more words than a row can have.
 _PLACE = 28
@@ -111,7 +111,7 @@ def likelihood_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     if target:
         for r in counts:
             share = r["raw"] / raw
-            weights[r["bucket"]] = math.log((r["target"] + PRIOR * share) / (target + PRIOR) / share)
+            weights[r["bucket"]] = math.log((r["target"] / target / share + PRIOR) / (1 + PRIOR))
     return weights
 
 

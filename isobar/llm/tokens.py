@@ -132,11 +132,12 @@ class TextEncoder:
         new = [w for w in distinct if w not in self.known]
         if new:
             self._learn(new)
-        place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[words.indices.to_numpy()]
+        place = np.fromiter(map(self.known.__getitem__, distinct), np.int32, len(distinct))[words.indices.to_numpy()]
         first = self.starts[place]
         sizes = self.starts[place + 1] - first
         stops = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
-        ids = self.ids[np.repeat(first - stops[:-1], sizes) + np.arange(stops[-1])]
+        shift = (first - stops[:-1]).astype(np.int32)  # both tables are far below 2 ** 31 long
+        ids = self.ids[np.repeat(shift, sizes) + np.arange(stops[-1], dtype=np.int32)]
         return ids, stops[np.searchsorted(at, ends)]
 
 
