@@ -11,11 +11,15 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from isobar import ingest
 from isobar.operators import (audits, climate, forecasts, maintenance, observations, payloads,
                               store, verification, vintages)
 from isobar.plans import requests
+from isobar.session import scratch_path
 from isobar.sources import catalog
+from isobar.sources.store import PART, TableStore
 from isobar.sources.tables import read_payloads, read_table
 
 # Cycle time the reports are evaluated at unless a run passes its own: the
@@ -45,6 +49,21 @@ def _obs(spark, base):
     return read_table(spark, base, "observations")
 
 
+def _new_store(spark, name):
+    return TableStore(spark, scratch_path(spark, name))
+
+
+def _rewritten(spark, table, rows, partition_by):
+    """Write ``rows`` as the new version of a stored table; the stored rows.
+
+    Columns keep their types, and each partition date is gathered before it is
+    written, so a date makes few files.
+    """
+    stored = _new_store(spark, table)
+    stored.rewrite(table, rows.withColumn(PART, F.to_date(partition_by)).hint("rebalance", PART))
+    return stored.read(table).drop(PART)
+
+
 # Catalogue and request plans.
 
 def location_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +85,10 @@ def observation_request_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 # Payload normalisation.
 
 def quarantine_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payloads.quarantine_payloads(_raw(spark, base_dir))
+    """Write every rejected payload to a reject table; the stored rejects."""
+    stored = _new_store(spark, "rejects")
+    ingest.write_rejects(stored, _raw(spark, base_dir))
+    return stored.read("rejects").drop(PART)
 
 
 def accuweather_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,7 +148,12 @@ def city_rain_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def city_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return observations.city_observations(_raw(spark, base_dir))
+    """Ingest every observation with its run's gauge rainfall; the stored rows."""
+    stored = _new_store(spark, "observations")
+    ingest.ingest_observations(stored, _raw(spark, base_dir))
+    return stored.read("observations").select(
+        "city", "run_ts", "Date", "Time", "Temperature", "WindSpeed", "WindDirection",
+        "MaxRainfall", "MinRainfall", "AvgRainfall")
 
 
 def hourly_forecast_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,17 +205,20 @@ def approx_reporting_stations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retain_observations(spark: SparkSession, base_dir: str,
                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return maintenance.retain_observations(_obs(spark, base_dir), as_of)
+    rows = maintenance.retain_observations(_obs(spark, base_dir), as_of)
+    return _rewritten(spark, "observations", rows, "Date")
 
 
 def retain_hourly(spark: SparkSession, base_dir: str,
                   as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return maintenance.retain_hourly(_hourly(spark, base_dir), as_of)
+    rows = maintenance.retain_hourly(_hourly(spark, base_dir), as_of)
+    return _rewritten(spark, "hourly_forecast", rows, "ForecastTaken")
 
 
 def retain_daily(spark: SparkSession, base_dir: str,
                  as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return maintenance.retain_daily(_daily(spark, base_dir), as_of)
+    rows = maintenance.retain_daily(_daily(spark, base_dir), as_of)
+    return _rewritten(spark, "daily_forecast", rows, "ForecastTaken")
 
 
 def yesterday_rain_total(spark: SparkSession, base_dir: str,
@@ -198,48 +228,57 @@ def yesterday_rain_total(spark: SparkSession, base_dir: str,
 
 def rain_backfill(spark: SparkSession, base_dir: str,
                   as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return maintenance.rain_backfill(_daily(spark, base_dir), _hourly(spark, base_dir), as_of)
+    rows = maintenance.rain_backfill(_daily(spark, base_dir), _hourly(spark, base_dir), as_of)
+    return _rewritten(spark, "daily_forecast", rows, "ForecastTaken")
 
 
 def rain_backfill_by_city(spark: SparkSession, base_dir: str,
                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return maintenance.rain_backfill_by_city(_daily(spark, base_dir), _hourly(spark, base_dir),
+    rows = maintenance.rain_backfill_by_city(_daily(spark, base_dir), _hourly(spark, base_dir),
                                              as_of)
+    return _rewritten(spark, "daily_forecast", rows, "ForecastTaken")
 
 
 def maintenance_replay(spark: SparkSession, base_dir: str,
                        as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    return maintenance.maintenance_replay(_hourly(spark, base_dir), _daily(spark, base_dir),
+    rows = maintenance.maintenance_replay(_hourly(spark, base_dir), _daily(spark, base_dir),
                                           as_of - REPLAY_SPAN, as_of)
+    return _rewritten(spark, "daily_forecast", rows, "ForecastTaken")
 
 
 # Store upkeep.
 
 def dedupe_hourly_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store.dedupe_store(_hourly(spark, base_dir))
+    rows = store.dedupe_store(_hourly(spark, base_dir))
+    return _rewritten(spark, "hourly_forecast", rows, "ForecastTaken")
 
 
 def dedupe_daily_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store.dedupe_store(_daily(spark, base_dir))
+    rows = store.dedupe_store(_daily(spark, base_dir))
+    return _rewritten(spark, "daily_forecast", rows, "ForecastTaken")
 
 
 def dedupe_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store.dedupe_store(_obs(spark, base_dir))
+    rows = store.dedupe_store(_obs(spark, base_dir))
+    return _rewritten(spark, "observations", rows, "Date")
 
 
 def upsert_hourly_store(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = forecasts.hourly_rows(_raw(spark, base_dir), keep_run_ts=True)
-    return store.upsert_hourly_store(_hourly(spark, base_dir), landed)
+    rows = store.upsert_hourly_store(_hourly(spark, base_dir), landed)
+    return _rewritten(spark, "hourly_forecast", rows, "ForecastTaken")
 
 
 def upsert_daily_store(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = forecasts.daily_rows(_raw(spark, base_dir), keep_run_ts=True)
-    return store.upsert_daily_store(_daily(spark, base_dir), landed)
+    rows = store.upsert_daily_store(_daily(spark, base_dir), landed)
+    return _rewritten(spark, "daily_forecast", rows, "ForecastTaken")
 
 
 def upsert_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = observations.city_observations(_raw(spark, base_dir))
-    return store.upsert_observations(_obs(spark, base_dir), landed)
+    rows = store.upsert_observations(_obs(spark, base_dir), landed)
+    return _rewritten(spark, "observations", rows, "Date")
 
 
 # Reports over the stored tables.
@@ -299,6 +338,12 @@ def persistence_skill(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.persistence_skill(_hourly(spark, base_dir), _obs(spark, base_dir))
 
 
+def aligned_temperature_verification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly temperature scores with forecasts and observations on one clock."""
+    return verification.hourly_temperature_verification(
+        verification.in_utc(_hourly(spark, base_dir)), _obs(spark, base_dir))
+
+
 def daily_temperature_verification(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.daily_temperature_verification(_daily(spark, base_dir),
                                                        _obs(spark, base_dir))
@@ -344,35 +389,25 @@ def rain_probability_calibration(spark: SparkSession, base_dir: str) -> DataFram
 
 # Jobs that write a table store below the session's checkpoint folder.
 
-def _store_root(spark: SparkSession, name: str) -> str:
-    from isobar.session import scratch_path
-    return scratch_path(spark, name)
-
-
 def hourly_forecast_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest every hourly payload into a fresh store; the stored rows."""
-    from isobar import ingest
-    from isobar.sources.store import TableStore
-    store = TableStore(spark, _store_root(spark, "hourly-ingest"))
-    ingest.ingest_forecasts(store, _raw(spark, base_dir), "hourly")
-    return ingest.stored_forecasts(store, "hourly")
+    stored = _new_store(spark, "hourly-ingest")
+    ingest.ingest_forecasts(stored, _raw(spark, base_dir), "hourly")
+    return ingest.stored_forecasts(stored, "hourly")
 
 
 def daily_forecast_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest every daily payload into a fresh store; the stored rows."""
-    from isobar import ingest
-    from isobar.sources.store import TableStore
-    store = TableStore(spark, _store_root(spark, "daily-ingest"))
-    ingest.ingest_forecasts(store, _raw(spark, base_dir), "daily")
-    return ingest.stored_forecasts(store, "daily")
+    stored = _new_store(spark, "daily-ingest")
+    ingest.ingest_forecasts(stored, _raw(spark, base_dir), "daily")
+    return ingest.stored_forecasts(stored, "daily")
 
 
 def maintenance_cycle(spark: SparkSession, base_dir: str,
                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Adopt the stored tables into a store, run one cycle, return the daily table."""
     from isobar.plans.hourly_run import adopt_tables, run_maintenance
-    from isobar.sources.store import TableStore
-    store = TableStore(spark, _store_root(spark, "maintenance"))
-    adopt_tables(store, _hourly(spark, base_dir), _daily(spark, base_dir), _obs(spark, base_dir))
-    run_maintenance(store, as_of)
-    return store.read("daily_forecast").drop("part", "request_id", "pos")
+    stored = _new_store(spark, "maintenance")
+    adopt_tables(stored, _hourly(spark, base_dir), _daily(spark, base_dir), _obs(spark, base_dir))
+    run_maintenance(stored, as_of)
+    return stored.read("daily_forecast").drop("part", "request_id", "pos")

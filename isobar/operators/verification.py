@@ -23,6 +23,34 @@ MIN_FIT_PAIRS = 30
 LEAD_BANDS = [(0, 11, "0-11"), (12, 23, "12-23"), (24, 47, "24-47")]
 
 
+LOCAL_ZONE = "Europe/London"
+LOCAL_TIME_MODELS = ("AccuWeather",)
+
+
+def utc_of(local) -> F.Column:
+    """UTC of a UK wall clock; NULL where a clock change repeats or skips it."""
+    hour = F.expr("INTERVAL 1 HOUR")
+    utc = F.convert_timezone(F.lit(LOCAL_ZONE), F.lit("UTC"), local)
+    same = [F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), t) == local
+            for t in (utc, utc - hour, utc + hour)]
+    return F.when(same[0] & ~same[1] & ~same[2], utc)
+
+
+def in_utc(hourly: DataFrame) -> DataFrame:
+    """Hourly forecasts with issue and valid time in UTC, like the observations'.
+
+    Issue times, and the valid times of ``LOCAL_TIME_MODELS``, are stored as UK
+    wall clock.  Rows without a clear UTC time are left out.
+    """
+    stored = date_time("Date", "Time")
+    valid = F.when(F.col("model").isin(*LOCAL_TIME_MODELS), utc_of(stored)).otherwise(stored)
+    timed = hourly.where(F.col("Date").isNotNull() & F.col("Time").isNotNull())
+    return timed.withColumns({
+        "ForecastTaken": utc_of(F.col("ForecastTaken")), "Date": F.to_date(valid),
+        "Time": F.date_format(valid, "HH:mm:ss")}).where(
+        F.col("ForecastTaken").isNotNull() & F.col("Date").isNotNull())
+
+
 def _d(name):
     return F.col(name).cast("double")
 
@@ -59,15 +87,14 @@ def persistence_skill(hourly: DataFrame, obs: DataFrame) -> DataFrame:
     """Temperature skill against persistence per model and lead hour.
 
     Persistence forecasts that the temperature observed at the issue time
-    (the observed value keyed by the date and hour of ``ForecastTaken``, as
-    stored) holds for every valid hour.  Only pairs with both an observed
-    value at the valid time and one at the issue time count.  skill = 1 -
+    holds for every later hour, all times in UTC.  Only leads of an hour or more
+    count, and pairs with an observed value both at the valid and the issue time.  skill = 1 -
     MSE(model) / MSE(persistence), NULL where persistence is exact.
     """
     issued = observed_temperature(obs).select(
         F.col("city").alias("_city"), F.col("Date").alias("_date"),
         F.col("Time").alias("_time"), F.col("observed").alias("p"))
-    pairs = temperature_pairs(hourly, obs)
+    pairs = temperature_pairs(in_utc(hourly), obs).where(F.col("lead_hours") >= 1)
     at_issue = (pairs["city"] == issued["_city"]) \
         & (F.to_date(pairs["ForecastTaken"]) == issued["_date"]) \
         & (F.date_format(pairs["ForecastTaken"], "HH:mm:ss") == issued["_time"])
@@ -180,15 +207,14 @@ def angle_error(a, b) -> F.Column:
 
 
 def wind_verification(hourly: DataFrame, obs: DataFrame) -> DataFrame:
-    """Hourly wind speed and direction error per model and lead hour.
+    """Hourly wind speed and direction error per model and lead hour, in UTC.
 
     Forecast speeds are brought to m/s (the km/h models divided by 3.6) to
     match the observations.  Speed scores count pairs with both speeds,
     direction scores pairs with both bearings.
     """
-    forecasts = hourly.where(F.col("Date").isNotNull() & F.col("Time").isNotNull()
-                             & (F.col("WindSpeed").isNotNull()
-                                | F.col("WindDirection").isNotNull()))
+    forecasts = in_utc(hourly).where(F.col("WindSpeed").isNotNull()
+                                     | F.col("WindDirection").isNotNull())
     speed = F.when(F.col("model").isin(*WIND_IN_MS), _d("WindSpeed")) \
         .otherwise(_d("WindSpeed") / KMH_PER_MS)
     lead = hours_between("ForecastTaken", date_time("Date", "Time"))
@@ -229,18 +255,16 @@ MAX_DAILY_LEAD = 13
 def observed_wet_days(obs: DataFrame) -> DataFrame:
     """Observed wet (1) or dry (0) per (city, Date) from gauge rainfall.
 
-    A day is wet when any reading shows rain; it is dry only when at least
-    ``MIN_OBSERVED_HOURS`` distinct observation times have a rainfall value
-    and all of them are zero.  Other days have no state.
+    A day counts when at least ``MIN_OBSERVED_HOURS`` distinct observation times
+    have a rainfall value.  It is wet when any of them shows rain.
     """
     avg = _d("AvgRainfall")
     timed = obs.where(F.col("Date").isNotNull() & F.col("Time").isNotNull() & avg.isNotNull())
     per_time = timed.groupBy("city", "Date", "Time").agg(F.max(avg).alias("mx"))
     per_day = per_time.groupBy("city", "Date").agg(
         F.count("*").alias("times"), F.max("mx").alias("mx"))
-    o = F.when(F.col("mx") > 0, 1).when((F.col("mx") == 0)
-                                        & (F.col("times") >= MIN_OBSERVED_HOURS), 0)
-    return per_day.select("city", "Date", o.alias("o")).where(F.col("o").isNotNull())
+    return per_day.where(F.col("times") >= MIN_OBSERVED_HOURS) \
+        .select("city", "Date", (F.col("mx") > 0).cast("int").alias("o"))
 
 
 def daily_rain_brier(daily: DataFrame, obs: DataFrame) -> DataFrame:

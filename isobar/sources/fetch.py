@@ -78,9 +78,13 @@ def request_url(source: Column, kind: Column, path: Column) -> Column:
 
 
 def request_id(run_ts: Column) -> Column:
-    """Id of one fetch: hash of (run, city, source, kind, station)."""
+    """Id of one fetch: hash of (run, city, source, kind, station, list position).
+
+    A gauge that the catalogue lists twice is fetched twice, under two ids.
+    """
     return F.sha2(F.concat_ws("|", run_ts.cast("string"), F.col("city"), F.col("source"),
-                              F.col("kind"), F.coalesce(F.col("station"), F.lit(""))), 256)
+                              F.col("kind"), F.coalesce(F.col("station"), F.lit("")),
+                              F.coalesce(F.col("pos").cast("string"), F.lit(""))), 256)
 
 
 def _fetcher(transport_factory, credentials, delay_s, sleep, clock):
@@ -140,9 +144,10 @@ def fetch_payloads(plan: DataFrame, run_ts: datetime, *, transport_factory=None,
     factory = transport_factory or http_transport
     cols = plan.columns
     station = F.col("station") if "station" in cols else F.lit(None).cast("string")
+    pos = F.col("pos") if "pos" in cols else F.lit(None).cast("int")
     run = ntz(run_ts)
     requests = plan.select(
-        "city", "source", "kind", station.alias("station"), "auth", "params",
+        "city", "source", "kind", station.alias("station"), pos.alias("pos"), "auth", "params",
         request_url(F.col("source"), F.col("kind"), F.col("path")).alias("url"),
         run.alias("run_ts"), *extra_columns)
     requests = requests.withColumn("request_id", request_id(F.col("run_ts")))

@@ -14,23 +14,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` evenly over the cluster's task slots when it has fewer
-    partitions than slots; otherwise return it unchanged.
-
-    A landing file written as one row group is read by one task, and parsing
-    its bodies would then use one core.  Rows are dealt round-robin, not
-    hashed on a key, so a request that landed many times (a hot group of
-    copies) is still parsed by many tasks; its copies collapse in the partial
-    aggregation of the later de-duplication.  Large inputs already split into
-    many more partitions than slots, so on them this adds no shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
-
+def read_payloads(spark: SparkSession, base: str, partitions: int | None = None) -> DataFrame:
+    """The landed payloads.
 
-def read_payloads(spark: SparkSession, base: str) -> DataFrame:
-    """The landed payloads, spread over the cluster when the scan is narrow."""
-    return spread(read_table(spark, base, "raw_payloads"))
+    A landing file written as one row group is read by one task.  ``partitions`` deals such
+    rows evenly over that many tasks before their bodies are parsed, at the cost of moving
+    the bodies; leave it out for landings of many files or row groups.
+    """
+    raw = read_table(spark, base, "raw_payloads")
+    return raw.repartition(partitions) if partitions else raw

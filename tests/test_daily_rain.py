@@ -17,8 +17,8 @@ def _obs_rows(day, hours, rain, city="Alpha"):
 
 def test_wet_dry_and_unknown_days(spark):
     rows = (_obs_rows(D1, range(24), 0.0)                      # dry: 24 zero hours
-            + _obs_rows(D2, range(3), 0.0) + _obs_rows(D2, [5], 0.4)  # wet: one rainy hour
-            + _obs_rows(D3, range(10), 0.0)                    # too few hours: no state
+            + _obs_rows(D2, range(20), 0.0) + _obs_rows(D2, [5], 0.4)  # wet: one rainy hour
+            + _obs_rows(D3, range(10), 0.2)                    # too few hours: no state, though wet
             + _obs_rows(D3, range(10, 24), None))              # NULL rain does not count
     obs = spark.createDataFrame(rows, OBSERVATIONS)
     got = {(r["Date"], r["o"]) for r in verification.observed_wet_days(obs).collect()}
@@ -26,7 +26,7 @@ def test_wet_dry_and_unknown_days(spark):
 
 
 def test_brier_by_lead_day(spark):
-    obs = spark.createDataFrame(_obs_rows(D1, range(24), 0.0) + _obs_rows(D2, [5], 0.4),
+    obs = spark.createDataFrame(_obs_rows(D1, range(24), 0.0) + _obs_rows(D2, range(20), 0.4),
                                 OBSERVATIONS)
     daily = spark.createDataFrame([
         (1, D1, "Alpha", "MetOffice", datetime(2025, 6, 10, 6), None, None, None, None, 20.0, None),

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from isobar import jobs
+from isobar.operators.observations import city_observations
+from isobar.operators.payloads import quarantine_payloads
+from isobar.sources.tables import read_payloads
 from tests.conftest import data_dir
 
 PAYLOAD_JOBS = [
-    "quarantine_payloads", "accuweather_hourly", "openmeteo_daily", "metoffice_hourly",
+    "accuweather_hourly", "openmeteo_daily", "metoffice_hourly",
     "latest_observation", "gauge_readings", "station_rain_stats", "city_rain_stats",
     "forecast_horizon_audit", "clock_change_audit", "fetch_health", "station_availability",
     "gauge_staleness", "hourly_forecast_rows", "daily_forecast_rows",
@@ -22,48 +25,40 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", PAYLOAD_JOBS)
 def test_body_parsed_once_per_scan(spark, name):
-    df = getattr(jobs, name)(spark, os.path.join(data_dir(), "sf0.001"))
+    _assert_one_parse(getattr(jobs, name)(spark, os.path.join(data_dir(), "sf0.001")))
+
+
+def test_quarantine_parses_each_body_once(spark):
+    _assert_one_parse(quarantine_payloads(read_payloads(spark, os.path.join(data_dir(), "sf0.001"))))
+
+
+def _assert_one_parse(df):
     plan = _plan(df)
     scans = plan.count("filescan parquet")
     assert scans >= 1 and plan.count("parsejson") == scans
 
 
 def test_city_observations_filters_reach_the_scan(spark):
-    df = jobs.city_observations(spark, os.path.join(data_dir(), "sf0.001"))
+    df = city_observations(read_payloads(spark, os.path.join(data_dir(), "sf0.001")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(kind,observation)" in plan and "EqualTo(kind,gauge)" in plan
     assert "landed_at" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_small_scan_is_spread_and_large_one_left_alone(spark):
-    from isobar.sources.tables import spread
-    slots = spark.sparkContext.defaultParallelism
-    one = spark.range(0, 100, numPartitions=1)
-    spread_out = spread(one)
-    assert spread_out.rdd.getNumPartitions() == slots
-    assert sorted(r[0] for r in spread_out.collect()) == list(range(100))
-    many = spark.range(0, 100, numPartitions=slots + 3)
-    assert spread(many) is many
-
-
-def test_hot_copies_are_not_sent_to_one_task(spark):
-    from isobar.sources.tables import spread
-    slots = spark.sparkContext.defaultParallelism
-    # Made-up landing: one request id copied many times.
-    hot = spark.range(0, 800, numPartitions=1).selectExpr("'r1' AS request_id", "id")
-    sizes = spread(hot).groupBy(F.spark_partition_id().alias("p")).count().collect()
-    assert len(sizes) == slots and max(r["count"] for r in sizes) <= 800 // slots + 1
+def test_payload_scan_is_dealt_out_only_on_request(spark):
+    base = os.path.join(data_dir(), "sf0.001")
+    assert "Exchange" not in read_payloads(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert read_payloads(spark, base, partitions=5).rdd.getNumPartitions() == 5
 
 
 def test_request_id_dedupe_shuffles_by_request_id_once(spark):
-    from isobar.sources.tables import read_payloads
     raw = read_payloads(spark, os.path.join(data_dir(), "sf0.001"))
     plan = _plan(raw.dropDuplicates(["request_id"]))
     assert plan.count("exchange hashpartitioning") == 1
 
 
 def test_city_observations_combine_copies_before_any_key_shuffle(spark):
-    df = jobs.city_observations(spark, os.path.join(data_dir(), "sf0.001"))
+    df = city_observations(read_payloads(spark, os.path.join(data_dir(), "sf0.001")))
     plan = _plan(df)
     # Every shuffle is requested by an aggregation or the join, whose partial
     # (map-side) steps run first; none is a bare repartition on a key.

@@ -37,8 +37,9 @@ def test_compass_and_angle_helpers(spark):
 def test_units_direction_wrap_and_repeats(spark):
     hourly = spark.createDataFrame([
         _h(1, "MetOffice", 5.0, 350.0),          # m/s, bearing across north
-        _h(2, "AccuWeather", 36.0, 90.0),        # km/h: 10 m/s
-        _h(3, "AccuWeather", 36.0, 90.0),        # a repeated row counts as stored
+        # km/h: 10 m/s; 13:00 UK summer time is 12:00 UTC
+        _h(2, "AccuWeather", 36.0, 90.0, time="13:00:00"),
+        _h(3, "AccuWeather", 36.0, 90.0, time="13:00:00"),  # a repeated row counts as stored
         _h(4, "OpenMeteo-ECMWF", None, None),    # nothing to score
         _h(5, "MetOffice", 7.0, 0.0, time="13:00:00"),  # no observation at 13:00
         _h(6, "MetOffice", 4.0, 0.0, time=None),
@@ -52,7 +53,7 @@ def test_units_direction_wrap_and_repeats(spark):
             for r in verification.wind_verification(hourly, obs).collect()}
     assert set(rows) == {"MetOffice", "AccuWeather"}
     met, acc = rows["MetOffice"], rows["AccuWeather"]
-    assert met["lead_hours"] == 2 and acc["lead_hours"] == 2
+    assert met["lead_hours"] == 3 and acc["lead_hours"] == 3  # issued at 09:00 UTC
     assert met["n_speed"] == 1 and met["speed_bias"] == pytest.approx(0.0)
     assert acc["n_speed"] == 2 and acc["speed_bias"] == pytest.approx(5.0)
     assert acc["speed_rmse"] == pytest.approx(5.0)
@@ -82,14 +83,33 @@ def test_persistence_skill_on_hand_built_rows(spark):
          None, None, None, None),
     ], HOURLY)
     obs = spark.createDataFrame([
-        (1, D, "10:00:00", "Aberfal", 10.0, None, None, None, None, None),  # issue hour
+        (1, D, "09:00:00", "Aberfal", 10.0, None, None, None, None, None),  # issue hour in UTC
         (2, D, "12:00:00", "Aberfal", 14.0, None, None, None, None, None),
         (3, D, "13:00:00", "Aberfal", 12.0, None, None, None, None, None),
     ], OBS)
     rows = {r["lead_hours"]: r.asDict()
             for r in verification.persistence_skill(hourly, obs).collect()}
-    assert set(rows) == {2, 3}
-    assert rows[2]["n"] == 1 and rows[2]["mse_model"] == pytest.approx(1.0)
-    assert rows[2]["mse_persistence"] == pytest.approx(16.0)
-    assert rows[2]["skill"] == pytest.approx(1 - 1 / 16)
-    assert rows[3]["skill"] == pytest.approx(1 - 1 / 4)
+    assert set(rows) == {3, 4}
+    assert rows[3]["n"] == 1 and rows[3]["mse_model"] == pytest.approx(1.0)
+    assert rows[3]["mse_persistence"] == pytest.approx(16.0)
+    assert rows[3]["skill"] == pytest.approx(1 - 1 / 16)
+    assert rows[4]["skill"] == pytest.approx(1 - 1 / 4)
+
+
+def test_local_times_move_to_utc_and_unclear_ones_are_left_out(spark):
+    def row(i, model, day, time, issued):
+        return (i, day, time, "Aberfal", model, issued, 10.0, None, None, None, None)
+
+    change = date(2025, 10, 26)
+    hourly = spark.createDataFrame([
+        row(1, "AccuWeather", D, "14:00:00", T0),
+        row(2, "MetOffice", D, "14:00:00", T0),
+        row(3, "AccuWeather", change, "01:00:00", T0),      # the repeated hour
+        row(4, "AccuWeather", change, "02:00:00", T0),      # winter time already
+        row(5, "MetOffice", change, "12:00:00", datetime(2025, 10, 26, 1, 0)),
+        row(6, "MetOffice", D, None, T0),
+    ], HOURLY)
+    got = {r["id"]: (str(r["Date"]), r["Time"], r["ForecastTaken"].hour)
+           for r in verification.in_utc(hourly).collect()}
+    assert got == {1: ("2025-10-20", "13:00:00", 9), 2: ("2025-10-20", "14:00:00", 9),
+                   4: ("2025-10-26", "02:00:00", 9)}
