@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isobar.llm.frames import saved
+
 #: Hash buckets of the character n-grams that end words.
 BUCKETS = 1 << 14
 #: Trusted documents that the target statistics are taken from.
@@ -132,4 +134,6 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float) -> Data
     scored = counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(0.0).alias("score"))
-    return scored.select("*", (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept"))
+    # Written out, so that a later filter on the verdict cannot move into the text expressions
+    # and evaluate them once for every word.
+    return saved(scored.select("*", (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept")), "judged")
