@@ -1,4 +1,21 @@
-WITH compass AS (
+WITH timed AS (
+    SELECT *, "Date" + TRY_CAST("Time" AS TIME) AS stored FROM hourly_forecast
+), clocks AS (
+    SELECT * EXCLUDE (ForecastTaken),
+           CASE WHEN ForecastTaken AT TIME ZONE 'Europe/London' AT TIME ZONE 'Europe/London' = ForecastTaken
+                 AND (ForecastTaken AT TIME ZONE 'Europe/London' - INTERVAL 1 HOUR) AT TIME ZONE 'Europe/London' <> ForecastTaken
+                 AND (ForecastTaken AT TIME ZONE 'Europe/London' + INTERVAL 1 HOUR) AT TIME ZONE 'Europe/London' <> ForecastTaken
+                THEN ForecastTaken AT TIME ZONE 'Europe/London' AT TIME ZONE 'UTC' END AS ForecastTaken,
+           CASE WHEN model <> 'AccuWeather' THEN stored
+                ELSE CASE WHEN stored AT TIME ZONE 'Europe/London' AT TIME ZONE 'Europe/London' = stored
+                 AND (stored AT TIME ZONE 'Europe/London' - INTERVAL 1 HOUR) AT TIME ZONE 'Europe/London' <> stored
+                 AND (stored AT TIME ZONE 'Europe/London' + INTERVAL 1 HOUR) AT TIME ZONE 'Europe/London' <> stored
+                THEN stored AT TIME ZONE 'Europe/London' AT TIME ZONE 'UTC' END END AS valid
+    FROM timed
+), hourly_utc AS (
+    SELECT * REPLACE (CAST(valid AS DATE) AS "Date", strftime(valid, '%H:%M:%S') AS "Time")
+    FROM clocks WHERE valid IS NOT NULL AND ForecastTaken IS NOT NULL
+), compass AS (
     SELECT unnest(['N', 'NNE', 'NE', 'ENE', 'E', 'ESE', 'SE', 'SSE',
                    'S', 'SSW', 'SW', 'WSW', 'W', 'WNW', 'NW', 'NNW']) AS point,
            unnest(range(16)) * 22.5 AS deg
@@ -21,7 +38,7 @@ WITH compass AS (
            CASE WHEN h.model = 'MetOffice' THEN CAST(h.WindSpeed AS DOUBLE)
                 ELSE CAST(h.WindSpeed AS DOUBLE) / 3.6 END - o.o_speed AS e,
            abs(CAST(h.WindDirection AS DOUBLE) - o.o_dir) % 360 AS d
-    FROM hourly_forecast h
+    FROM hourly_utc h
     JOIN observed o ON h.city = o.city AND h."Date" = o."Date" AND h."Time" = o."Time"
 )
 SELECT model, lead_hours, count(e) AS n_speed, avg(e) AS speed_bias, avg(abs(e)) AS speed_mae,
