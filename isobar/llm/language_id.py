@@ -16,15 +16,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isobar.llm.frames import by_bytes, map_arrow, utf8
 
 #: Longest context, in bytes.
 ORDER = 3
-#: Sample texts of each language that its tree is counted on.
+#: Sample texts of each language that its tree is counted on, about.
 TRAINING_TEXTS = 1_000
+#: Steps in which the sampled share of a language's texts is measured.
+_PLACES = 1 << 40
 UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 #: Byte pairs with places in the direct table; others are searched for.
@@ -145,13 +147,14 @@ class LanguageModel:
 
 
 def train_languages(texts: DataFrame) -> LanguageModel:
-    """Trees for every language of ``texts(lang, text)``; rows with a null in either are
-    left out.  Each is counted on up to ``TRAINING_TEXTS`` whole texts, chosen by hash."""
+    """Trees for every language of ``texts(doc_id, lang, text)``; rows with a null ``lang`` or
+    ``text`` are left out.  Each is counted on about ``TRAINING_TEXTS`` whole texts, chosen by
+    hash, or on all where there are fewer."""
     known = texts.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy("h", "doc_id")
-    chosen = (known.select("doc_id", "lang", F.xxhash64("doc_id").alias("h"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= TRAINING_TEXTS).select("doc_id"))
-    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
+    # One row for each language, as many as the trees that the driver builds.
+    shares = known.groupBy("lang").agg((F.lit(TRAINING_TEXTS) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_PLACES)) / _PLACES
+    sample = known.join(F.broadcast(shares), "lang").where(place < F.col("share")).select("lang", "text")
     counts = (map_arrow(sample, _count, "lang string, size int, string long, n long")
               .groupBy("lang", "size", "string").agg(F.sum("n").alias("n")))
     return LanguageModel([tuple(r) for r in counts.collect()])
