@@ -126,7 +126,7 @@ class TextEncoder:
         words = pa.LargeStringArray.from_buffers(
             len(at), pa.py_buffer(np.append(at, len(raw)).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(raw)))
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
         new = [w for w in distinct if w not in self.known]
