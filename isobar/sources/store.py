@@ -146,11 +146,17 @@ class TableStore:
 
     # Tables with corrections.
 
-    def append_batch(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Append corrected rows tagged with the batch that produced them."""
+    def append_corrections(self, name: str, rows: DataFrame, parts: list) -> None:
+        """Append corrected rows, all of partitions ``parts``, as newer than any stored there.
+
+        The batch number goes on from those partitions, so a stream that starts
+        afresh over an existing table still replaces its older rows.
+        """
         target = self.current(name)
+        newest = self._load(name, target).where(F.col(PART).isin(parts)).agg(F.max(BATCH)).first()[0]
+        number = 0 if newest is None else newest + 1
         columns = self.schema(name).fieldNames()
-        rows.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*columns) \
+        rows.withColumn(BATCH, F.lit(number).cast("long")).select(*columns) \
             .write.mode("append").partitionBy(PART).parquet(target)
 
     def latest(self, name: str, key: list[str]) -> DataFrame:

@@ -131,7 +131,7 @@ def observation_batch(store: TableStore):
                 .join(keys, OBSERVATION_KEY, "left_semi")
             rows = observations.join_rainfall(facts_obs, facts_gauge) \
                 .withColumn(PART, F.to_date("run_ts"))
-            store.append_batch("city_observations", rows, batch_id)
+            store.append_corrections("city_observations", rows, days)
         finally:
             landed.unpersist()
     return run
@@ -149,7 +149,7 @@ def fetch_health_batch(store: TableStore):
             return
         once = store.read("request_facts").where(F.col(PART).isin(days))
         report = audits.fetch_health_from_facts(once).withColumn(PART, F.col("run_date"))
-        store.append_batch("fetch_health", report, batch_id)
+        store.append_corrections("fetch_health", report, days)
     return run
 
 

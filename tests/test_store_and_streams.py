@@ -1,9 +1,10 @@
 """Exactly-once ingest, streaming equals batch, and fetch retries."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from isobar import ingest
 from isobar.functions import micros_between
@@ -75,6 +76,22 @@ def test_stream_observations_equal_batch(spark, scratch):
                      rows_of_spark(observations.city_observations(raw)))
 
 
+def test_later_corrections_win_whatever_batch_they_come_from(spark, scratch):
+    def land(store, value, day=1):
+        rows = spark.createDataFrame([("a", value, date(2025, 6, day))], "city string, rain double, part date")
+        store.append_corrections("rain", rows, [date(2025, 6, day)])
+
+    first = TableStore(spark, scratch + "/store")
+    first.declare("rain", T.StructType.fromDDL("city string, rain double, batch long"))
+    land(first, 9.0)
+    land(first, 8.0)
+    again = TableStore(spark, scratch + "/store")
+    land(again, 1.0)
+    land(again, 5.0, day=2)
+    newest = again.latest("rain", ["city", "part"])
+    assert sorted((r["part"].day, r["rain"], r["batch"]) for r in newest.collect()) == [(1, 1.0, 2), (2, 5.0, 0)]
+
+
 def test_stream_fetch_health_equals_batch(spark, scratch):
     raw, store = _run_twice(spark, streams.start_fetch_health, scratch)
     assert_same_rows(rows_of_spark(streams.fetch_health_table(store)),
