@@ -192,7 +192,8 @@ def near_duplicate_groups(docs: DataFrame, words: int, at_least: tuple[int, int]
 
     def compared(rows: DataFrame) -> DataFrame:
         """Links among rows ``(tile, part, doc_id, group)``."""
-        texts = rows.join(narrow, "doc_id").select("tile", "part", "doc_id", "group", "text")
+        # Merged at any size: ids grow with the corpus, so a small one is no reason to broadcast them.
+        texts = rows.join(narrow.hint("merge"), "doc_id").select("tile", "part", "doc_id", "group", "text")
         dealt = texts.repartition("tile", "part").sortWithinPartitions("tile", "part")
         return saved(map_arrow(dealt, _comparer(words, at_least), "a long, b long"), "found")
 
