@@ -2,7 +2,7 @@
 
 Each job declares its tables if absent, writes the rejected payloads to the
 ``rejects`` table with their reason and appends the typed rows.  A row's id
-is a 64-bit hash of (request_id, pos); replays are recognised by the lineage
+is a 256-bit hash of (request_id, pos); replays are recognised by the lineage
 columns themselves, so a request id landing twice, or a re-run job, adds
 nothing.
 """
@@ -21,8 +21,8 @@ SCHEMAS = {"hourly": STORED_HOURLY, "daily": STORED_DAILY}
 
 
 def row_id(*cols) -> F.Column:
-    """Stable 64-bit id of a source record, equal on every replay."""
-    return F.xxhash64(*cols)
+    """Stable 256-bit id of a source record as text, equal on every replay."""
+    return F.sha2(F.concat_ws(":", *cols), 256)
 
 
 def write_rejects(store: TableStore, raw: DataFrame) -> None:
@@ -50,7 +50,7 @@ def ingest_forecasts(store: TableStore, raw: DataFrame, kind: str) -> None:
 
 
 def observation_store_rows(rows: DataFrame) -> DataFrame:
-    with_id = rows.withColumn("id", row_id("request_id")).withColumn(PART, F.to_date("run_ts"))
+    with_id = rows.withColumn("id", row_id("request_id")).withColumn(PART, F.col("Date"))
     return with_id.select(*[F.col(f.name).cast(f.dataType) for f in STORED_OBSERVATIONS.fields],
                           PART)
 

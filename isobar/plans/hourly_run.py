@@ -11,7 +11,7 @@ again.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,28 +58,32 @@ def adopt_tables(store: TableStore, hourly: DataFrame, daily: DataFrame,
             store.rewrite(name, conform(name, rows))
 
 
-def _unexpired_partitions(name: str, rows: DataFrame, as_of: datetime) -> DataFrame:
-    """Skip partitions that retention would empty, without reading them.
+def _changed_parts(store: TableStore, name: str, as_of: datetime) -> list[date | None]:
+    """Partitions that a maintenance cycle changes.
 
-    A forecast table is partitioned by the date of ``ForecastTaken``, so a
-    partition dated before the cut-off's day holds only expired rows.  Rows
-    with a NULL partition (NULL ``ForecastTaken``) are kept, as retention
-    keeps them.
+    Retention changes those up to the cut-off's day.  The back-fill changes the daily
+    partitions with a row dated yesterday, at most one for each day that is kept.
     """
-    if PARTITION_OF[name] != "ForecastTaken":
-        return rows
-    cutoff_day = (as_of - timedelta(days=maintenance.RETENTION_DAYS[name])).date()
-    return rows.where(F.col(PART).isNull() | (F.col(PART) >= day(cutoff_day)))
+    cutoff = (as_of - timedelta(days=maintenance.RETENTION_DAYS[name])).date()
+    changed = {part for part in store.parts(name) if part and part <= cutoff}
+    if name == "daily_forecast" and as_of.hour == maintenance.BACKFILL_HOUR:
+        yesterday = day(as_of.date() - timedelta(days=1))
+        rows = store.read(name).where(F.col("Date") == yesterday)
+        changed.update(r[0] for r in rows.select(PART).distinct().collect())
+    return list(changed)
 
 
 def run_maintenance(store: TableStore, as_of: datetime, scope: str = "global") -> None:
-    """Apply one maintenance cycle and write each table's next version."""
-    tables = {name: _unexpired_partitions(name, store.read(name), as_of)
-              for name in STORED_SCHEMAS}
-    cycle = maintenance.maintenance_cycle(tables["observations"], tables["hourly_forecast"],
-                                          tables["daily_forecast"], as_of, scope)
+    """Apply one maintenance cycle, writing only the partitions that it changes."""
+    changed = {name: _changed_parts(store, name, as_of) for name in STORED_SCHEMAS}
+    cycle = maintenance.maintenance_cycle(
+        store.read("observations", changed["observations"]), store.read("hourly_forecast"),
+        store.read("daily_forecast", changed["daily_forecast"]), as_of, scope)
+    # The back-fill sums over all hourly rows; only those of changed partitions are written.
+    cycle["hourly_forecast"] = maintenance.retain_hourly(
+        store.read("hourly_forecast", changed["hourly_forecast"]), as_of)
     for name, rows in cycle.items():
-        store.rewrite(name, rows.select(*tables[name].columns))
+        store.rewrite_parts(name, rows.hint("rebalance", PART), changed[name])
 
 
 def run_hourly_export(spark: SparkSession, sites: DataFrame, store_root: str, run_ts: datetime,

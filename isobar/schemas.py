@@ -85,18 +85,22 @@ def with_lineage(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + LINEAGE)
 
 
-def as_doubles(schema: T.StructType) -> T.StructType:
-    """The same columns with 4-byte float measures widened to doubles.
+def as_stored(schema: T.StructType) -> T.StructType:
+    """The same columns with float measures widened to doubles and ids as text.
 
     Tables this library declares keep measures as read from the payloads.
     """
-    return T.StructType([T.StructField(f.name, T.DoubleType() if isinstance(f.dataType, T.FloatType)
-                                       else f.dataType, True) for f in schema.fields])
+    def stored(field: T.StructField) -> T.DataType:
+        if field.name == "id":
+            return T.StringType()
+        return T.DoubleType() if isinstance(field.dataType, T.FloatType) else field.dataType
+
+    return T.StructType([_f(f.name, stored(f)) for f in schema.fields])
 
 
 # Tables written by the ingest jobs: lineage columns identify the record.
-STORED_HOURLY = with_lineage(as_doubles(HOURLY_FORECAST))
-STORED_DAILY = with_lineage(as_doubles(DAILY_FORECAST))
+STORED_HOURLY = with_lineage(as_stored(HOURLY_FORECAST))
+STORED_DAILY = with_lineage(as_stored(DAILY_FORECAST))
 STORED_OBSERVATIONS = T.StructType(
-    list(as_doubles(OBSERVATIONS).fields)
+    list(as_stored(OBSERVATIONS).fields)
     + [_f("request_id", T.StringType()), _f("run_ts", T.TimestampNTZType())])

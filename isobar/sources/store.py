@@ -1,13 +1,13 @@
 """A folder of stored tables with versioned rewrites and exactly-once appends.
 
-Layout: ``<root>/<table>/v<NNNNNN>-<tag>/part=<date>/*.parquet``.  The current
-version is the highest-numbered folder that Spark committed (it holds a
-``_SUCCESS`` marker).  Rewrites (retention, back-fill, merges, compaction)
-write the next version from the current one and never delete or overwrite a
-path, so a failed rewrite leaves the current version intact and readers never
-see a half-written table.  Appends go into the current version after an
-anti-join on the record key restricted to the partitions the new rows fall
-in: a replayed landing adds nothing, and the check does not grow with the
+Layout: ``<root>/<table>/version=<NNNNNN>-<tag>/part=<date>/*.parquet``.  A version
+counts once Spark committed it (it holds a ``_SUCCESS`` marker).  It replaces the
+whole table or, where it lists them in ``_replaced.json``, some partitions; readers
+take every partition from the newest version that replaced it and from those after.
+Nothing is ever deleted or overwritten, so a failed rewrite leaves the table
+intact and readers never see a half-written one.  Appends go into the newest version
+after an anti-join on the record key restricted to the partitions the new rows
+fall in: a replayed landing adds nothing, and the check does not grow with the
 history.
 
 Tables whose rows get corrected later (a late gauge changes a city's
@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,13 @@ from pyspark.sql import types as T
 
 PART = "part"
 BATCH = "batch"
-_VERSION = re.compile(r"^v(\d{6})-[0-9a-f]{8}$")
+_VERSION = re.compile(r"^version=(\d{6})-[0-9a-f]{8}$")
+_REPLACED = "_replaced.json"
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder(part: date | None) -> str:
+    return f"{PART}={part.isoformat() if part else _NO_DATE}"
 
 
 class TableStore:
@@ -66,35 +73,61 @@ class TableStore:
     def _next(self, name: str) -> str:
         versions = self.versions(name)
         n = int(_VERSION.match(versions[-1].rsplit("/", 1)[1]).group(1)) + 1 if versions else 1
-        return f"{self.root}/{name}/v{n:06d}-{uuid.uuid4().hex[:8]}"
+        return f"{self.root}/{name}/version={n:06d}-{uuid.uuid4().hex[:8]}"
 
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
-    def _schema_file(self, name: str) -> str:
-        return f"{self.root}/{name}/_schema.json"
-
-    def schema(self, name: str) -> T.StructType:
-        fs, p, jvm = self._fs(self._schema_file(name))
+    def _read_json(self, path: str):
+        fs, p, jvm = self._fs(path)
         stream = fs.open(p)
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = "".join(iter(reader.readLine, None))
+            return json.loads("".join(iter(reader.readLine, None)))
         finally:
             stream.close()
-        return T.StructType.fromJson(json.loads(text))
 
-    def _record_schema(self, name: str, schema: T.StructType) -> None:
-        """Write the table's schema once; empty versions have no files to infer it from."""
-        fs, p, jvm = self._fs(self._schema_file(name))
-        if fs.exists(p):
-            return
+    def _write_json(self, path: str, value) -> None:
+        fs, p, _ = self._fs(path)
         out = fs.create(p, False)
         try:
-            out.write(bytearray(json.dumps(schema.jsonValue()).encode("utf-8")))
+            out.write(bytearray(json.dumps(value).encode("utf-8")))
         finally:
             out.close()
 
+    def _has(self, path: str) -> bool:
+        fs, p, _ = self._fs(path)
+        return fs.exists(p)
+
+    def _schema_file(self, name: str) -> str:
+        return f"{self.root}/{name}/_schema.json"
+
+    def schema(self, name: str) -> T.StructType:
+        return T.StructType.fromJson(self._read_json(self._schema_file(name)))
+
+    def _record_schema(self, name: str, schema: T.StructType) -> None:
+        """Write the table's schema once; empty versions have no files to infer it from."""
+        if not self._has(self._schema_file(name)):
+            self._write_json(self._schema_file(name), schema.jsonValue())
+
+    def _folders(self, name: str) -> list[str]:
+        """The folders that hold the current rows, newest first."""
+        replaced, found = set(), []
+        self.current(name)
+        for version in reversed(self.versions(name)):
+            fs, p, _ = self._fs(version)
+            names = [status.getPath().getName() for status in fs.listStatus(p)]
+            found += [f"{version}/{n}" for n in names if n.startswith(f"{PART}=") and n not in replaced]
+            if _REPLACED not in names:
+                break
+            replaced.update(self._read_json(f"{version}/{_REPLACED}"))
+        return found
+
+    def parts(self, name: str) -> list[date | None]:
+        """The partition dates that the table has, found without reading a row."""
+        values = {folder.rsplit("=", 1)[1] for folder in self._folders(name)}
+        return [None if v == _NO_DATE else date.fromisoformat(v) for v in sorted(values)]
+
     # Reading and writing.
 
     def declare(self, name: str, schema: T.StructType) -> None:
@@ -108,14 +141,16 @@ class TableStore:
         self._record_schema(name, full)
         self.spark.createDataFrame([], full).write.partitionBy(PART).parquet(self._next(name))
 
-    def _load(self, name: str, path: str) -> DataFrame:
-        schema = self.schema(name)
-        data = [f for f in schema.fields if f.name != PART]
-        ordered = T.StructType(data + [f for f in schema.fields if f.name == PART])
-        return self.spark.read.schema(ordered).parquet(path).select(*schema.fieldNames())
-
-    def read(self, name: str) -> DataFrame:
-        return self._load(name, self.current(name))
+    def read(self, name: str, parts: list[date | None] | None = None) -> DataFrame:
+        """The table's current rows, or those of the partitions ``parts``."""
+        schema, folders = self.schema(name), self._folders(name)
+        if parts is not None:
+            wanted = {_folder(p) for p in parts}
+            folders = [f for f in folders if f.rsplit("/", 1)[1] in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+                .parquet(*folders).select(*schema.fieldNames()))
 
     def rewrite(self, name: str, rows: DataFrame) -> str:
         """Write ``rows`` (which may read the current version) as the next version."""
@@ -124,6 +159,14 @@ class TableStore:
         rows.write.partitionBy(PART).parquet(target)
         return target
 
+    def rewrite_parts(self, name: str, rows: DataFrame, parts: list[date | None]) -> None:
+        """Make ``rows`` all that the partitions ``parts`` hold; the others are not touched."""
+        if not parts:
+            return
+        target = self._next(name)
+        self._write_json(f"{target}/{_REPLACED}", [_folder(p) for p in parts])
+        rows.write.mode("append").partitionBy(PART).parquet(target)
+
     def append_new(self, name: str, rows: DataFrame, key: list[str]) -> int:
         """Append the rows whose key is not stored yet; returns partitions touched.
 
@@ -136,10 +179,9 @@ class TableStore:
             parts = [r[0] for r in rows.select(PART).distinct().collect()]
             if not parts:
                 return 0
-            target = self.current(name)
-            stored = self._load(name, target).where(F.col(PART).isin(parts)).select(*key)
+            stored = self.read(name, parts).select(*key)
             fresh = rows.join(stored, key, "left_anti").select(*self.schema(name).fieldNames())
-            fresh.write.mode("append").partitionBy(PART).parquet(target)
+            fresh.write.mode("append").partitionBy(PART).parquet(self.current(name))
             return len(parts)
         finally:
             rows.unpersist()
@@ -152,12 +194,11 @@ class TableStore:
         The batch number goes on from those partitions, so a stream that starts
         afresh over an existing table still replaces its older rows.
         """
-        target = self.current(name)
-        newest = self._load(name, target).where(F.col(PART).isin(parts)).agg(F.max(BATCH)).first()[0]
+        newest = self.read(name, parts).agg(F.max(BATCH)).first()[0]
         number = 0 if newest is None else newest + 1
         columns = self.schema(name).fieldNames()
         rows.withColumn(BATCH, F.lit(number).cast("long")).select(*columns) \
-            .write.mode("append").partitionBy(PART).parquet(target)
+            .write.mode("append").partitionBy(PART).parquet(self.current(name))
 
     def latest(self, name: str, key: list[str]) -> DataFrame:
         """The newest row per key of a table with corrections (a partial aggregation)."""

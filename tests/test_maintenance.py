@@ -126,7 +126,7 @@ def test_replay_equals_cycle_by_cycle(spark):
     assert {r["id"]: r["RainVolume"] for r in composed.collect()}[10] == 2.0
 
 
-def test_store_cycle_skips_expired_partitions_and_matches_the_operators(spark, scratch):
+def test_store_cycle_writes_only_changed_partitions_and_matches_the_operators(spark, scratch):
     from isobar.plans.hourly_run import adopt_tables, run_maintenance
     from isobar.sources.store import TableStore
     as_of = datetime(2025, 6, 22, 1, 30)
@@ -145,13 +145,22 @@ def test_store_cycle_skips_expired_partitions_and_matches_the_operators(spark, s
     obs = _obs(spark, [date(2025, 6, 20)])
     store = TableStore(spark, scratch)
     adopt_tables(store, hourly, daily, obs)
+    before = {name: set(store.read(name).inputFiles()) for name in ("hourly_forecast", "observations")}
     run_maintenance(store, as_of)
+    # Rows of the boundary day are written anew; other days keep their files.
+    new = set(store.read("hourly_forecast").inputFiles()) - before["hourly_forecast"]
+    assert new and all("part=2025-06-15" in file for file in new)
+    assert set(store.read("observations").inputFiles()) == before["observations"]
+    assert date(2025, 6, 10) not in store.parts("hourly_forecast")
     expected = maintenance.maintenance_cycle(obs, hourly, daily, as_of)
     for name in ("hourly_forecast", "daily_forecast", "observations"):
         got = {(r["id"], r.asDict().get("RainVolume")) for r in store.read(name).collect()}
-        want = {(r["id"], r.asDict().get("RainVolume")) for r in expected[name].collect()}
+        want = {(str(r["id"]), r.asDict().get("RainVolume")) for r in expected[name].collect()}
         assert got == want, name
-    assert {r["id"] for r in store.read("hourly_forecast").collect()} == {3, 4, 5}
+    assert {r["id"] for r in store.read("hourly_forecast").collect()} == {"3", "4", "5"}
     # The 01-hour back-fill: yesterday's Met Office hourly rain still present (4 + 5).
     assert {(r["id"], r["RainVolume"]) for r in store.read("daily_forecast").collect()} \
-        == {(2, 9.0), (3, 9.0)}
+        == {("2", 9.0), ("3", 9.0)}
+    run_maintenance(store, as_of)
+    assert {(r["id"], r["RainVolume"]) for r in store.read("daily_forecast").collect()} \
+        == {("2", 9.0), ("3", 9.0)}
