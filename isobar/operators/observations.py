@@ -157,7 +157,7 @@ def join_rainfall(latest: DataFrame, stations: DataFrame) -> DataFrame:
     """Latest observations (one per request) with rainfall from station rows."""
     rain = rain_by_run(stations).select("city", "run_ts", "MaxRainfall", "MinRainfall",
                                         "AvgRainfall")
-    return latest.join(rain, ["city", "run_ts"], "left").select(*CITY_OBSERVATION_COLUMNS)
+    return latest.join(rain, ["city", "run_ts"], "left").select("request_id", *CITY_OBSERVATION_COLUMNS)
 
 
 def city_observations(raw: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ after an anti-join on the record key restricted to the partitions the new rows
 fall in: a replayed landing adds nothing, and the check does not grow with the
 history.
 
-Tables whose rows get corrected later (a late gauge changes a city's
-rainfall) append each correction with its ``batch`` number; :meth:`latest`
-resolves them to the newest row per key and :meth:`compact` writes a version
-holding only those rows.
+Rows that get corrected later (a late gauge changes a city's rainfall) are merged: the
+partitions they fall in are written anew.  A table has one writer at a time.  Every
+rewrite of some partitions leaves a version that readers look into; :meth:`compact`
+now and then gathers the current rows in one.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PART = "part"
-BATCH = "batch"
 _VERSION = re.compile(r"^version=(\d{6})-[0-9a-f]{8}$")
 _REPLACED = "_replaced.json"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -186,28 +185,20 @@ class TableStore:
         finally:
             rows.unpersist()
 
-    # Tables with corrections.
+    def merge(self, name: str, rows: DataFrame, key: list[str]) -> None:
+        """Store ``rows``, each in place of the row that has its key in the same partition.
 
-    def append_corrections(self, name: str, rows: DataFrame, parts: list) -> None:
-        """Append corrected rows, all of partitions ``parts``, as newer than any stored there.
-
-        The batch number goes on from those partitions, so a stream that starts
-        afresh over an existing table still replaces its older rows.
+        Keys must be unique in ``rows``.  Merging the same rows again changes nothing.
         """
-        newest = self.read(name, parts).agg(F.max(BATCH)).first()[0]
-        number = 0 if newest is None else newest + 1
-        columns = self.schema(name).fieldNames()
-        rows.withColumn(BATCH, F.lit(number).cast("long")).select(*columns) \
-            .write.mode("append").partitionBy(PART).parquet(self.current(name))
-
-    def latest(self, name: str, key: list[str]) -> DataFrame:
-        """The newest row per key of a table with corrections (a partial aggregation)."""
-        df = self.read(name)
-        rest = [c for c in df.columns if c not in key and c != BATCH]
-        best = df.groupBy(*key).agg(F.max(F.struct(BATCH, *rest)).alias("_r"))
-        return best.select(*key, *[F.col(f"_r.{c}").alias(c) for c in rest],
-                           F.col(f"_r.{BATCH}").alias(BATCH)).select(*df.columns)
-
-    def compact(self, name: str, key: list[str]) -> str:
-        """Write a version holding only the newest row per key."""
-        return self.rewrite(name, self.latest(name, key))
+        rows = rows.select(*self.schema(name).fieldNames()).persist()
+        try:
+            # Partition dates, as many as the days that the rows span.
+            parts = [r[0] for r in rows.select(PART).distinct().collect()]
+            others = self.read(name, parts).join(rows.select(*key), key, "left_anti")
+            self.rewrite_parts(name, others.select(*rows.columns).unionByName(rows).hint("rebalance", PART), parts)
+        finally:
+            rows.unpersist()
+
+    def compact(self, name: str) -> str:
+        """Write the current rows as one version, so that readers need no older one."""
+        return self.rewrite(name, self.read(name).hint("rebalance", PART))

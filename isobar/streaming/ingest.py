@@ -8,10 +8,10 @@ restart (Spark's at-least-once delivery to ``foreachBatch``) changes nothing:
   (``TableStore.append_new``);
 * city observations: per-request facts are appended once; then the rows of
   every (city, run) the batch touched are recomputed from all facts so far
-  and appended as corrections, so a gauge landing hours after its
+  and merged into ``observations``, so a gauge landing hours after its
   observation still counts;
 * the fetch report: per-request facts once, then the report rows of every
-  run day the batch touched are recomputed and appended as corrections.
+  run day the batch touched are recomputed and replace that day's.
 
 No streaming state or watermark is needed: the facts tables are the state,
 and a run's late rows can arrive any time.
@@ -26,11 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isobar import ingest
 from isobar.operators import audits, observations, payloads
-from isobar.schemas import RAW_PAYLOADS
-from isobar.sources.store import BATCH, PART, TableStore
+from isobar.schemas import RAW_PAYLOADS, STORED_OBSERVATIONS
+from isobar.sources.store import PART, TableStore
 
 OBSERVATION_KEY = ["city", "run_ts"]
-REPORT_KEY = ["source", "kind", "run_date"]
 
 OBSERVATION_FACTS = T.StructType([
     T.StructField("request_id", T.StringType()), T.StructField("city", T.StringType()),
@@ -49,21 +48,12 @@ REQUEST_FACTS = T.StructType([
     T.StructField("status", T.IntegerType()), T.StructField("attempts", T.IntegerType()),
     T.StructField("accepted", T.BooleanType()),
 ])
-CITY_OBSERVATIONS = T.StructType([
-    T.StructField("city", T.StringType()), T.StructField("run_ts", T.TimestampNTZType()),
-    T.StructField("Date", T.DateType()), T.StructField("Time", T.StringType()),
-    T.StructField("Temperature", T.DoubleType()), T.StructField("WindSpeed", T.DoubleType()),
-    T.StructField("WindDirection", T.StringType()), T.StructField("MaxRainfall", T.DoubleType()),
-    T.StructField("MinRainfall", T.DoubleType()), T.StructField("AvgRainfall", T.DoubleType()),
-    T.StructField(BATCH, T.LongType()),
-])
 FETCH_HEALTH = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("kind", T.StringType()),
     T.StructField("run_date", T.DateType()), T.StructField("requests", T.LongType()),
     T.StructField("ok", T.LongType()), T.StructField("http_errors", T.LongType()),
     T.StructField("transport_errors", T.LongType()), T.StructField("retried", T.LongType()),
     T.StructField("mean_attempts", T.DoubleType()), T.StructField("accepted", T.LongType()),
-    T.StructField(BATCH, T.LongType()),
 ])
 
 
@@ -106,7 +96,7 @@ def _touched_days(rows: DataFrame, col: str) -> list:
 def declare_observation_tables(store: TableStore) -> None:
     store.declare("observation_facts", OBSERVATION_FACTS)
     store.declare("gauge_facts", GAUGE_FACTS)
-    store.declare("city_observations", CITY_OBSERVATIONS)
+    store.declare("observations", STORED_OBSERVATIONS)
     store.declare("rejects", ingest.REJECTS)
 
 
@@ -125,13 +115,12 @@ def observation_batch(store: TableStore):
             if not days:
                 return
             keys = landed.select(*OBSERVATION_KEY).distinct()
-            facts_obs = store.read("observation_facts").where(F.col(PART).isin(days)) \
+            facts_obs = store.read("observation_facts", days) \
                 .join(keys, OBSERVATION_KEY, "left_semi")
-            facts_gauge = store.read("gauge_facts").where(F.col(PART).isin(days)) \
+            facts_gauge = store.read("gauge_facts", days) \
                 .join(keys, OBSERVATION_KEY, "left_semi")
-            rows = observations.join_rainfall(facts_obs, facts_gauge) \
-                .withColumn(PART, F.to_date("run_ts"))
-            store.append_corrections("city_observations", rows, days)
+            rows = observations.join_rainfall(facts_obs, facts_gauge)
+            store.merge("observations", ingest.observation_store_rows(rows), ["request_id"])
         finally:
             landed.unpersist()
     return run
@@ -147,9 +136,9 @@ def fetch_health_batch(store: TableStore):
         days = [r[0] for r in batch.select(F.to_date("run_ts")).distinct().collect()]
         if not days:
             return
-        once = store.read("request_facts").where(F.col(PART).isin(days))
+        once = store.read("request_facts", days)
         report = audits.fetch_health_from_facts(once).withColumn(PART, F.col("run_date"))
-        store.append_corrections("fetch_health", report, days)
+        store.rewrite_parts("fetch_health", report, days)
     return run
 
 
@@ -195,10 +184,10 @@ def start_fetch_health(spark, landing, store_root, checkpoint, *, max_files_per_
 
 
 def city_observation_table(store: TableStore) -> DataFrame:
-    """The stream's observations: the newest correction of every (city, run)."""
-    return store.latest("city_observations", OBSERVATION_KEY).drop(BATCH, PART)
+    """The stored observations with their run's rainfall."""
+    return store.read("observations").select(*observations.CITY_OBSERVATION_COLUMNS)
 
 
 def fetch_health_table(store: TableStore) -> DataFrame:
-    """The stream's fetch report: the newest computation of every key."""
-    return store.latest("fetch_health", REPORT_KEY).drop(BATCH, PART)
+    """The stream's fetch report."""
+    return store.read("fetch_health").drop(PART)

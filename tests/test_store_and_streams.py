@@ -76,20 +76,43 @@ def test_stream_observations_equal_batch(spark, scratch):
                      rows_of_spark(observations.city_observations(raw)))
 
 
-def test_later_corrections_win_whatever_batch_they_come_from(spark, scratch):
-    def land(store, value, day=1):
-        rows = spark.createDataFrame([("a", value, date(2025, 6, day))], "city string, rain double, part date")
-        store.append_corrections("rain", rows, [date(2025, 6, day)])
+def test_later_corrections_win_whatever_store_they_come_from(spark, scratch):
+    def land(store, value, day=1, city="a"):
+        rows = spark.createDataFrame([(city, value, date(2025, 6, day) if day else None)],
+                                     "city string, rain double, part date")
+        store.merge("rain", rows, ["city"])
+
+    def stored(store):
+        return sorted((str(r["part"]), r["city"], r["rain"]) for r in store.read("rain").collect())
 
     first = TableStore(spark, scratch + "/store")
-    first.declare("rain", T.StructType.fromDDL("city string, rain double, batch long"))
+    first.declare("rain", T.StructType.fromDDL("city string, rain double"))
     land(first, 9.0)
     land(first, 8.0)
+    land(first, 3.0, city="b")
     again = TableStore(spark, scratch + "/store")
     land(again, 1.0)
     land(again, 5.0, day=2)
-    newest = again.latest("rain", ["city", "part"])
-    assert sorted((r["part"].day, r["rain"], r["batch"]) for r in newest.collect()) == [(1, 1.0, 2), (2, 5.0, 0)]
+    land(again, 6.0, day=None)
+    land(again, 7.0, day=None)
+    expected = [("2025-06-01", "a", 1.0), ("2025-06-01", "b", 3.0), ("2025-06-02", "a", 5.0), ("None", "a", 7.0)]
+    assert stored(again) == expected
+    again.compact("rain")
+    assert stored(first) == expected
+
+
+def test_late_gauge_corrects_the_stored_observation(spark, scratch):
+    raw = _raw(spark)
+    store = TableStore(spark, scratch + "/store")
+    streams.declare_observation_tables(store)
+    streams.observation_batch(store)(raw.where("kind = 'observation'"), 0)
+    early = store.read("observations")
+    assert early.where("AvgRainfall is not null").isEmpty()
+    # A new checkpoint numbers its batches from 0 again.
+    streams.observation_batch(store)(raw.where("kind = 'gauge'"), 0)
+    assert_same_rows(rows_of_spark(streams.city_observation_table(store)),
+                     rows_of_spark(observations.city_observations(raw)))
+    assert store.read("observations").select("id").distinct().count() == early.count()
 
 
 def test_stream_fetch_health_equals_batch(spark, scratch):
