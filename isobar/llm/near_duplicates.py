@@ -4,10 +4,10 @@ How a link is found:
 
 1. Every text becomes a sorted array of distinct 64-bit shingle hashes.  Texts with
    equal arrays form one class, and one of them stands for all.
-2. Min-wise hashes of each set (of its 128 smallest members, where it is larger) are
-   joined four by four into ``BANDS`` keys.  Two sets at the usual thresholds share
-   one of them but for a chance below one in a million million pairs at 0.85, and
-   below one in a hundred million at 0.8.
+2. Min-wise hashes of each whole set are joined four by four into ``BANDS`` keys.
+   Two sets of Jaccard similarity j share none of them with a chance of
+   ``(1 - j ** 4) ** 40``: below one in a million million pairs at 0.85, and below one
+   in a hundred million at 0.8, whether words were changed, added or cut off.
 3. All texts that share a key with the key's smallest document meet in the tile of
    that document, so every pair with a common key meets somewhere, yet a text
    is copied only once per tile, not once per key or partner.
@@ -33,7 +33,7 @@ from isobar.llm.components import connected_components
 from isobar.llm.frames import by_bytes, map_arrow, mix, odd_numbers, saved, utf8
 from isobar.llm.words import word_hashes
 
-BANDS, ROWS, SKETCH = 40, 4, 128
+BANDS, ROWS = 40, 4
 BITMAP_WORDS = 16
 #: Shingles of the texts that one task compares with one another.
 TILE_SHINGLES = 1 << 20
@@ -65,30 +65,39 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """A row of ``BANDS`` keys for each set, from min-wise hashes of all its members;
+    those of an empty set are 0."""
+    factors, joiners = odd_numbers(BANDS * ROWS, 1), odd_numbers(ROWS, 2)
+    sizes = np.array([len(s) for s in sets], np.int64)
+    filled = np.flatnonzero(sizes)
+    keys = np.zeros((len(sets), BANDS), np.uint64)
+    if not len(filled):
+        return keys
+    members = np.concatenate(sets)
+    starts = (np.cumsum(sizes) - sizes)[filled]
+    hashed = np.empty_like(members)
+    for band in range(BANDS):
+        key = np.full(len(filled), band + 1, np.uint64)
+        for row in range(ROWS):
+            np.multiply(members, factors[band * ROWS + row], out=hashed)
+            key += np.minimum.reduceat(hashed, starts) * joiners[row]
+        keys[filled, band] = mix(key)
+    return keys
+
+
 def _sketcher(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = odd_numbers(BANDS * ROWS, 1)
-        joiners = odd_numbers(ROWS, 2)
         for batch in by_bytes(batches, "text"):
             sets = shingle_sets(batch.column("text"), words)
-            sketch = np.full((len(sets), SKETCH), 0, np.uint64)
             sums = np.zeros((2, len(sets)), np.uint64)
             for i, s in enumerate(sets):
                 if len(s):
-                    sketch[i] = s[0]
-                    sketch[i, :min(len(s), SKETCH)] = s[:SKETCH]
                     sums[0, i], sums[1, i] = s.sum(), mix(s).sum()
-            sketch = mix(sketch)
-            keys = np.empty((len(sets), BANDS), np.uint64)
-            for band in range(BANDS):
-                key = np.full(len(sets), band + 1, np.uint64)
-                for row in range(ROWS):
-                    key += (sketch * factors[band * ROWS + row]).min(axis=1) * joiners[row]
-                keys[:, band] = mix(key)
             offsets = pa.array(np.arange(0, BANDS * len(sets) + 1, BANDS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.array([len(s) for s in sets], np.int64)),
-                 _signed(sums[0]), _signed(sums[1]), pa.ListArray.from_arrays(offsets, _signed(keys.ravel()))],
+                 _signed(sums[0]), _signed(sums[1]), pa.ListArray.from_arrays(offsets, _signed(band_keys(sets).ravel()))],
                 names=["doc_id", "n_shingles", "sum1", "sum2", "keys"])
     return run
 

@@ -81,6 +81,16 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, tile):
     assert near_duplicate_groups(_docs(spark, []), 4, (85, 100)).count() == 0
 
 
+def test_keys_of_shortened_copies_follow_the_whole_sets():
+    texts = [_prose(seed, 1_000).split() for seed in range(100)]
+    column = [" ".join(t[:n]) for t in texts for n in (1_000, 800)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(column))), pa.array(column)], names=["doc_id", "text"])
+    sketches = pa.Table.from_batches(near_duplicates._sketcher(4)(iter([batch])))
+    keys = np.array(sketches["keys"].to_pylist())
+    shared = (keys[::2] == keys[1::2]).sum(axis=1)
+    assert abs(shared.mean() - near_duplicates.BANDS * 0.8 ** near_duplicates.ROWS) < 1 and shared.min() > 0
+
+
 def test_components_of_chain_star_and_pair(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (201, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
