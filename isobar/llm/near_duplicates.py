@@ -15,9 +15,11 @@ How a link is found:
    that the threshold allows.  Hashed bitmaps bound each overlap from above; the pairs
    that pass are decided by intersecting the arrays.  Texts already joined through
    others are not compared again, and only joining links leave the task.
-5. A tile with more than ``TILE_SHINGLES`` is dealt over several tasks, its first
-   document in each.  What did not join that document's group is then sent to every
-   one of them, so all pairs are still decided.
+5. A tile with more than ``TILE_SHINGLES`` is dealt over several parts, its first
+   document in each.  If some texts did not join that document's group, the tile is cut
+   into blocks of texts of similar size.  Every two blocks that the size band
+   lets link, at least one of them unjoined, then meet in a part of their own.  So all
+   pairs are decided, and no part holds more than two blocks.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.llm.components import connected_components
@@ -35,7 +37,7 @@ from isobar.llm.words import word_hashes
 
 BANDS, ROWS = 40, 4
 BITMAP_WORDS = 16
-#: Shingles of the texts that one task compares with one another.
+#: Shingles, about, of the texts in a part of a tile or in a block.
 TILE_SHINGLES = 1 << 20
 
 
@@ -102,13 +104,14 @@ def _sketcher(words: int):
     return run
 
 
-def links_within(sets: list[np.ndarray], groups: np.ndarray, at_least: tuple[int, int]) -> list[tuple[int, int]]:
+def links_within(sets: list[np.ndarray], groups: np.ndarray, sides: np.ndarray,
+                 at_least: tuple[int, int]) -> list[tuple[int, int]]:
     """Positions of linked pairs that join the given groups of sets; pairs whose
-    groups are already joined are left out."""
+    groups are already joined are left out, and so are pairs on one side, unless it is -1."""
     share, of = at_least
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order], np.int64)
-    label = groups[order].copy()
+    label, side = groups[order].copy(), sides[order]
     bitmaps = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
     for k, i in enumerate(order):
         flags = np.zeros(64 * BITMAP_WORDS, np.uint8)
@@ -119,7 +122,7 @@ def links_within(sets: list[np.ndarray], groups: np.ndarray, at_least: tuple[int
     lows = np.searchsorted(sizes * of, sizes * share)
     for k in range(1, len(order)):
         low = lows[k]
-        near = low + np.flatnonzero(label[low:k] != label[k])
+        near = low + np.flatnonzero((label[low:k] != label[k]) & ((side[low:k] != side[k]) | (side[k] < 0)))
         if not len(near):
             continue
         alone = np.bitwise_count(bitmaps[near] & ~bitmaps[k]).sum(axis=1, dtype=np.int64)
@@ -141,12 +144,12 @@ def links_within(sets: list[np.ndarray], groups: np.ndarray, at_least: tuple[int
 def _comparer(words: int, at_least: tuple[int, int]):
     def compare(batch: pa.Table) -> pa.RecordBatch:
         tile = np.stack([batch["tile"].to_numpy(), batch["part"].to_numpy()])
-        ids, groups = batch["doc_id"].to_numpy(), batch["group"].to_numpy()
+        ids, groups, sides = (batch[c].to_numpy() for c in ("doc_id", "group", "side"))
         cuts = [0, *(np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1).tolist(), len(ids)]
         a, b = [], []
         sets = shingle_sets(batch["text"].combine_chunks(), words)
         for start, end in zip(cuts, cuts[1:]):
-            for i, j in links_within(sets[start:end], groups[start:end], at_least):
+            for i, j in links_within(sets[start:end], groups[start:end], sides[start:end], at_least):
                 a.append(ids[start + i])
                 b.append(ids[start + j])
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -169,6 +172,44 @@ def _comparer(words: int, at_least: tuple[int, int]):
     return run
 
 
+def _block_pairs(texts: DataFrame, at_least: tuple[int, int]) -> DataFrame:
+    """``(tile, part, doc_id, group, side)``: a part for every two blocks that may hold new links.
+
+    ``texts(tile, doc_id, group, n_shingles, joined)`` are cut into blocks by size, joined
+    and unjoined ones apart.  Joined texts are not compared with one another.
+    """
+    share, of = at_least
+    texts = texts.withColumn("level", F.floor(8 * F.log2("n_shingles")))
+    kind = ["tile", "joined"]
+    smaller = Window.partitionBy(*kind).orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    levels = saved(
+        texts.groupBy(*kind, "level").agg(F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("low"),
+                                          F.max("n_shingles").alias("high"))
+        .withColumn("before", F.coalesce(F.sum("total").over(smaller), F.lit(0))), "levels")
+
+    def block(place):
+        return F.floor(place / TILE_SHINGLES)
+
+    # A text's place among those of its level is drawn by hash, in 2 ** 20 steps.
+    drawn = F.shiftright(F.col("total") * F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)), 20)
+    placed = texts.join(levels, [*kind, "level"]).select(
+        *kind, "doc_id", "group", block(F.col("before") + drawn).alias("block"))
+    blocks = (levels.select(*kind, "low", "high", F.explode(F.sequence(
+        block(F.col("before")), block(F.col("before") + F.col("total") - 1))).alias("block"))
+        .groupBy(*kind, "block").agg(F.min("low").alias("low"), F.max("high").alias("high")))
+    a, b = blocks.where("not joined").alias("a"), blocks.alias("b")
+    pairs = a.join(b, (F.col("a.tile") == F.col("b.tile")) & (F.col("b.joined") | (F.col("a.block") <= F.col("b.block")))
+                   & (of * F.col("a.high") >= share * F.col("b.low")) & (of * F.col("b.high") >= share * F.col("a.low")))
+    two = F.array_distinct(F.array(*(F.struct(F.col(f"{x}.joined").alias("joined"), F.col(f"{x}.block").alias("block"))
+                                     for x in "ab")))
+    part = F.shiftleft("a.block", 32) + 2 * F.col("b.block") + F.col("b.joined").cast("long")
+    sides = pairs.select(F.col("a.tile").alias("tile"), part.alias("part"), F.size(two).alias("n"),
+                         F.posexplode(two).alias("side", "of"))
+    sides = sides.select("tile", "part", "of.joined", "of.block",
+                         F.when(F.col("n") > 1, F.col("side")).otherwise(-1).alias("side"))
+    return placed.join(sides, [*kind, "block"]).select("tile", "part", "doc_id", "group", "side")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int, at_least: tuple[int, int]) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -195,28 +236,29 @@ def near_duplicate_groups(docs: DataFrame, words: int, at_least: tuple[int, int]
     parts = members.groupBy("tile").agg(
         F.ceil(F.sum("n_shingles") / TILE_SHINGLES).cast("int").alias("parts"))
     members = members.join(parts, "tile").select(
-        "tile", "doc_id", "parts", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("own"))
-    everywhere = F.explode(F.when(F.col("spread"), F.sequence(F.lit(0), F.col("parts") - 1))
-                           .otherwise(F.array("own"))).alias("part")
+        "tile", "doc_id", "n_shingles", "parts", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int").alias("own"))
+    first_everywhere = F.explode(F.when(F.col("doc_id") == F.col("tile"), F.sequence(F.lit(0), F.col("parts") - 1))
+                                 .otherwise(F.array("own"))).alias("part")
 
     def compared(rows: DataFrame) -> DataFrame:
-        """Links among rows ``(tile, part, doc_id, group)``."""
+        """Links among rows ``(tile, part, doc_id, group, side)``."""
         # Merged at any size: ids grow with the corpus, so a small one is no reason to broadcast them.
-        texts = rows.join(narrow.hint("merge"), "doc_id").select("tile", "part", "doc_id", "group", "text")
+        texts = rows.join(narrow.hint("merge"), "doc_id").select(
+            "tile", "part", "doc_id", "group", "side", "text")
         dealt = texts.repartition("tile", "part").sortWithinPartitions("tile", "part")
         return saved(map_arrow(dealt, _comparer(words, at_least), "a long, b long"), "found")
 
-    links = compared(members.withColumn("spread", F.col("doc_id") == F.col("tile"))
-                     .select("tile", "doc_id", F.col("doc_id").alias("group"), everywhere))
+    links = compared(members.select("tile", "doc_id", F.col("doc_id").alias("group"), F.lit(-1).alias("side"),
+                                    first_everywhere))
     groups = connected_components(links)
     wide = members.where("parts > 1")
     if not wide.isEmpty():
         of = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
         wide = wide.join(of, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
         head = wide.where("doc_id = tile").select("tile", F.col("group").alias("head"))
-        rest = wide.join(head, "tile").withColumn("spread", F.col("group") != F.col("head"))
-        unjoined = rest.where("spread").select("tile").distinct()
-        more = compared(rest.join(unjoined, "tile", "left_semi").select("tile", "doc_id", "group", everywhere))
+        rest = saved(wide.join(head, "tile").select(
+            "tile", "doc_id", "group", "n_shingles", (F.col("group") == F.col("head")).alias("joined")), "wide")
+        more = compared(_block_pairs(rest, at_least))
         groups = connected_components(links.unionByName(more))
     groups = groups.select(F.col("node").alias("first"), "component")
     classes = classes.join(groups, "first", "left").select(*same, F.coalesce("component", "first").alias("component"))

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from isobar.llm import near_duplicates
@@ -91,6 +92,25 @@ def test_keys_of_shortened_copies_follow_the_whole_sets():
     assert abs(shared.mean() - near_duplicates.BANDS * 0.8 ** near_duplicates.ROWS) < 1 and shared.min() > 0
 
 
+def test_parts_stay_small_where_many_texts_share_a_template(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 2_000)
+    largest, run = [], near_duplicates.map_arrow
+
+    def measured(df, function, schema):
+        if "part" in df.columns:
+            words = F.sum(F.size(F.split("text", " ")))
+            largest.append(df.groupBy("tile", "part").agg(words.alias("n")).agg(F.max("n")).first()[0])
+        return run(df, function, schema)
+
+    monkeypatch.setattr(near_duplicates, "map_arrow", measured)
+    template = _prose(0, 70)
+    texts = [f"{template} {_prose(seed, 30)}" for seed in range(1, 161)]
+    texts += [text + " again" for text in texts[::40]]
+    got = near_duplicate_groups(_docs(spark, texts), 4, (85, 100)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _groups_by_force(texts, 4, 85, 100)
+    assert len(largest) == 2 and max(largest) < 3 * 2_000
+
+
 def test_components_of_chain_star_and_pair(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (201, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
