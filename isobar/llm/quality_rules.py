@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from isobar.llm.frames import saved
 
-#: Hash buckets of the character n-grams that end words.
+#: Hash buckets of words, word pairs and word endings.
 BUCKETS = 1 << 14
 #: Trusted documents that the target statistics are taken from.
 MAX_TRUSTED = 10_000
 #: Share of the trusted counts by which they are smoothed towards the raw corpus.
 PRIOR = 0.1
 _SPACES = " \t\n\x0b\x0c\r"
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Chinese, Japanese.
+_UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3000-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+             r"\x{20000}-\x{3FFFF}]")
 #: Low bits of a packed window that hold its position: more words than a row can have.
 _PLACE = 28
 
@@ -74,7 +77,7 @@ def _repeated(words: Column, packed: Column) -> Column:
 
 
 def rule_counts(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text)`` with ``words`` and, per text, ``n_words``, ``word_chars`` (code
+    """``docs(doc_id, text)`` with ``text``, ``words`` and, per text, ``n_words``, ``word_chars`` (code
     points in words), ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word
     that equal an earlier one) and ``n_repeat_words`` (words in three-word windows that
     the text holds twice or more).  All are 0 for null and blank texts."""
@@ -84,16 +87,29 @@ def rule_counts(docs: DataFrame) -> DataFrame:
     hashes = F.transform("words", lambda w: F.xxhash64(w))
     packed = split.select("*", F.sort_array(_let(hashes, _packed_windows)).alias("packed"), lines.alias("lines"))
     return packed.select(
-        "doc_id", "words", F.size("words").cast("long").alias("n_words"),
+        "doc_id", "text", "words", F.size("words").cast("long").alias("n_words"),
         (F.char_length("text") - F.regexp_count("text", F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated(F.col("words"), F.col("packed")).alias("n_repeat_words"))
 
 
-def _bucket(word: Column) -> Column:
-    """The hash bucket of a word's last three characters."""
-    return F.hash(F.substring(word, -3, 3)).bitwiseAND(BUCKETS - 1)
+def _terms(text: Column, words: Column) -> Column:
+    """``words``, but every character of a script without spaces is a term of its own."""
+    apart = F.regexp_replace(text, _UNSPACED, " $0 ")
+    return F.when(text.rlike(_UNSPACED), words_of(apart)).otherwise(words)
+
+
+def _buckets(terms: Column) -> Column:
+    """Three hash buckets for each term: its own, that of it and the next, and that of its
+    last three characters."""
+    def bucket(*values):
+        return F.hash(*values).bitwiseAND(BUCKETS - 1)
+
+    return _let(F.transform(terms, lambda t: F.hash(t)), lambda hashes: F.concat(
+        F.transform(hashes, lambda h: bucket(F.lit(1), h)),
+        F.transform(hashes, lambda h, i: bucket(F.lit(2), h, F.get(hashes, i + 1))),
+        F.transform(terms, lambda t: bucket(F.substring(t, -3, 3)))))
 
 
 def likelihood_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
@@ -106,8 +122,9 @@ def likelihood_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     ids = (trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(1).alias("trusted"))
            .distinct().orderBy(F.xxhash64("doc_id")).limit(MAX_TRUSTED))
     marked = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
-    counts = (marked.select("trusted", F.explode(words_of(F.col("text"))).alias("word"))
-              .groupBy(_bucket(F.col("word")).alias("bucket")).agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect())
+    terms = marked.select("trusted", _terms(F.col("text"), words_of(F.col("text"))).alias("terms"))
+    counts = (terms.select("trusted", F.explode(_buckets(F.col("terms"))).alias("bucket"))
+              .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect())
     raw, target = sum(r["raw"] for r in counts), sum(r["target"] for r in counts)
     weights = [0.0] * BUCKETS
     if target:
@@ -128,12 +145,12 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float) -> Data
     """
     weights = likelihood_weights(docs, trusted)
     table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
-    counted = rule_counts(docs)
+    counted = rule_counts(docs).withColumn("terms", _terms(F.col("text"), F.col("words")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    total = F.aggregate("words", F.lit(0.0), lambda a, w: a + F.get(table, _bucket(w)))
+    total = F.aggregate(_buckets(F.col("terms")), F.lit(0.0), lambda a, b: a + F.get(table, b))
     scored = counted.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        F.when(F.col("n_words") > 0, total / F.col("n_words")).otherwise(0.0).alias("score"))
+        F.when(F.col("n_words") > 0, total / (3 * F.size("terms"))).otherwise(0.0).alias("score"))
     # Written out, so that a later filter on the verdict cannot move into the text expressions
     # and evaluate them once for every word.
     return saved(scored.select("*", (~F.col("base_failed") & (F.col("score") >= threshold)).alias("kept")), "judged")

@@ -213,7 +213,7 @@ def test_url_rules(spark):
 def test_rule_counts_match_brute_force(spark):
     rng = random.Random(2)
     texts = ODD + ["".join(rng.choices(["a ", "b ", "# ", "a\n", "\n", "c\x0b"], k=rng.randrange(60))) for _ in range(60)]
-    counts = {r.doc_id: r for r in rule_counts(_docs(spark, texts)).drop("words").collect()}
+    counts = {r.doc_id: r for r in rule_counts(_docs(spark, texts)).drop("text", "words").collect()}
     for i, text in enumerate(texts):
         w = _words(text)
         windows = Counter(zip(w, w[1:], w[2:]))
@@ -246,6 +246,24 @@ def test_likelihood_and_classifier_keep_prose(spark):
     assert judge_quality(none, none.select("doc_id"), 0.0).count() == classify_quality(none).count() == 0
 
 
+def test_likelihood_reads_whole_words_and_their_order(spark):
+    rng, words = random.Random(4), [w for w in _prose(1, 120).split() if len(w) > 3]
+    signs = [chr(0x4E00 + i) for i in range(80)]
+    kinds = {"clean": [], "beginnings": [], "order": [], "signs": [], "other signs": []}
+    for i in range(40):
+        text = words[i:] + words[:i]
+        kinds["clean"].append(" ".join(text))
+        kinds["beginnings"].append(" ".join("qx" + w[-3:] for w in text))
+        kinds["order"].append(" ".join(rng.sample(text, len(text))))
+        kinds["signs"].append("".join(signs[i:] + signs[:i]) + "終わり")
+        kinds["other signs"].append("".join(chr(ord(c) + 500) for c in signs[i:] + signs[:i]) + "終わり")
+    docs = _docs(spark, [t for texts in kinds.values() for t in texts])
+    trusted = docs.where("doc_id < 40 or doc_id between 120 and 159").select("doc_id")
+    scores = {r.doc_id: r.score for r in judge_quality(docs, trusted, -0.5).collect()}
+    clean, beginnings, order, signs, other = (np.mean([scores[40 * k + i] for i in range(40)]) for k in range(5))
+    assert clean > order + 0.1 and clean > beginnings + 0.1 and signs > other + 0.1
+
+
 def test_languages_on_held_out_texts(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = train_languages(docs.where("doc_id % 3 <> 1"))
