@@ -80,28 +80,40 @@ class WordTable:
         for name, (bad, good) in FORM.items():
             value = measures[name]
             found.append(np.where(value >= bad, UNSOUND, np.where(value <= good, SOUND, ABSTAIN)))
-        plain = self._without_marks()
+        text, runs, _ = self._letter_runs()
         for words in TONE.values():
-            hit = np.isin(self.words, _word_hash(words)) | np.isin(plain, _word_hash(words))
-            found.append(np.where(self._share(hit) > 0, UNSOUND, SOUND))
+            hits = np.bincount(text[np.isin(runs, _word_hash(words))], minlength=len(self.n))
+            found.append(np.where(hits > 0, UNSOUND, SOUND))
         votes = np.stack(found, axis=1).astype(np.int8)
         votes[blank] = ABSTAIN
         return votes
 
-    def _without_marks(self) -> np.ndarray:
-        """Hashes of the words with everything but ASCII letters read as white space,
-        brought to the length of ``words`` by the word that each stands in."""
+    def _letter_runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every run of letters, bytes beyond ASCII among them: its text's number, its hash,
+        and where it starts and stops.  One word may hold several."""
         letters = np.zeros(256, bool)
         letters[65:91] = letters[97:123] = letters[128:] = True
         raw = np.where(letters[self.raw], self.raw, 32).astype(np.uint8)
-        words, _, (at, _) = word_hashes(raw, self.ends)
-        found = np.zeros(len(self.words), np.uint64)
-        found[np.searchsorted(self.at, at, "right") - 1] = words
-        return found
+        runs, rows, places = word_hashes(raw, self.ends)
+        return np.repeat(np.arange(len(self.n)), np.diff(rows)), runs, places
+
+    def _inner_parts(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Six bytes from every character on in runs that are longer than their first six and
+        last three bytes, the texts' numbers before them."""
+        at, to = places[:, places[1] - places[0] > 9]
+        change = np.zeros(len(self.raw) + 1, np.int8)
+        change[at] += 1
+        change[to - 5] -= 1
+        start = np.flatnonzero((np.cumsum(change[:-1], dtype=np.int8) > 0) & (self.raw & 0xC0 != 0x80))
+        parts = np.zeros(len(start), np.uint64)
+        for k in range(6):
+            parts = parts << np.uint64(8) | self.raw[start + k]
+        return np.searchsorted(self.ends, start, "right") - 1, parts
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's hash buckets, the texts' numbers beside them: its words without marks,
-        the words' first six and last three bytes, and how much it repeats itself."""
+        """Each text's hash buckets, the texts' numbers beside them: its runs of letters,
+        the parts of long ones, the words' first six and last three bytes, and how much it
+        repeats itself."""
         first, last = np.zeros((2, len(self.to)), np.uint64)
         for k in range(6):
             inside = self.at + k < self.to
@@ -112,9 +124,11 @@ class WordTable:
         shift = np.uint64(64 - BUCKET_BITS)
         repeats = self._share(self.again)
         texts = [np.flatnonzero(repeats >= share) for share in _REPEATS]
-        buckets = [mix(self._without_marks()) >> shift, mix(first + np.uint64(1 << 50)) >> shift,
+        run_text, runs, places = self._letter_runs()
+        part_text, parts = self._inner_parts(places)
+        buckets = [mix(runs) >> shift, mix(parts + np.uint64(1 << 51)) >> shift, mix(first + np.uint64(1 << 50)) >> shift,
                    mix(last + np.uint64(1)) >> shift, *(np.full(len(t), i) for i, t in enumerate(texts))]
-        return (np.concatenate([self.text, self.text, self.text, *texts]),
+        return (np.concatenate([run_text, part_text, self.text, self.text, *texts]),
                 np.concatenate([b.astype(np.int64) for b in buckets]))
 
 

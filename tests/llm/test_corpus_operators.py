@@ -21,7 +21,7 @@ from isobar.llm.language_id import identify_languages, train_languages
 from isobar.llm.near_duplicates import near_duplicate_groups
 from isobar.llm.nearest_neighbours import nearest_vectors
 from isobar.llm.packing import best_fit_plan, pack_documents
-from isobar.llm.quality_classifier import classify_quality
+from isobar.llm.quality_classifier import FORM, UNSOUND, WordTable, classify_quality
 from isobar.llm.quality_rules import judge_quality, rule_counts
 from isobar.llm.sentence_pieces import PieceCodec, encode_pieces
 from isobar.llm.sharding import permuted, shard_documents
@@ -264,6 +264,15 @@ def test_likelihood_reads_whole_words_and_their_order(spark):
     assert clean > order + 0.1 and clean > beginnings + 0.1 and signs > other + 0.1
 
 
+def test_classifier_reads_every_run_of_letters():
+    table = WordTable(pa.array(["that idiot's car", "a moron/man here", None, "some stupid-looking hat", "a plain hat"]))
+    insulted = (table.votes()[:, len(FORM):] == UNSOUND).any(axis=1)
+    assert insulted.tolist() == [True, True, False, True, False]
+    text, buckets = WordTable(pa.array(["春夏秋冬東西南北", "", "上下左秋冬東西右前後", "上下左大小高低右前後"])).features()
+    first, _, same, other = (set(buckets[text == i].tolist()) for i in range(4))
+    assert len(first & same) == 3 and not first & other
+
+
 def test_languages_on_held_out_texts(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = train_languages(docs.where("doc_id % 3 <> 1"))
