@@ -2,37 +2,51 @@
 
 Each stage takes what the one before it kept.  All but the last return the columns of
 ``documents``; the last says where every token goes.
+
+A stage that filters numbers its rows and judges them by that number, so rows without a
+``doc_id`` and rows that share one are each judged for themselves.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isobar.llm.frames import saved
 from isobar.llm.near_duplicates import near_duplicate_groups
 from isobar.llm.packing import pack_documents
-from isobar.llm.quality_classifier import classify_quality
-from isobar.llm.quality_rules import judge_quality
+from isobar.llm.quality_classifier import score_quality, train_scorer
+from isobar.llm.quality_rules import judge_by_weights, likelihood_weights
 from isobar.llm.queries import END_ID, LIKELIHOOD_THRESHOLD, SEQUENCE_TOKENS, TOKENIZER, trusted_documents
 from isobar.llm.tokens import tokenizer_definition
 from isobar.sources.tables import read_table
 
+NUMBER = "row_number_in_stage"
+
 
 def sound_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    return _only(docs, classify_quality(docs, read_table(spark, base, "labels")).where("kept"))
+    scorer = train_scorer(docs, read_table(spark, base, "labels"))
+    rows = _numbered(docs)
+    return _only(docs, rows, score_quality(_by_number(rows), scorer).where("kept"))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = judge_quality(docs, trusted_documents(read_table(spark, base, "labels")), LIKELIHOOD_THRESHOLD)
-    return _only(docs, judged.where("kept"))
+    weights = likelihood_weights(docs, trusted_documents(read_table(spark, base, "labels")))
+    rows = _numbered(docs)
+    return _only(docs, rows, judge_by_weights(_by_number(rows), weights, LIKELIHOOD_THRESHOLD).where("kept"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The first document of every group that shares 80 % of its five-word shingles."""
-    groups = near_duplicate_groups(docs, words=5, at_least=(80, 100))
-    return _only(docs, groups.where("doc_id = component_id"))
+    """One document of every group that shares 80 % of its five-word shingles: that with the
+    smallest ``doc_id``, or one without where none has any."""
+    rows = _numbered(docs)
+    groups = near_duplicate_groups(_by_number(rows), words=5, at_least=(80, 100))
+    names = rows.select(F.col(NUMBER).alias("doc_id"), F.col("doc_id").alias("name"))
+    order = F.struct(F.col("name").isNull().alias("unnamed"), "name", "doc_id")
+    firsts = groups.join(names, "doc_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    return _only(docs, rows, firsts.select("first.doc_id"))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -40,8 +54,18 @@ def packed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     return pack_documents(docs, tokenizer_definition(TOKENIZER), SEQUENCE_TOKENS, END_ID)
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, written out so that it stays the row's own."""
+    return saved(docs.withColumn(NUMBER, F.monotonically_increasing_id()), "numbered")
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(NUMBER).alias("doc_id"), "text")
+
+
+def _only(docs: DataFrame, rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The columns of ``docs`` in those ``rows`` whose numbers are chosen."""
+    return rows.join(chosen.select(F.col("doc_id").alias(NUMBER)), NUMBER, "left_semi").select(*docs.columns)
 
 
 STAGES = [

@@ -203,12 +203,17 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["pattern", "good", "civil", "features"])
 
 
+def _narrow(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def train_scorer(docs: DataFrame, reviews: DataFrame | None = None) -> HashedScorer:
     """Label ``docs(doc_id, text)`` by all votes and fit the scorer.
 
     Votes are counted over all documents.  The scorer is fitted on up to ``TRAINING_TEXTS``
     of them, chosen by hash, reviewed ones first.
     """
+    docs = _narrow(docs)
     patterns = map_arrow(docs, _vote, "doc_id long, pattern long")
     if reviews is None:
         patterns = patterns.withColumns({"good": F.lit(ABSTAIN), "civil": F.lit(ABSTAIN)})
@@ -246,9 +251,11 @@ def classify_quality(docs: DataFrame, reviews: DataFrame | None = None, threshol
     cover; they sharpen the estimates and teach the scorer words that no heuristic knows.  A
     document's score depends on its text alone.
     """
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    scorer = train_scorer(narrow, reviews)
+    return score_quality(docs, train_scorer(docs, reviews), threshold)
+
 
+def score_quality(docs: DataFrame, scorer: HashedScorer, threshold: float = 0.5) -> DataFrame:
+    """``classify_quality`` by a scorer that is already trained."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
             table = WordTable(batch.column("text"))
@@ -256,4 +263,4 @@ def classify_quality(docs: DataFrame, reviews: DataFrame | None = None, threshol
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.array(score >= threshold)],
                                              names=["doc_id", "score", "kept"])
 
-    return map_arrow(narrow, run, "doc_id long, score double, kept boolean")
+    return map_arrow(_narrow(docs), run, "doc_id long, score double, kept boolean")

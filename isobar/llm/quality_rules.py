@@ -143,7 +143,11 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float) -> Data
     is false for a text that fails the base rules or scores under ``threshold``.
     Repeated rows are judged alike, other columns are ignored.
     """
-    weights = likelihood_weights(docs, trusted)
+    return judge_by_weights(docs, likelihood_weights(docs, trusted), threshold)
+
+
+def judge_by_weights(docs: DataFrame, weights: list[float], threshold: float) -> DataFrame:
+    """``judge_quality`` by likelihood weights that are already known."""
     table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
     counted = rule_counts(docs).withColumn("terms", _terms(F.col("text"), F.col("words")))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

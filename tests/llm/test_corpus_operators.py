@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from isobar.llm import near_duplicates
 from isobar.llm.components import connected_components
 from isobar.llm.language_id import identify_languages, train_languages
@@ -273,6 +274,23 @@ def test_classifier_reads_every_run_of_letters():
     assert len(first & same) == 3 and not first & other
 
 
+def test_pipeline_judges_rows_without_or_with_equal_ids(spark, tmp_path):
+    prose = [_prose(i, 120) for i in range(90)]
+    marked = [text.replace(" ", "%%% ") for text in prose]
+    ids = [None if i % 9 == 0 else i for i in range(90)]  # marked texts share the ids of the prose
+    docs = spark.createDataFrame([*zip(ids, prose), *zip(ids, marked)], "doc_id long, text string")
+    labels = [(i, 1, 0) for i in range(90, 95)]
+    docs = docs.unionByName(spark.createDataFrame([(i, prose[i - 90]) for i, _, _ in labels], docs.schema))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (corpus_pipeline.sound_documents, corpus_pipeline.clean_documents):
+        kept = [r.text for r in stage(spark, docs, str(tmp_path)).where("doc_id is null").collect()]
+        assert set(prose) & set(kept), stage
+    copies = spark.createDataFrame([(7, prose[0]), (7, prose[0]), (None, prose[0]), (7, prose[1]), (None, prose[2]),
+                                    (None, prose[2])], docs.schema)
+    kept = corpus_pipeline.distinct_documents(spark, copies, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, prose[0]), (7, prose[1]), (None, prose[2])], key=str)
+
+
 def test_languages_on_held_out_texts(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = train_languages(docs.where("doc_id % 3 <> 1"))
