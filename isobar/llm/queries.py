@@ -59,7 +59,7 @@ def judged_urls(spark: SparkSession, base: str) -> DataFrame:
     return judge_urls(read_table(spark, base, "pages"), URL_RULES)
 
 
-#: Nats for each word ending; clean text scores about 0, text full of marks or capitals under -1.
+#: Nats for each word, word pair and ending; clean text scores about 0, text full of marks or capitals under -0.5.
 LIKELIHOOD_THRESHOLD = -0.5
 
 
