@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,3 +70,45 @@ def mix(x: np.ndarray) -> np.ndarray:
 def odd_numbers(n: int, seed: int) -> np.ndarray:
     """``n`` fixed pseudo-random odd 64-bit multipliers."""
     return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)) | np.uint64(1)
+
+
+def text_pieces(batches: Iterator[pa.RecordBatch], column: str, back: int = 0,
+                limit: int | None = None) -> Iterator[pa.RecordBatch]:
+    """:func:`by_bytes` that also cuts longer texts, at ASCII white space, into a row for each piece.
+
+    Every row gets a column ``fresh``: the bytes at its start that an earlier piece of the same
+    text held already, its last ``back`` words or more.  Only a single word can exceed the limit.
+    """
+    limit = limit or SLICE_BYTES
+    for batch in by_bytes(batches, column, limit):
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        long = np.flatnonzero(sizes > limit).tolist()
+        for last, row in zip([-1, *long], [*long, batch.num_rows]):
+            if row > last + 1:
+                part = batch.slice(last + 1, row - last - 1)
+                yield part.append_column("fresh", pa.array(np.zeros(part.num_rows, np.int64)))
+            if row < batch.num_rows:
+                yield from _cut_row(batch.slice(row, 1), column, back, limit)
+
+
+def _cut_row(row: pa.RecordBatch, column: str, back: int, limit: int) -> Iterator[pa.RecordBatch]:
+    place, field = row.schema.get_field_index(column), row.schema.field(column)
+    text = memoryview(row.column(column)[0].as_buffer())
+    start = done = 0
+    while done < len(text):
+        stop = _space_after(text, done + limit)
+        piece = bytes(text[start:stop])
+        yield (row.set_column(place, field, pa.array([piece.decode()], field.type))
+               .append_column("fresh", pa.array([done - start])))
+        words = piece.rsplit(None, back) if back else [piece, b""]
+        start, done = start + (len(words[0]) if len(words) > back else 0), stop
+
+
+def _space_after(text: memoryview, at: int) -> int:
+    """The first place from ``at`` on that holds ASCII white space, or the end."""
+    while at < len(text):
+        found = re.search(rb"[\t-\r ]", text[at:at + SLICE_BYTES])
+        if found:
+            return at + found.start()
+        at += SLICE_BYTES
+    return len(text)

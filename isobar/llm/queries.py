@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isobar.llm.byte_pairs import decode_ids, encode_texts
+from isobar.llm.collocations import collocations
+from isobar.llm.conversation_tree import prefix_tree
 from isobar.llm.language_id import identify_languages, train_languages
 from isobar.llm.near_duplicates import near_duplicate_groups
 from isobar.llm.nearest_neighbours import nearest_vectors
@@ -105,3 +108,24 @@ def sentence_pieces(spark: SparkSession, base: str) -> DataFrame:
 def classified_documents(spark: SparkSession, base: str) -> DataFrame:
     """The quality classifier's score of every document and whether it is kept."""
     return classify_quality(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 strongest phrases of each language that occur at least 100 times."""
+    return collocations(read_table(spark, base, "documents"), least=100, top=2000)
+
+
+def conversation_tree(spark: SparkSession, base: str) -> DataFrame:
+    """The prefix tree of all conversations, each rebuilt on the opening turns of the first of its five."""
+    return prefix_tree(read_table(spark, base, "conversations"), family=5, longest_head=8)
+
+
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
+
+
+def byte_pair_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Byte-pair ids of every document, as count and hash, and the hash of the text they decode to."""
+    ranks = tokenizer_file(BYTE_PAIR_RANKS)
+    coded = decode_ids(encode_texts(read_table(spark, base, "documents"), ranks), ranks)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
