@@ -119,6 +119,15 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts.astype(np.int64)
 
 
+def gaps(keys: np.ndarray) -> bytes:
+    """Ascending keys as the gaps between them, all low bytes first: the high ones compress to nothing."""
+    return np.diff(keys, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_gaps(held: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(held, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.uint32)
+
+
 class Bitmap:
     """A set of hashes by their leading bits: it may hold others too, but misses none."""
 
@@ -140,12 +149,13 @@ def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap
     """
     log_parts = max(8, int(mass // least // PARTITION_COUNTERS).bit_length())
     bits = max(min(max(int(8 * mass // least).bit_length(), BITMAP_BITS[0]), BITMAP_BITS[1]), log_parts + 3)
-    part_shift, key_shift = np.uint64(64 - log_parts), np.uint64(32 - log_parts)
+    # Phrases may share a counter, which can only add survivors; eight keys for each keep that rare.
+    key_bits = min(max(int(8 * mass >> log_parts).bit_length(), bits - log_parts), 32)
 
     def summaries(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        hashes, counts = summed(hashes, counts)
-        part = (hashes >> part_shift).astype(np.int64)
-        keys = (hashes >> key_shift).astype("<u4")
+        keys, counts = summed(hashes >> np.uint64(64 - log_parts - key_bits), counts)
+        part = (keys >> np.uint64(key_bits)).astype(np.int64)
+        keys = (keys & np.uint64((1 << key_bits) - 1)).astype("<u4")
         found, first = np.unique(part, return_index=True)
         stops = np.append(first[1:], len(part))
         masses = np.add.reduceat(counts, first)
@@ -154,7 +164,7 @@ def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap
         blank = pa.nulls(n, pa.binary())
         return pa.RecordBatch.from_arrays(
             [pa.array(np.tile(found, 2), pa.int32()), pa.array(np.concatenate([masses, np.zeros(n, np.int64)])),
-             pa.concat_arrays([blank, pa.array([keys[a:b].tobytes() for a, b in zip(first, stops)], pa.binary())]),
+             pa.concat_arrays([blank, pa.array([gaps(keys[a:b]) for a, b in zip(first, stops)], pa.binary())]),
              pa.concat_arrays([blank, pa.array([counts[a:b].astype("<i8" if counts[a:b].max() >> 31 else "<i4").tobytes()
                                                 for a, b in zip(first, stops)], pa.binary())])],
             names=["part", "mass", "keys", "counts"])
@@ -183,14 +193,14 @@ def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap
                     occurrences += n
                     continue
                 counters = counters or Counters(occurrences // least + 1)
-                keys = np.frombuffer(keys, "<u4")
+                keys = from_gaps(keys)
                 counters.add(keys, np.frombuffer(counts, f"<i{len(counts) // len(keys)}").astype(np.int64))
         if counters:
             yield held(part, counters)
 
     def held(part: int, counters: Counters) -> pa.RecordBatch:
         flags = np.zeros(1 << (bits - log_parts), np.uint8)
-        flags[counters.at_least(least) >> np.uint32(32 - bits + log_parts)] = 1
+        flags[counters.at_least(least) >> np.uint32(key_bits - bits + log_parts)] = 1
         return pa.RecordBatch.from_arrays(
             [pa.array([part], pa.int32()), pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())],
             names=["part", "held"])
@@ -204,6 +214,7 @@ def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap
 def count_phrases(docs: DataFrame, words: Bitmap, phrases: Bitmap) -> DataFrame:
     """``(lang, phrase, size, f)`` for all words and phrases that pass; size 0 has all words of a language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, pa.RecordBatch]] = []
         for batch in text_pieces(batches, "text", LONGEST - 1):
             table = Phrases(batch)
             totals = np.bincount(table.lang[table.new], minlength=len(table.langs))
@@ -212,8 +223,25 @@ def count_phrases(docs: DataFrame, words: Bitmap, phrases: Bitmap) -> DataFrame:
                 if size > 1:
                     keep = phrases.holds(found)
                     start, found = start[keep], found[keep]
-                _, first, n = np.unique(found, return_index=True, return_counts=True)
-                yield rows(table.langs.take(pa.array(table.lang[start[first]])), table.texts(start[first], size), size, n)
+                hashes, first, n = np.unique(found, return_index=True, return_counts=True)
+                lang = table.langs.take(pa.array(table.lang[start[first]]))
+                held.append((hashes, rows(lang, table.texts(start[first], size), size, n)))
+            if sum(len(h) for h, _ in held) > TASK_COUNTERS:
+                held = [combined(held)]
+                if len(held[0][0]) > TASK_COUNTERS // 2:
+                    yield held.pop()[1]
+        if held:
+            yield combined(held)[1]
+
+    def combined(held: list[tuple[np.ndarray, pa.RecordBatch]]) -> tuple[np.ndarray, pa.RecordBatch]:
+        """One row for each phrase of several batches."""
+        hashes, table = np.concatenate([h for h, _ in held]), pa.Table.from_batches([b for _, b in held])
+        found, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        n = np.bincount(place, table.column("n").to_numpy(), len(found)).astype(np.int64)
+        table = table.take(pa.array(first)).combine_chunks()
+        return found, pa.RecordBatch.from_arrays(
+            [*(pa.concat_arrays(table.column(c).chunks or [pa.array([], table.schema.field(c).type)])
+               for c in ("lang", "phrase", "size")), pa.array(n)], names=["lang", "phrase", "size", "n"])
 
     def rows(lang: pa.Array, phrase: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(

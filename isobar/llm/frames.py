@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from isobar.session import scratch_path, ship_package
 
-#: Text bytes that one numpy step handles; longer batches are cut between rows.
-SLICE_BYTES = 4 << 20
+#: Text bytes that one numpy step handles.
+SLICE_BYTES = 1 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -76,8 +76,9 @@ def text_pieces(batches: Iterator[pa.RecordBatch], column: str, back: int = 0,
                 limit: int | None = None) -> Iterator[pa.RecordBatch]:
     """:func:`by_bytes` that also cuts longer texts, at ASCII white space, into a row for each piece.
 
-    Every row gets a column ``fresh``: the bytes at its start that an earlier piece of the same
-    text held already, its last ``back`` words or more.  Only a single word can exceed the limit.
+    Every row gets two columns.  ``fresh``: the bytes at its start that an earlier piece of the same
+    text held already, its last ``back`` words or more.  ``more``: whether the next row goes on with the
+    text; such pieces come one to a batch.  Only a single word can exceed the limit.
     """
     limit = limit or SLICE_BYTES
     for batch in by_bytes(batches, column, limit):
@@ -86,7 +87,8 @@ def text_pieces(batches: Iterator[pa.RecordBatch], column: str, back: int = 0,
         for last, row in zip([-1, *long], [*long, batch.num_rows]):
             if row > last + 1:
                 part = batch.slice(last + 1, row - last - 1)
-                yield part.append_column("fresh", pa.array(np.zeros(part.num_rows, np.int64)))
+                yield (part.append_column("fresh", pa.array(np.zeros(part.num_rows, np.int64)))
+                       .append_column("more", pa.array(np.zeros(part.num_rows, bool))))
             if row < batch.num_rows:
                 yield from _cut_row(batch.slice(row, 1), column, back, limit)
 
@@ -99,7 +101,7 @@ def _cut_row(row: pa.RecordBatch, column: str, back: int, limit: int) -> Iterato
         stop = _space_after(text, done + limit)
         piece = bytes(text[start:stop])
         yield (row.set_column(place, field, pa.array([piece.decode()], field.type))
-               .append_column("fresh", pa.array([done - start])))
+               .append_column("fresh", pa.array([done - start])).append_column("more", pa.array([stop < len(text)])))
         words = piece.rsplit(None, back) if back else [piece, b""]
         start, done = start + (len(words[0]) if len(words) > back else 0), stop
 

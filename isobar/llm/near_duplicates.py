@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isobar.llm.components import connected_components
-from isobar.llm.frames import by_bytes, map_arrow, mix, odd_numbers, saved, utf8
+from isobar.llm.frames import by_bytes, map_arrow, mix, odd_numbers, saved, text_pieces, utf8
 from isobar.llm.words import word_hashes
 
 BANDS, ROWS = 40, 4
@@ -42,24 +42,30 @@ TILE_SHINGLES = 1 << 20
 
 
 def shingle_sets(column: pa.Array, words: int) -> list[np.ndarray]:
-    """Each text's sorted distinct shingles; a text with fewer words is one shingle."""
-    raw, ends = utf8(column)
-    hashes, ends, _ = word_hashes(raw, ends)
+    """Each text's sorted distinct shingles; a text with fewer words is one shingle.
+
+    Long texts are read in pieces, so beyond the text itself only its distinct shingles are held.
+    """
+    found, parts = [], []
     factors = odd_numbers(words, 7)
-    padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
-    total = np.full(len(hashes), words, np.uint64)
-    for k in range(words):
-        total += padded[k:k + len(hashes)] * factors[k]
-    total = mix(total)
-    found = []
-    for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
-        if end - start >= words:
-            found.append(np.unique(total[start:end - words + 1]))
-        elif end > start:
-            short = (hashes[start:end] * factors[:end - start]).sum(dtype=np.uint64)
-            found.append(mix(np.array([short + np.uint64(end - start)], np.uint64)))
-        else:
-            found.append(np.zeros(0, np.uint64))
+    for batch in text_pieces(iter([pa.RecordBatch.from_arrays([column], names=["text"])]), "text", words - 1):
+        raw, ends = utf8(batch.column("text"))
+        hashes, ends, _ = word_hashes(raw, ends)
+        padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
+        total = np.full(len(hashes), words, np.uint64)
+        for k in range(words):
+            total += padded[k:k + len(hashes)] * factors[k]
+        total = mix(total)
+        more = batch.column("more")[0].as_py()
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            if end - start >= words:
+                parts.append(np.unique(total[start:end - words + 1]))
+            elif end > start and not more and not parts:
+                short = (hashes[start:end] * factors[:end - start]).sum(dtype=np.uint64)
+                parts.append(mix(np.array([short + np.uint64(end - start)], np.uint64)))
+            if not more:
+                found.append(np.unique(np.concatenate(parts)) if len(parts) > 1 else parts[0] if parts else np.zeros(0, np.uint64))
+                parts = []
     return found
 
 
