@@ -232,7 +232,7 @@ def train_scorer(docs: DataFrame, reviews: DataFrame | None = None) -> HashedSco
     Form and tone are estimated apart, each over the votes on all documents; reviews are one more
     labeller of either.  The scorer is fitted on ``TRAINING_TEXTS`` documents chosen by hash among
     those on whose form and tone some labeller has a vote.  Without reviews, texts that nobody judges
-    take part too, labelled by the share of sound ones, since nothing else speaks for other languages.
+    take part too, as sound ones, since nothing else speaks for other languages.
     """
     docs = _narrow(docs)
     patterns = map_arrow(docs, _vote, "doc_id long, pattern long")
@@ -251,8 +251,9 @@ def train_scorer(docs: DataFrame, reviews: DataFrame | None = None) -> HashedSco
     sound, judged = np.ones(len(codes)), np.ones(len(codes), bool)
     for part, review in ((cast[:, :len(FORM)], good), (cast[:, len(FORM):], civil)):
         part = np.column_stack([part, review])
-        sound *= estimate_labels(part, counts)
-        judged &= (part != ABSTAIN).any(axis=1) | (reviews is None)
+        silent = (part == ABSTAIN).all(axis=1)
+        sound *= np.where(silent, 1, estimate_labels(part, np.where(silent, 0, counts)))
+        judged &= ~silent | (reviews is None)
     labels = {tuple(r)[:3]: label for r, label, fit in zip(counted, sound.tolist(), judged) if fit}
     usable = F.broadcast(docs.sparkSession.createDataFrame(list(labels) or [(-1, -1, -1)], "pattern long, good int, civil int"))
     chosen = F.broadcast(patterns.where("doc_id is not null").join(usable, _KINDS, "left_semi")
