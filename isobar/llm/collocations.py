@@ -8,7 +8,7 @@ partition's occurrences divided by the wanted frequency, no frequent phrase can
 summarise their texts alone and summaries are merged the same way.
 
 The survivors' hashes go into one bitmap of limited size.  A second pass over the texts counts
-exactly what the bitmap lets through, by the words themselves, so hash collisions cost time only.
+exactly what the bitmap lets through, so collisions in it cost time only.
 Words are filtered by the same two steps first: a phrase with a rare word in it is rare.
 """
 
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +28,14 @@ from isobar.llm.words import _LOWER, byte_flags, hash_ranges, word_hashes
 #: Bytes that end a piece; no phrase goes across.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 LONGEST = 5
+#: Times the capacity that keeps frequent phrases from vanishing.  Counters then lose under a
+#: sixteenth of the wanted frequency, so few others survive with them.
+SPARE = 16
 #: Counters that a hash partition may need; more occurrences make more partitions.
-PARTITION_COUNTERS = 1 << 18
+PARTITION_COUNTERS = 1 << 20
 #: Distinct phrases that a task gathers before it passes a summary on.
 TASK_COUNTERS = 1 << 21
-#: The bitmap has eight bits for each possible survivor, but no more than 64 MB.
+#: The bitmap has 32 bits for each possible survivor, but no more than 64 MB.
 BITMAP_BITS = (20, 29)
 _STEP = np.uint64(0x9E3779B97F4A7C55)
 
@@ -142,13 +146,18 @@ class Bitmap:
         return (self.bytes[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def partition_bits(mass: int, least: int) -> int:
+    """The logarithm of the number of hash partitions for so many occurrences."""
+    return max(8, int(SPARE * mass // least // PARTITION_COUNTERS).bit_length())
+
+
 def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap | None = None) -> Bitmap:
     """A bitmap of all phrases of these sizes that occur ``least`` times in a language.
 
     ``mass`` is about how often phrases occur in all; it sets how many hash partitions there are.
     """
-    log_parts = max(8, int(mass // least // PARTITION_COUNTERS).bit_length())
-    bits = max(min(max(int(8 * mass // least).bit_length(), BITMAP_BITS[0]), BITMAP_BITS[1]), log_parts + 3)
+    log_parts = partition_bits(mass, least)
+    bits = max(min(max(int(32 * mass // least).bit_length(), BITMAP_BITS[0]), BITMAP_BITS[1]), log_parts + 3)
     # Phrases may share a counter, which can only add survivors; eight keys for each keep that rare.
     key_bits = min(max(int(8 * mass >> log_parts).bit_length(), bits - log_parts), 32)
 
@@ -192,7 +201,7 @@ def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap
                 if keys is None:
                     occurrences += n
                     continue
-                counters = counters or Counters(occurrences // least + 1)
+                counters = counters or Counters(SPARE * occurrences // least + 1)
                 keys = from_gaps(keys)
                 counters.add(keys, np.frombuffer(counts, f"<i{len(counts) // len(keys)}").astype(np.int64))
         if counters:
@@ -211,14 +220,22 @@ def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap
     return Bitmap(bits, 1 << log_parts, merged.collect())
 
 
-def count_phrases(docs: DataFrame, words: Bitmap, phrases: Bitmap) -> DataFrame:
-    """``(lang, phrase, size, f)`` for all words and phrases that pass; size 0 has all words of a language."""
+def count_phrases(docs: DataFrame, words: Bitmap, phrases: Bitmap, least: int, mass: int) -> DataFrame:
+    """``(lang, phrase, size, n)`` of all words and phrases that pass and occur ``least`` times; size 0 has
+    all words of a language.
+
+    Each task passes on one row for a hash partition, with the counts of all its phrases there.
+    """
+    part_shift = np.uint64(64 - partition_bits(mass, least))
+    shape = {"lang": pa.string(), "phrase": pa.string(), "size": pa.int32(), "n": pa.int64()}
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, pa.RecordBatch]] = []
+        held: list[tuple[np.ndarray, pa.Table]] = []
         for batch in text_pieces(batches, "text", LONGEST - 1):
             table = Phrases(batch)
             totals = np.bincount(table.lang[table.new], minlength=len(table.langs))
-            yield rows(table.langs, pa.nulls(len(totals), pa.string()), 0, totals)
+            raw, ends = utf8(table.langs)
+            held.append((hash_ranges(raw, ends[:-1], ends[1:]), rows(table.langs, pa.nulls(len(totals), pa.string()), 0, totals)))
             for size, start, found in table.of(range(1, LONGEST + 1), words):
                 if size > 1:
                     keep = phrases.holds(found)
@@ -229,27 +246,51 @@ def count_phrases(docs: DataFrame, words: Bitmap, phrases: Bitmap) -> DataFrame:
             if sum(len(h) for h, _ in held) > TASK_COUNTERS:
                 held = [combined(held)]
                 if len(held[0][0]) > TASK_COUNTERS // 2:
-                    yield held.pop()[1]
+                    yield packed(*held.pop())
         if held:
-            yield combined(held)[1]
+            yield packed(*combined(held))
+
+    def rows(lang: pa.Array, phrase: pa.Array, size: int, n: np.ndarray) -> pa.Table:
+        return pa.table([lang, phrase, pa.array(np.full(len(n), size, np.int32)), pa.array(n.astype(np.int64))], names=list(shape))
 
-    def combined(held: list[tuple[np.ndarray, pa.RecordBatch]]) -> tuple[np.ndarray, pa.RecordBatch]:
-        """One row for each phrase of several batches."""
-        hashes, table = np.concatenate([h for h, _ in held]), pa.Table.from_batches([b for _, b in held])
+    def combined(held: list[tuple[np.ndarray, pa.Table]]) -> tuple[np.ndarray, pa.Table]:
+        """One row for each phrase of several batches, in the order of their hashes."""
+        hashes, table = np.concatenate([h for h, _ in held]), pa.concat_tables([t for _, t in held])
         found, first, place = np.unique(hashes, return_index=True, return_inverse=True)
         n = np.bincount(place, table.column("n").to_numpy(), len(found)).astype(np.int64)
-        table = table.take(pa.array(first)).combine_chunks()
-        return found, pa.RecordBatch.from_arrays(
-            [*(pa.concat_arrays(table.column(c).chunks or [pa.array([], table.schema.field(c).type)])
-               for c in ("lang", "phrase", "size")), pa.array(n)], names=["lang", "phrase", "size", "n"])
+        return found, table.take(pa.array(first)).set_column(3, "n", pa.array(n))
 
-    def rows(lang: pa.Array, phrase: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [lang, phrase, pa.array(np.full(len(n), size, np.int32)), pa.array(n.astype(np.int64))],
-            names=["lang", "phrase", "size", "n"])
+    def packed(hashes: np.ndarray, table: pa.Table) -> pa.RecordBatch:
+        parts, first = np.unique(hashes >> part_shift, return_index=True)
+        ends = pa.array(np.append(first, len(hashes)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(ends, pa.concat_arrays([pa.array([], kind), *table.column(c).chunks]))
+                 for c, kind in shape.items()]
+        return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *lists], names=["part", *shape])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
+        for batch in batches:
+            for i, now in enumerate(batch.column("part").to_pylist()):
+                if now != part and held:
+                    yield from enough(summed_up(held))
+                    held = []
+                part = now
+                held.append(pa.table([batch.column(c)[i].values for c in shape], names=list(shape)))
+                if sum(len(t) for t in held) > 2 * TASK_COUNTERS:
+                    held = [summed_up(held)]
+        if held:
+            yield from enough(summed_up(held))
+
+    def summed_up(held: list[pa.Table]) -> pa.Table:
+        table = pa.concat_tables(held).group_by(["lang", "phrase", "size"]).aggregate([("n", "sum")])
+        return table.rename_columns({"n_sum": "n"}).select(list(shape))
+
+    def enough(table: pa.Table) -> list[pa.RecordBatch]:
+        return table.filter((pc.field("size") == 0) | (pc.field("n") >= least)).to_batches()
 
-    partial = map_arrow(docs, count, "lang string, phrase string, size int, n long")
-    return partial.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f"))
+    arrays = "part int, lang array<string>, phrase array<string>, size array<int>, n array<long>"
+    parts = map_arrow(docs, count, arrays)
+    return map_arrow(parts.repartition("part").sortWithinPartitions("part"), merge, "lang string, phrase string, size int, n long")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, inside_percent: int = 100) -> DataFrame:
@@ -271,14 +312,14 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, inside_perc
     letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     words = frequent(docs, range(1, 2), least, letters // 6)
     phrases = frequent(docs, range(2, LONGEST + 1), least, letters * 2 // 3, words)
-    counts = saved(count_phrases(docs, words, phrases).where((F.col("size") == 0) | (F.col("f") >= least)), "phrases")
+    counts = saved(count_phrases(docs, words, phrases, least, letters), "phrases")
 
-    known = counts.where("size > 0").select("lang", "phrase", "f")
-    found = counts.where("size > 1").withColumnRenamed("f", "a")
+    known = counts.where("size > 0").select("lang", "phrase", F.col("n").alias("f"))
+    found = counts.where("size > 1").withColumnRenamed("n", "a")
     cuts = found.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     cuts = cuts.withColumns({"left": F.expr("substring_index(phrase, ' ', k)"),
                              "right": F.expr("substring_index(phrase, ' ', k - size)")})
-    totals = F.broadcast(counts.where("size = 0").select("lang", F.col("f").alias("n")))  # a row for each language
+    totals = F.broadcast(counts.where("size = 0").select("lang", "n"))  # a row for each language
     cuts = (cuts.join(known.select("lang", F.col("phrase").alias("left"), F.col("f").alias("l")), ["lang", "left"])
             .join(known.select("lang", F.col("phrase").alias("right"), F.col("f").alias("r")), ["lang", "right"])
             .join(totals, "lang"))
