@@ -9,6 +9,7 @@ A stage that filters numbers its rows and judges them by that number, so rows wi
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataF
     smallest ``doc_id``, or one without where none has any."""
     rows = _numbered(docs)
     groups = near_duplicate_groups(_by_number(rows), words=5, at_least=(80, 100))
-    names = rows.select(F.col(NUMBER).alias("doc_id"), F.col("doc_id").alias("name"))
+    names = rows.select(F.col(rows.columns[-1]).alias("doc_id"), F.col("doc_id").alias("name"))
     order = F.struct(F.col("name").isNull().alias("unnamed"), "name", "doc_id")
     firsts = groups.join(names, "doc_id").groupBy("component_id").agg(F.min(order).alias("first"))
     return _only(docs, rows, firsts.select("first.doc_id"))
@@ -55,17 +56,31 @@ def packed_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for every row, written out so that it stays the row's own."""
-    return saved(docs.withColumn(NUMBER, F.monotonically_increasing_id()), "numbered")
+    """``docs`` with a number for every row that stays the row's own, in a last column of an unused name.
+
+    Rows read from Parquet are told apart by their file and their place in it, so their texts need
+    not be written again.  Any other rows are written out first.
+    """
+    name = next(n for n in (NUMBER + "_" * i for i in range(len(docs.columns) + 1)) if n not in docs.columns)
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias(name + "file"), F.col("_metadata.row_index").alias(name))
+    except AnalysisException:  # not a table of files
+        return _numbered(saved(docs, "numbered"))
+    # One row for each file.
+    files = sorted(r[0] for r in placed.select(name + "file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(zip(files, range(len(files)))), f"`{name}file` string, `{name}first` long")
+    return (placed.join(F.broadcast(numbers), name + "file")
+            .select(*docs.columns, (F.shiftleft(F.col(name + "first"), 40) + F.col(name)).alias(name)))
 
 
 def _by_number(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col(NUMBER).alias("doc_id"), "text")
+    return rows.select(F.col(rows.columns[-1]).alias("doc_id"), "text")
 
 
 def _only(docs: DataFrame, rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """The columns of ``docs`` in those ``rows`` whose numbers are chosen."""
-    return rows.join(chosen.select(F.col("doc_id").alias(NUMBER)), NUMBER, "left_semi").select(*docs.columns)
+    name = rows.columns[-1]
+    return rows.join(chosen.select(F.col("doc_id").alias(name)), name, "left_semi").select(*docs.columns)
 
 
 STAGES = [

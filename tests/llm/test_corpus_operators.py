@@ -311,3 +311,20 @@ def test_nearest_vectors(spark):
         hits += len(set(best) & set(found.vec_id))
     assert got.query_id.nunique() == 7 and hits >= 0.9 * 35
     assert nearest_vectors(table.limit(0), table, 5).count() == 0
+
+
+def test_pipeline_runs_whole_and_keeps_columns_of_any_name(spark, tmp_path):
+    labelled = [(i, 1, 0) for i in range(60)] + [(100 + i, 0, 0) for i in range(40)]
+    rows = [(i, _prose(i, 150), "kept") for i in range(60)] + [(200 + i, _prose(i, 150), "copy") for i in range(20)]
+    rows += [(100 + i, _prose(i, 90).replace(" ", "%%% "), "marked") for i in range(40)] + [(900, None, None), (901, "", None)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, {corpus_pipeline.NUMBER} string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labelled, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == set(range(60))
+    source = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    kept = corpus_pipeline.distinct_documents(spark, source, str(tmp_path))
+    assert kept.columns == source.columns and {r[2] for r in kept.collect()} == {"kept", "marked", None}
+    nothing = source.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, nothing, str(tmp_path)).count() == 0
