@@ -41,6 +41,14 @@ def offset_text(text) -> Column:
     return F.nullif(F.regexp_extract(_c(text), OFFSET_SUFFIX, 1), F.lit(""))
 
 
+def utc_clock_time(text) -> Column:
+    """The UTC time of ISO text: its offset is applied, text without one is UTC already."""
+    offset = F.coalesce(F.nullif(offset_text(text), F.lit("Z")), F.lit("+00:00"))
+    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
+    east = F.when(offset.startswith("-"), -minutes).otherwise(minutes)
+    return wall_clock(text) - F.make_dt_interval(mins=east)
+
+
 def date_of(ts) -> Column:
     return F.to_date(_c(ts))
 

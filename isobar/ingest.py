@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.operators import forecasts, observations, payloads
-from isobar.schemas import REJECTS, STORED_DAILY, STORED_HOURLY, STORED_OBSERVATIONS
+from isobar.operators import forecasts, gauges, observations, payloads
+from isobar.schemas import GAUGE_HISTORY, RAINFALL, REJECTS, STORED_DAILY, STORED_HOURLY, STORED_OBSERVATIONS
 from isobar.sources.store import PART, TableStore
 
 TABLES = {"hourly": "hourly_forecast", "daily": "daily_forecast"}
@@ -50,9 +50,12 @@ def ingest_forecasts(store: TableStore, raw: DataFrame, kind: str) -> None:
 
 
 def observation_store_rows(rows: DataFrame) -> DataFrame:
-    with_id = rows.withColumn("id", row_id("request_id")).withColumn(PART, F.col("Date"))
-    return with_id.select(*[F.col(f.name).cast(f.dataType) for f in STORED_OBSERVATIONS.fields],
-                          PART)
+    return observation_columns(rows.withColumn("id", row_id("request_id")))
+
+
+def observation_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in STORED_OBSERVATIONS.fields],
+                       F.col("Date").alias(PART))
 
 
 def ingest_observations(store: TableStore, raw: DataFrame) -> None:
@@ -64,6 +67,39 @@ def ingest_observations(store: TableStore, raw: DataFrame) -> None:
     store.append_new("observations", observation_store_rows(rows), ["request_id"])
 
 
+def ingest_gauge_history(store: TableStore, raw: DataFrame) -> None:
+    """Merge the readings of landed gauge responses into the stored history; unreadable ones aside.
+
+    Only days with a new or corrected reading are written.
+    """
+    store.declare("gauge_history", GAUGE_HISTORY)
+    store.declare("rejects", REJECTS)
+    store.append_new("rejects", gauges.unreadable_responses(raw).withColumn(PART, F.to_date("run_ts")), ["request_id"])
+    landed = gauges.gauge_history(raw).withColumn(PART, F.to_date("read_at")).persist()
+    try:
+        # Dates, as many as the days that the responses span.
+        stored = store.read("gauge_history", [r[0] for r in landed.select(PART).distinct().collect()])
+        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in gauges.HISTORY_KEY]
+        newer = F.struct("n.run_ts", "n.rain") > F.struct("s.run_ts", "s.rain")
+        fresh = landed.alias("n").join(stored.alias("s"), same, "left").where(F.col("s.read_at").isNull() | newer)
+        days = [r[0] for r in fresh.select(f"n.{PART}").distinct().collect()]
+        new = landed.where(F.col(PART).isin(*days)) if days else landed.limit(0)
+        merged = gauges.newest_readings(store.read("gauge_history", days).unionByName(new))
+        store.rewrite_parts("gauge_history", merged.withColumn(PART, F.to_date("read_at")).hint("rebalance", PART), days)
+    finally:
+        landed.unpersist()
+
+
+def ingest_observation_history(store: TableStore, raw: DataFrame) -> None:
+    """Append the hours that observation payloads carry and the store lacks.
+
+    Their rainfall is NULL, since gauges are read for a run's own hour only.
+    """
+    new = observations.missing_hours(raw, store.read("observations"))
+    rows = new.withColumns({"id": row_id("request_id", "pos"), **{c: F.lit(None) for c in RAINFALL}})
+    store.append_new("observations", observation_columns(rows), observations.HOUR)
+
+
 HOURLY_OUTPUT = forecasts.HOURLY_COLUMNS
 DAILY_OUTPUT = forecasts.DAILY_COLUMNS
 

@@ -8,15 +8,17 @@ depend on the cycle time take ``as_of`` (a zone-less wall clock).
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar import ingest
-from isobar.operators import (audits, climate, forecasts, maintenance, observations, payloads,
+from isobar.operators import (audits, board, climate, forecasts, maintenance, observations, payloads,
                               store, verification, vintages)
-from isobar.plans import requests
+from isobar.plans import cycles, requests
+from isobar.plans.hourly_run import adopt_tables, conform, run_maintenance
 from isobar.session import scratch_path
 from isobar.sources import catalog
 from isobar.sources.store import PART, TableStore
@@ -25,6 +27,8 @@ from isobar.sources.tables import read_payloads, read_table
 # Cycle time the reports are evaluated at unless a run passes its own: the
 # 01:01 cycle that closes the landed span.
 DEFAULT_AS_OF = datetime(2025, 10, 27, 1, 1)
+# The board is published after the last run of the stored history.
+BOARD_AS_OF = datetime(2025, 10, 25, 2, 1)
 # A maintenance replay covers the six days and one hour before its last cycle.
 REPLAY_SPAN = timedelta(days=6, hours=1)
 
@@ -64,6 +68,10 @@ def _rewritten(spark, table, rows, partition_by):
     return stored.read(table).drop(PART)
 
 
+def _archive(spark, base):
+    return read_table(spark, base, "gauge_archive")
+
+
 # Catalogue and request plans.
 
 def location_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,6 +164,23 @@ def city_observations(spark: SparkSession, base_dir: str) -> DataFrame:
         "MaxRainfall", "MinRainfall", "AvgRainfall")
 
 
+def gauge_history_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the archived gauge responses into a stored history; the history."""
+    stored = _new_store(spark, "gauge-history")
+    ingest.ingest_gauge_history(stored, _archive(spark, base_dir))
+    return stored.read("gauge_history").drop(PART)
+
+
+def observation_history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append the hours that the stored observations lack and landed payloads carry; the appended rows."""
+    stored = _new_store(spark, "observation-history")
+    stored.rewrite("observations", conform("observations", _obs(spark, base_dir)))
+    ingest.ingest_observation_history(stored, _raw(spark, base_dir))
+    # Rows from the given table have no request.
+    return stored.read("observations").where(F.col("request_id").isNotNull()).select(
+        *observations.HOUR, "Temperature", "WindSpeed", "WindDirection", "run_ts")
+
+
 def hourly_forecast_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed hourly rows of every accepted hourly payload, all four models."""
     return forecasts.hourly_rows(_raw(spark, base_dir))
@@ -246,6 +271,24 @@ def maintenance_replay(spark: SparkSession, base_dir: str,
     return _rewritten(spark, "daily_forecast", rows, "ForecastTaken")
 
 
+def _adopted(spark, base_dir, name):
+    """A new store that starts from the stored tables."""
+    stored = _new_store(spark, name)
+    adopt_tables(stored, _hourly(spark, base_dir), _daily(spark, base_dir), _obs(spark, base_dir))
+    return stored
+
+
+def maintenance_replay_stepwise(spark: SparkSession, base_dir: str,
+                                as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every hourly maintenance cycle of a past week, each from the tables the last one stored."""
+    return cycles.replay_maintenance(_adopted(spark, base_dir, "replay"), cycles.local_hours(as_of - REPLAY_SPAN, as_of))
+
+
+def outage_catch_up(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed run in order through appending and maintenance; what each run stored."""
+    return cycles.catch_up(_adopted(spark, base_dir, "catch-up"), _raw(spark, base_dir))
+
+
 # Store upkeep.
 
 def dedupe_hourly_store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -374,6 +417,27 @@ def daily_rain_brier(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.daily_rain_brier(_daily(spark, base_dir), _obs(spark, base_dir))
 
 
+def daily_rain_volume_verification(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily rain volumes against the days that the gauges of the archive measured."""
+    return verification.daily_rain_volume_verification(_daily(spark, base_dir),
+                                                       gauge_history_ingest(spark, base_dir))
+
+
+def rain_probability_correction(spark: SparkSession, base_dir: str) -> DataFrame:
+    return verification.rain_probability_correction(_hourly(spark, base_dir), _obs(spark, base_dir))
+
+
+def city_forecast_board(spark: SparkSession, base_dir: str, as_of: datetime = BOARD_AS_OF,
+                        zone: str = "Europe/London") -> DataFrame:
+    """Publish the outlook for the next 48 hours as a table that replaces the one before it.
+
+    ``as_of`` is a local time.  Readers see the old board until the new one is complete.
+    """
+    utc = as_of.replace(tzinfo=ZoneInfo(zone)).astimezone(timezone.utc).replace(tzinfo=None)
+    rows = board.forecast_board(_hourly(spark, base_dir), as_of, utc)
+    return _rewritten(spark, "forecast_board", rows, "valid_at")
+
+
 def rain_contingency(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.rain_contingency(_hourly(spark, base_dir), _obs(spark, base_dir))
 
@@ -406,8 +470,6 @@ def daily_forecast_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def maintenance_cycle(spark: SparkSession, base_dir: str,
                       as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Adopt the stored tables into a store, run one cycle, return the daily table."""
-    from isobar.plans.hourly_run import adopt_tables, run_maintenance
-    stored = _new_store(spark, "maintenance")
-    adopt_tables(stored, _hourly(spark, base_dir), _daily(spark, base_dir), _obs(spark, base_dir))
+    stored = _adopted(spark, base_dir, "maintenance")
     run_maintenance(stored, as_of)
     return stored.read("daily_forecast").drop("part", "request_id", "pos")

@@ -47,9 +47,9 @@ MEASURES = {"hourly": HOURLY_MEASURES, "daily": DAILY_MEASURES}
 PATHS = {"hourly": HOURLY_PATHS, "daily": DAILY_PATHS}
 
 
-def _record_struct(source: str, kind: str, r: Column) -> Column:
+def _record_struct(source: str, kind: str, r: Column, clock) -> Column:
     paths = PATHS[kind][source]
-    fields = [wall_clock(jstr(r, paths["time"])).alias("valid_at")]
+    fields = [clock(jstr(r, paths["time"])).alias("valid_at")]
     for name in MEASURES[kind]:
         if source == "MetOffice" and kind == "daily" and name == "RainProbability":
             day, night = METOFFICE_DAY_NIGHT
@@ -62,43 +62,44 @@ def _record_struct(source: str, kind: str, r: Column) -> Column:
     return F.struct(*fields)
 
 
-def _record_builder(source: str, kind: str):
+def _record_builder(source: str, kind: str, clock):
     def build(r: Column) -> Column:
-        return _record_struct(source, kind, r)
+        return _record_struct(source, kind, r, clock)
     return build
 
 
-def _openmeteo_struct(kind: str, om: Column, t: Column, i: Column) -> Column:
-    fields = [wall_clock(t).alias("valid_at")]
+def _openmeteo_struct(kind: str, om: Column, t: Column, i: Column, clock) -> Column:
+    fields = [clock(t).alias("valid_at")]
     fields += [nan_to_null(F.get(om.getField(name), i)).alias(name) for name in MEASURES[kind]]
     return F.struct(*fields)
 
 
-def _typed_records(kind: str) -> Column:
+def _typed_records(kind: str, clock) -> Column:
     src = F.col("source")
     expr = None
     for source in FORECAST_SOURCES:
         if source in OPENMETEO_SOURCES:
             value = F.transform(F.col("om").getField("time"),
-                                lambda t, i: _openmeteo_struct(kind, F.col("om"), t, i))
+                                lambda t, i: _openmeteo_struct(kind, F.col("om"), t, i, clock))
         else:
-            value = F.transform(F.col("records"), _record_builder(source, kind))
+            value = F.transform(F.col("records"), _record_builder(source, kind, clock))
         expr = F.when(src == source, value) if expr is None else expr.when(src == source, value)
     return expr
 
 
-def forecast_records(raw: DataFrame, kind: str, sources=None) -> DataFrame:
+def forecast_records(raw: DataFrame, kind: str, sources=None, clock=wall_clock) -> DataFrame:
     """Accepted forecast payloads of one timestep, one row per record.
 
     Columns: request_id, pos, city, model, run_ts, ForecastTaken, valid_at
-    and the timestep's measures.  Copies of a request id count once.
+    and the timestep's measures.  Copies of a request id count once.  ``clock`` reads the valid
+    time from its text; by default the wall clock as written.
     """
     if kind not in MEASURES:
         raise ValueError(f"invalid timestep {kind!r}: must be 'hourly' or 'daily'")
     sources = list(sources or FORECAST_SOURCES)
     landed = raw.where(F.col("source").isin(*sources) & (F.col("kind") == kind))
     typed = assess(landed).select("request_id", "city", "source", "run_ts", "reason",
-                                  _typed_records(kind).alias("recs"))
+                                  _typed_records(kind, clock).alias("recs"))
     once = typed.dropDuplicates(["request_id"]).where(F.col("reason").isNull())
     rows = once.select("request_id", "city", F.col("source").alias("model"), "run_ts",
                        F.posexplode("recs").alias("pos", "r"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.functions import date_of, jnum, jstr, time_of, wall_clock
+from isobar.functions import date_of, is_iso_datetime, jnum, jstr, time_of, wall_clock
 from isobar.operators.payloads import GAUGE_NETWORKS, assess, last_n, size_of
 
 GAUGE_COLUMNS = ["request_id", "city", "station", "network", "run_ts", "values", "n"]
@@ -167,3 +167,27 @@ def city_observations(raw: DataFrame) -> DataFrame:
     gauge gives NULL rainfall.
     """
     return city_observations_with_ids(raw).select(*CITY_OBSERVATION_COLUMNS)
+
+
+HOUR = ["city", "Date", "Time"]
+
+
+def missing_hours(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Earlier records of accepted observation payloads for hours that ``stored`` has no row of.
+
+    A payload carries up to a day of records, of which the hourly run keeps the last.  Of several records
+    for one hour the latest run's counts, then the largest request id's, then the last in the
+    array.  Records without a readable time are left out; stored rows without one cover no hour.
+    """
+    records = assess(raw.where(F.col("kind") == "observation"))
+    typed = F.transform("records", lambda r: F.struct(
+        F.when(is_iso_datetime(jstr(r, "$.datetime")), wall_clock(jstr(r, "$.datetime"))).alias("at"),
+        jnum(r, "$.temperature").alias("Temperature"), jnum(r, "$.wind_speed").alias("WindSpeed"),
+        jstr(r, "$.wind_direction").alias("WindDirection")))
+    rows = records.select("request_id", "city", "run_ts", F.posexplode(F.when(F.col("reason").isNull(), typed)).alias("pos", "r"))
+    timed = rows.where(F.col("r.at").isNotNull()).select(
+        "city", date_of("r.at").alias("Date"), time_of("r.at").alias("Time"), "run_ts", "request_id", "pos", "r")
+    measures = ["Temperature", "WindSpeed", "WindDirection"]
+    newest = timed.groupBy(*HOUR).agg(F.max(F.struct(
+        "run_ts", "request_id", "pos", *[F.col(f"r.{m}") for m in measures])).alias("w"))
+    return newest.join(stored.select(*HOUR), HOUR, "left_anti").select(*HOUR, "w.*")

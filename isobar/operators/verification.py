@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from isobar.functions import date_time, hours_between
+from isobar.functions import date_time, hours_between, time_of
 from isobar.operators.forecasts import FORECAST_SOURCES
+from isobar.operators.gauges import measured_days
 from isobar.operators.vintages import PERCENTILE_ACCURACY, latest_hourly_vintage
 from isobar.session import ship_package
 
@@ -36,19 +37,38 @@ def utc_of(local) -> F.Column:
     return F.when(same[0] & ~same[1] & ~same[2], utc)
 
 
+def utc_clock(rows: DataFrame, **local) -> DataFrame:
+    """The distinct values of some columns of ``rows`` with the UTC of the UK wall clock they give.
+
+    ``local`` has a column for each name and, as ``at``, a function from their struct to a time.  Times that a
+    clock change repeats or skips are left out.  Stored times are whole hours, so there are a few thousand
+    a year however many rows have them.  They are converted within one array: from rows, the
+    optimizer would copy the conversion into the filters of whatever they are joined to.
+    """
+    at = local.pop("at")
+    times = rows.agg(F.collect_set(F.struct(*[c.alias(name) for name, c in local.items()])).alias("times"))
+    found = F.transform("times", lambda t: F.struct(t.alias("t"), utc_of(at(t)).alias("utc")))
+    return times.select(F.explode(found).alias("c")).select("c.t.*", "c.utc").where(F.col("utc").isNotNull())
+
+
 def in_utc(hourly: DataFrame) -> DataFrame:
     """Hourly forecasts with issue and valid time in UTC, like the observations'.
 
     Issue times, and the valid times of ``LOCAL_TIME_MODELS``, are stored as UK
     wall clock.  Rows without a clear UTC time are left out.
     """
-    stored = date_time("Date", "Time")
-    valid = F.when(F.col("model").isin(*LOCAL_TIME_MODELS), utc_of(stored)).otherwise(stored)
+    is_local = F.col("model").isin(*LOCAL_TIME_MODELS)
+    issued = utc_clock(hourly, _issued=F.col("ForecastTaken"), at=lambda t: t["_issued"]).withColumnRenamed("utc", "_issued_utc")
+    valid = utc_clock(hourly.where(is_local), _date=F.col("Date"), _time=F.col("Time"),
+                      at=lambda t: date_time(t["_date"], t["_time"]))
+    valid = valid.select("_date", "_time", F.to_date("utc").alias("_utc_date"), time_of("utc").alias("_utc_time"))
     timed = hourly.where(F.col("Date").isNotNull() & F.col("Time").isNotNull())
-    return timed.withColumns({
-        "ForecastTaken": utc_of(F.col("ForecastTaken")), "Date": F.to_date(valid),
-        "Time": F.date_format(valid, "HH:mm:ss")}).where(
-        F.col("ForecastTaken").isNotNull() & F.col("Date").isNotNull())
+    aligned = timed.join(F.broadcast(issued), F.col("ForecastTaken") == F.col("_issued")).join(
+        F.broadcast(valid), is_local & (F.col("Date") == F.col("_date")) & (F.col("Time") == F.col("_time")), "left")
+    replaced = {"ForecastTaken": F.col("_issued_utc"), "Date": F.when(is_local, F.col("_utc_date")).otherwise(F.col("Date")),
+                "Time": F.when(is_local, F.col("_utc_time")).otherwise(F.col("Time"))}
+    return aligned.where(~is_local | F.col("_utc_date").isNotNull()).select(
+        *[replaced.get(c, F.col(c)).alias(c) for c in hourly.columns])
 
 
 def _d(name):
@@ -72,7 +92,7 @@ def temperature_pairs(hourly: DataFrame, obs: DataFrame) -> DataFrame:
         .where(F.col("lead_hours").isNotNull())
 
 
-def _errors():
+def error_scores():
     e = F.col("f") - F.col("o")
     return [F.count("*").alias("n"), F.avg(e).alias("bias"), F.avg(F.abs(e)).alias("mae"),
             F.sqrt(F.avg(e * e)).alias("rmse")]
@@ -80,7 +100,7 @@ def _errors():
 
 def hourly_temperature_verification(hourly: DataFrame, obs: DataFrame) -> DataFrame:
     """Count, bias, MAE and RMSE of hourly temperature per model and lead hour."""
-    return temperature_pairs(hourly, obs).groupBy("model", "lead_hours").agg(*_errors())
+    return temperature_pairs(hourly, obs).groupBy("model", "lead_hours").agg(*error_scores())
 
 
 def persistence_skill(hourly: DataFrame, obs: DataFrame) -> DataFrame:
@@ -363,3 +383,51 @@ def model_blend_weights(hourly: DataFrame, obs: DataFrame) -> DataFrame:
     stats = complete.agg(*aggs)
     ship_package()
     return stats.mapInPandas(_blend_solver(list(FORECAST_SOURCES)), BLEND_OUTPUT)
+
+
+def daily_rain_volume_verification(daily: DataFrame, history: DataFrame) -> DataFrame:
+    """Errors of the daily rain volume against the gauges' measured days, per model and lead day.
+
+    ``history`` holds the gauges' readings (see :mod:`isobar.operators.gauges`).
+    """
+    pairs = daily.where(F.col("RainVolume").isNotNull()).join(measured_days(history), ["city", "Date"]).select(
+        "model", F.datediff("Date", F.to_date("ForecastTaken")).alias("lead_days"),
+        _d("RainVolume").alias("f"), F.col("observed").alias("o"))
+    n, *errors = error_scores()
+    return pairs.groupBy("model", "lead_days").agg(n, F.avg("o").alias("mean_observed"), *errors)
+
+
+def pool_adjacent_violators(n: list[int], wet: list[int]) -> list[float]:
+    """The non-decreasing shares closest to ``wet / n`` in weighted squares.
+
+    Neighbouring groups that fall are pooled until none does.  Shares are compared by
+    cross-multiplied counts, so equal ones are never split by rounding.
+    """
+    pools: list[list[int]] = []
+    for count, hits in zip(n, wet):
+        pools.append([count, hits, 1])
+        while len(pools) > 1 and pools[-2][1] * pools[-1][0] >= pools[-1][1] * pools[-2][0]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
+    return [hits / count for count, hits, groups in pools for _ in range(groups)]
+
+
+def rain_probability_correction(hourly: DataFrame, obs: DataFrame) -> DataFrame:
+    """For each model and stated rain probability, how often it rained and the corrected probability.
+
+    The correction is the isotonic regression of observed rain on the stated probability.  Pairs are
+    counted for each probability first, so a model's group has as many rows as there are different
+    probabilities, about a hundred, at any size.
+    """
+    counted = rain_pairs(hourly, obs).groupBy("model", F.col("p").cast("double").alias("RainProbability")).agg(
+        F.count("*").alias("n"), F.sum(F.col("o").cast("long")).alias("wet"))
+
+    def correct(group):
+        group = group.sort_values("RainProbability")
+        group["corrected"] = pool_adjacent_violators(group["n"].tolist(), group["wet"].tolist())
+        group["observed_share"] = group["wet"] / group["n"]
+        return group[["model", "RainProbability", "n", "observed_share", "corrected"]]
+
+    ship_package()
+    return counted.groupBy("model").applyInPandas(
+        correct, "model string, RainProbability double, n long, observed_share double, corrected double")

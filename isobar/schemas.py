@@ -104,3 +104,8 @@ STORED_DAILY = with_lineage(as_stored(DAILY_FORECAST))
 STORED_OBSERVATIONS = T.StructType(
     list(as_stored(OBSERVATIONS).fields)
     + [_f("request_id", T.StringType()), _f("run_ts", T.TimestampNTZType())])
+
+GAUGE_HISTORY = T.StructType([
+    _f("city", T.StringType()), _f("station", T.StringType()), _f("network", T.StringType()),
+    _f("read_at", T.TimestampNTZType()), _f("rain", T.DoubleType()), _f("run_ts", T.TimestampNTZType()),
+])

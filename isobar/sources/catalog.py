@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.schemas import CITY_SITES
-
 # Country of a place, as written in the catalogue, to the gauge network that
 # serves it.  The match is exact: other spellings route nowhere.
 GAUGE_NETWORKS = {"England": "DEFRA", "Wales": "NRW", "Scotland": "SEPA"}
@@ -15,15 +13,19 @@ GAUGE_NETWORKS = {"England": "DEFRA", "Wales": "NRW", "Scotland": "SEPA"}
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+CATALOGUE_TEXTS = ["latitude", "longitude", "locationkey", "country", "geohash"]
+
+
 def read_location_json(spark: SparkSession, path: str) -> DataFrame:
-    """Load a city-keyed JSON catalogue file into the ``city_sites`` shape."""
-    attrs = ", ".join(f"{f.name}: {f.dataType.simpleString()}"
-                      for f in CITY_SITES.fields if f.name != "city")
-    doc = spark.read.text(path, wholetext=True)
-    parsed = doc.select(F.from_json("value", f"map<string, struct<{attrs}>>").alias("m"))
-    return (parsed.select(F.explode("m").alias("city", "a"))
-            .select("city", *[F.col(f"a.{f.name}").alias(f.name)
-                              for f in CITY_SITES.fields if f.name != "city"]))
+    """One row per place of a JSON catalogue: one object with a key for each city.
+
+    Texts are kept as written, gauge ids in their order with repeats.  An attribute that is missing is
+    NULL; others than the known ones are ignored.  The file is one object, so one task reads it.
+    """
+    shape = ", ".join(f"{name}: string" for name in CATALOGUE_TEXTS)
+    places = spark.read.text(path, wholetext=True).select(
+        F.explode(F.from_json("value", f"map<string, struct<{shape}, rainfall_stations: array<string>>>")).alias("city", "a"))
+    return places.select("city", *[f"a.{name}" for name in [*CATALOGUE_TEXTS, "rainfall_stations"]])
 
 
 def _degrees(text: Column) -> Column:

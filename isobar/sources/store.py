@@ -111,15 +111,21 @@ class TableStore:
 
     def _folders(self, name: str) -> list[str]:
         """The folders that hold the current rows, newest first."""
-        replaced, found = set(), []
-        self.current(name)
-        for version in reversed(self.versions(name)):
-            fs, p, _ = self._fs(version)
-            names = [status.getPath().getName() for status in fs.listStatus(p)]
+        fs, p, jvm = self._fs(f"{self.root}/{name}")
+        listed = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        replaced, found, complete = set(), [], False
+        for folder in sorted((f for f in listed if _VERSION.match(f)), reverse=True):
+            version = f"{self.root}/{name}/{folder}"
+            names = [s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(version))]
+            if "_SUCCESS" not in names:
+                continue
+            complete = True
             found += [f"{version}/{n}" for n in names if n.startswith(f"{PART}=") and n not in replaced]
             if _REPLACED not in names:
                 break
             replaced.update(self._read_json(f"{version}/{_REPLACED}"))
+        if not complete:
+            raise FileNotFoundError(f"table {name} is not declared under {self.root}")
         return found
 
     def parts(self, name: str) -> list[date | None]:
@@ -166,6 +172,10 @@ class TableStore:
         self._write_json(f"{target}/{_REPLACED}", [_folder(p) for p in parts])
         rows.write.mode("append").partitionBy(PART).parquet(target)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows``, which must carry every stored column and none of which is stored yet."""
+        rows.select(*self.schema(name).fieldNames()).write.mode("append").partitionBy(PART).parquet(self.current(name))
+
     def append_new(self, name: str, rows: DataFrame, key: list[str]) -> int:
         """Append the rows whose key is not stored yet; returns partitions touched.
 

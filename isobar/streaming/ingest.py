@@ -66,7 +66,7 @@ def landing_stream(spark: SparkSession, landing: str,
     return reader.parquet(landing)
 
 
-def _start(stream: DataFrame, batch_fn, checkpoint: str, available_now: bool,
+def start_batches(stream: DataFrame, batch_fn, checkpoint: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(batch_fn).option("checkpointLocation", checkpoint)
     if available_now:
@@ -151,7 +151,7 @@ def start_forecast_ingest(spark, landing, store_root, checkpoint, kind, *,
     store.declare("rejects", ingest.REJECTS)
     stream = landing_stream(spark, landing, max_files_per_trigger) \
         .where(F.col("kind") == kind)
-    return _start(stream, forecast_batch(store, kind), checkpoint, available_now, processing_time)
+    return start_batches(stream, forecast_batch(store, kind), checkpoint, available_now, processing_time)
 
 
 def start_quarantine(spark, landing, store_root, checkpoint, *, max_files_per_trigger=None,
@@ -160,7 +160,7 @@ def start_quarantine(spark, landing, store_root, checkpoint, *, max_files_per_tr
     store = TableStore(spark, store_root)
     store.declare("rejects", ingest.REJECTS)
     stream = landing_stream(spark, landing, max_files_per_trigger)
-    return _start(stream, quarantine_batch(store), checkpoint, available_now, processing_time)
+    return start_batches(stream, quarantine_batch(store), checkpoint, available_now, processing_time)
 
 
 def start_observation_ingest(spark, landing, store_root, checkpoint, *,
@@ -170,7 +170,7 @@ def start_observation_ingest(spark, landing, store_root, checkpoint, *,
     store = TableStore(spark, store_root)
     declare_observation_tables(store)
     stream = landing_stream(spark, landing, max_files_per_trigger)
-    return _start(stream, observation_batch(store), checkpoint, available_now, processing_time)
+    return start_batches(stream, observation_batch(store), checkpoint, available_now, processing_time)
 
 
 def start_fetch_health(spark, landing, store_root, checkpoint, *, max_files_per_trigger=None,
@@ -180,7 +180,7 @@ def start_fetch_health(spark, landing, store_root, checkpoint, *, max_files_per_
     store.declare("request_facts", T.StructType(list(REQUEST_FACTS.fields)))
     store.declare("fetch_health", FETCH_HEALTH)
     stream = landing_stream(spark, landing, max_files_per_trigger)
-    return _start(stream, fetch_health_batch(store), checkpoint, available_now, processing_time)
+    return start_batches(stream, fetch_health_batch(store), checkpoint, available_now, processing_time)
 
 
 def city_observation_table(store: TableStore) -> DataFrame:
