@@ -149,7 +149,7 @@ def catch_up(store: TableStore, raw: DataFrame) -> DataFrame:
                                 ["request_id"], "observations", F.col("run_ts")),
     }
     cycles, report = Cycles(store), []
-    folders = {name: {r[0] for r in store.spark.read.parquet(path).select("run_hour").distinct().collect()}
+    folders = {name: {r[0] for r in store.spark.read.schema("run_hour int").parquet(path).distinct().collect()}
                for name, path in landed.items()}
     for run_hour, rejects in runs:
         folder = int(run_hour.strftime("%Y%m%d%H"))
