@@ -35,7 +35,7 @@ SPARE = 16
 PARTITION_COUNTERS = 1 << 20
 #: Distinct phrases that a task gathers before it passes a summary on.
 TASK_COUNTERS = 1 << 21
-#: The bitmap has 32 bits for each possible survivor, but no more than 64 MB.
+#: The bitmap has 16 bits for each possible survivor, but no more than 64 MB.
 BITMAP_BITS = (20, 29)
 _STEP = np.uint64(0x9E3779B97F4A7C55)
 
@@ -157,9 +157,9 @@ def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap
     ``mass`` is about how often phrases occur in all; it sets how many hash partitions there are.
     """
     log_parts = partition_bits(mass, least)
-    bits = max(min(max(int(32 * mass // least).bit_length(), BITMAP_BITS[0]), BITMAP_BITS[1]), log_parts + 3)
-    # Phrases may share a counter, which can only add survivors; eight keys for each keep that rare.
-    key_bits = min(max(int(8 * mass >> log_parts).bit_length(), bits - log_parts), 32)
+    bits = max(min(max(int(16 * mass // least).bit_length(), BITMAP_BITS[0]), BITMAP_BITS[1]), log_parts + 3)
+    # Phrases may share a counter, which can only add survivors; a key for every occurrence keeps that rare.
+    key_bits = min(max(int(mass >> log_parts).bit_length(), bits - log_parts), 32)
 
     def summaries(hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         keys, counts = summed(hashes >> np.uint64(64 - log_parts - key_bits), counts)
