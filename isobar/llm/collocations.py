@@ -9,7 +9,7 @@ summarise their texts alone and summaries are merged the same way.
 
 The survivors' hashes go into one bitmap of limited size.  A second pass over the texts counts
 exactly what the bitmap lets through, so collisions in it cost time only.
-Words are filtered by the same two steps first: a phrase with a rare word in it is rare.
+Words and then pairs of words are filtered first: a phrase that holds a rare one is rare.
 """
 
 from __future__ import annotations
@@ -54,9 +54,10 @@ class Phrases:
         self.langs, self.lang = names.dictionary, names.indices.to_numpy()[self.row]
         self.seed = hash_ranges(raw, ends[:-1], ends[1:])[self.lang]
 
-    def of(self, sizes: range, passing: Bitmap | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def of(self, sizes: range, passing: Bitmap | None = None,
+           pairs: Bitmap | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each size the first words' places and the hashes of the phrases whose last word is
-        new; only words that pass take part."""
+        new; only phrases take part whose words and pairs of words pass."""
         start = np.arange(len(self.words))
         found = mix(self.words + self.seed)
         good = passing.holds(found) if passing else np.ones(len(start), bool)
@@ -66,7 +67,14 @@ class Phrases:
                 last = np.minimum(start + size - 1, len(self.words) - 1)
                 keep = ((start + size <= len(self.words)) & good[last] & (self.row[last] == self.row[start])
                         & (self.piece[last] == self.piece[start]))
+                if pairs and size > 2:
+                    keep &= joined[last - 1]
                 start, found = start[keep], mix(found[keep] * _STEP + self.words[last[keep]])
+            if pairs and size == 2:
+                keep = pairs.holds(found)
+                start, found = start[keep], found[keep]
+                joined = np.zeros(len(self.words), bool)
+                joined[start] = True
             if size in sizes:
                 new = self.new[start + size - 1]
                 yield size, start[new], found[new]
@@ -151,7 +159,7 @@ def partition_bits(mass: int, least: int) -> int:
     return max(8, int(SPARE * mass // least // PARTITION_COUNTERS).bit_length())
 
 
-def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap | None = None) -> Bitmap:
+def frequent(docs: DataFrame, sizes: range, least: int, mass: int, *filters: Bitmap) -> Bitmap:
     """A bitmap of all phrases of these sizes that occur ``least`` times in a language.
 
     ``mass`` is about how often phrases occur in all; it sets how many hash partitions there are.
@@ -181,7 +189,7 @@ def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in text_pieces(batches, "text", LONGEST - 1):
-            for _, _, found in Phrases(batch).of(sizes, words):
+            for _, _, found in Phrases(batch).of(sizes, *filters):
                 held.append(np.unique(found, return_counts=True))
             if sum(len(k) for k, _ in held) > TASK_COUNTERS:
                 yield summaries(*map(np.concatenate, zip(*held)))
@@ -220,7 +228,7 @@ def frequent(docs: DataFrame, sizes: range, least: int, mass: int, words: Bitmap
     return Bitmap(bits, 1 << log_parts, merged.collect())
 
 
-def count_phrases(docs: DataFrame, words: Bitmap, phrases: Bitmap, least: int, mass: int) -> DataFrame:
+def count_phrases(docs: DataFrame, words: Bitmap, pairs: Bitmap, phrases: Bitmap, least: int, mass: int) -> DataFrame:
     """``(lang, phrase, size, n)`` of all words and phrases that pass and occur ``least`` times; size 0 has
     all words of a language.
 
@@ -236,8 +244,8 @@ def count_phrases(docs: DataFrame, words: Bitmap, phrases: Bitmap, least: int, m
             totals = np.bincount(table.lang[table.new], minlength=len(table.langs))
             raw, ends = utf8(table.langs)
             held.append((hash_ranges(raw, ends[:-1], ends[1:]), rows(table.langs, pa.nulls(len(totals), pa.string()), 0, totals)))
-            for size, start, found in table.of(range(1, LONGEST + 1), words):
-                if size > 1:
+            for size, start, found in table.of(range(1, LONGEST + 1), words, pairs):
+                if size > 2:
                     keep = phrases.holds(found)
                     start, found = start[keep], found[keep]
                 hashes, first, n = np.unique(found, return_index=True, return_counts=True)
@@ -311,8 +319,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, inside_perc
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     words = frequent(docs, range(1, 2), least, letters // 6)
-    phrases = frequent(docs, range(2, LONGEST + 1), least, letters * 2 // 3, words)
-    counts = saved(count_phrases(docs, words, phrases, least, letters), "phrases")
+    pairs = frequent(docs, range(2, 3), least, letters // 6, words)
+    phrases = frequent(docs, range(3, LONGEST + 1), least, letters // 4, words, pairs)
+    counts = saved(count_phrases(docs, words, pairs, phrases, least, letters), "phrases")
 
     known = counts.where("size > 0").select("lang", "phrase", F.col("n").alias("f"))
     found = counts.where("size > 1").withColumnRenamed("n", "a")
