@@ -11,11 +11,11 @@ scored by one lookup for each byte.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ TRAINING_TEXTS = 1_000
 #: Steps in which the sampled share of a language's texts is measured.
 _PLACES = 1 << 40
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: Byte pairs with places in the direct table; others are searched for.
 _PAIRS = 2_000
 

@@ -16,8 +16,6 @@ from isobar.llm.frames import saved
 
 #: Hash buckets of words, word pairs and word endings.
 BUCKETS = 1 << 14
-#: Trusted documents that the target statistics are taken from.
-MAX_TRUSTED = 10_000
 #: Share of the trusted counts by which they are smoothed towards the raw corpus.
 PRIOR = 0.1
 _SPACES = " \t\n\x0b\x0c\r"
@@ -49,29 +47,26 @@ def _packed_windows(hashes: Column) -> Column:
 def _repeated(words: Column, packed: Column) -> Column:
     """Words inside three-word windows that occur twice or more.
 
-    ``packed`` is sorted, so equal windows are neighbours; neighbours with equal hashes are
-    compared word by word.
+    ``packed`` is sorted, so windows that may be equal are neighbours.  Only these are then sorted by
+    their words, which puts equal ones side by side whatever their hashes.
     """
     def place(x):
         return x.bitwiseAND((1 << _PLACE) - 1).cast("int")
 
-    def same_words(x, y):
-        a, b, c = (F.get(words, place(x) + k) == F.get(words, place(y) + k) for k in range(3))
-        return a & b & c
+    def window(x):
+        return F.struct(*[F.get(words, place(x) + k).alias(f"w{k}") for k in range(3)], place(x).alias("place"))
 
-    def after_equal(p):
-        return F.filter(p, lambda x, i: (F.shiftright(x.bitwiseXOR(F.get(p, i - 1)), _PLACE) == 0)
-                        & same_words(x, F.get(p, i - 1)))
+    def beside(rows, equal):
+        return F.filter(rows, lambda x, i: equal(x, F.get(rows, i - 1)) | equal(x, F.get(rows, i + 1)))
 
-    def before_equal(p):
-        return F.filter(p, lambda x, i: (F.shiftright(x.bitwiseXOR(F.get(p, i + 1)), _PLACE) == 0)
-                        & same_words(x, F.get(p, i + 1)))
+    def same_words(x, y):
+        return (x["w0"] == y["w0"]) & (x["w1"] == y["w1"]) & (x["w2"] == y["w2"])
 
-    later = _let(packed, after_equal)
-    hits = F.when(F.size(later) > 0, F.concat(later, _let(packed, before_equal))).otherwise(later)
+    likely = _let(packed, lambda p: beside(p, lambda x, y: F.shiftright(x.bitwiseXOR(y), _PLACE) == 0))
+    hits = _let(F.sort_array(F.transform(likely, window)), lambda w: beside(w, same_words))
     start = F.struct(F.lit(-3).alias("last"), F.lit(0).cast("long").alias("n"))
-    return F.aggregate(  # a place that was hit from both sides adds nothing the second time
-        F.sort_array(F.transform(hits, place)), start,
+    return F.aggregate(
+        F.sort_array(F.transform(hits, lambda w: w["place"])), start,
         lambda a, p: F.struct(p.alias("last"), (a["n"] + F.least(F.lit(3), p - a["last"])).alias("n")),
         lambda a: a["n"])
 
@@ -115,13 +110,12 @@ def _buckets(terms: Column) -> Column:
 def likelihood_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For every bucket, the log of its probability in trusted documents over that in all.
 
-    The raw counts cover every document.  The target's come from up to ``MAX_TRUSTED``
-    of the ``doc_id`` in ``trusted``, chosen by hash.  Without trusted documents all
-    weights are 0.
+    The raw counts cover every document, the target's every one whose ``doc_id`` is in
+    ``trusted``.  Without trusted documents all weights are 0.
     """
-    ids = (trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(1).alias("trusted"))
-           .distinct().orderBy(F.xxhash64("doc_id")).limit(MAX_TRUSTED))
-    marked = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
+    ids = (trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"))
+           .distinct().withColumn("trusted", F.lit(1)))
+    marked = docs.select("doc_id", "text").join(ids, "doc_id", "left")
     terms = marked.select("trusted", _terms(F.col("text"), words_of(F.col("text"))).alias("terms"))
     counts = (terms.select("trusted", F.explode(_buckets(F.col("terms"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect())

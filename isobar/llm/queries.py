@@ -102,7 +102,7 @@ def sentence_pieces(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents")
     coded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
     return coded.select("doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"),
-                        F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))
+                        F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"), "restored")
 
 
 def classified_documents(spark: SparkSession, base: str) -> DataFrame:

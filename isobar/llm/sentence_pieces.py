@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,10 +160,10 @@ def check_parity(model: bytes, texts: list[str]) -> None:
 
 
 def encode_pieces(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
-    """``(doc_id, n_tokens, ids, decoded)`` for every row of ``docs(doc_id, text)``.
+    """``(doc_id, n_tokens, ids, decoded, restored)`` for every row of ``docs(doc_id, text)``.
 
-    ``ids`` are little-endian unsigned 32-bit integers, ``decoded`` the text that they give.
-    ``threads`` encode each batch.  Null and empty texts have no ids and decode to an empty
+    ``ids`` are little-endian unsigned 32-bit integers, ``decoded`` the text that they give
+    and ``restored`` whether that is the row's own text.  ``threads`` encode each batch.  Null and empty texts have no ids and decode to an empty
     text.  Repeated rows are encoded alike; other columns are ignored.
     """
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -175,8 +176,10 @@ def encode_pieces(docs: DataFrame, model: bytes, threads: int = 2) -> DataFrame:
             ids, ends = codec.encode(batch.column("text"))
             packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows,
                                                       [None, pa.py_buffer(ends * 4), pa.py_buffer(ids.astype("<u4"))])
+            decoded = pa.array(codec.decode(ids, ends), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(ends)), packed.cast(pa.binary()),
-                 pa.array(codec.decode(ids, ends), pa.string())], names=["doc_id", "n_tokens", "ids", "decoded"])
+                [batch.column("doc_id"), pa.array(np.diff(ends)), packed.cast(pa.binary()), decoded,
+                 pc.equal(decoded, pc.fill_null(batch.column("text"), ""))],
+                names=["doc_id", "n_tokens", "ids", "decoded", "restored"])
 
-    return map_arrow(narrow, run, "doc_id long, n_tokens long, ids binary, decoded string")
+    return map_arrow(narrow, run, "doc_id long, n_tokens long, ids binary, decoded string, restored boolean")

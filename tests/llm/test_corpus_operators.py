@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from isobar.llm import near_duplicates
+from isobar.llm import near_duplicates, quality_rules
 from isobar.llm.components import connected_components
 from isobar.llm.language_id import identify_languages, train_languages
 from isobar.llm.near_duplicates import near_duplicate_groups
@@ -181,6 +181,7 @@ def test_sentence_pieces_round_trip(spark):
     assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == own.encode(texts)
     rows = {r.doc_id: r.decoded for r in encode_pieces(_docs(spark, ODD), tokenizer_file(PIECES)).collect()}
     assert rows == {i: t or "" for i, t in enumerate(ODD)}
+    assert encode_pieces(_docs(spark, ODD), tokenizer_file(PIECES)).where("restored").count() == len(ODD)
     assert encode_pieces(_docs(spark, []), tokenizer_file(PIECES)).count() == 0
 
 
@@ -211,7 +212,9 @@ def test_url_rules(spark):
     assert {r.verdict for r in judge_urls(pages, []).collect()} == {ALLOW}
 
 
-def test_rule_counts_match_brute_force(spark):
+@pytest.mark.parametrize("place_bits", [28, 61])  # with 61, windows have eight hashes, so many collide
+def test_rule_counts_match_brute_force(spark, monkeypatch, place_bits):
+    monkeypatch.setattr(quality_rules, "_PLACE", place_bits)
     rng = random.Random(2)
     texts = ODD + ["".join(rng.choices(["a ", "b ", "# ", "a\n", "\n", "c\x0b"], k=rng.randrange(60))) for _ in range(60)]
     counts = {r.doc_id: r for r in rule_counts(_docs(spark, texts)).drop("text", "words").collect()}
@@ -288,7 +291,7 @@ def test_languages_on_held_out_texts(spark):
     rest = docs.where("doc_id % 3 = 1")
     right = identify_languages(rest, model).join(rest, "doc_id").where("lang_pred = lang").count()
     assert right >= 0.98 * rest.count()
-    odd = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(_docs(spark, [None, "", "12 ?"]), model).collect()}
+    odd = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(_docs(spark, [None, "", "12 ?", "½ ² ①"]), model).collect()}
     assert set(odd.values()) == {("und", 0.0)}
     blank = train_languages(spark.createDataFrame([(1, None, "x")], "doc_id long, lang string, text string"))
     assert {r.lang_pred for r in identify_languages(_docs(spark, ODD), blank).collect()} == {"und"}
