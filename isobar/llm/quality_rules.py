@@ -115,7 +115,8 @@ def likelihood_weights(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """
     ids = (trusted.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"))
            .distinct().withColumn("trusted", F.lit(1)))
-    marked = docs.select("doc_id", "text").join(ids, "doc_id", "left")
+    # Trusted ids grow with the corpus, so they are not broadcast at any size.
+    marked = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left")
     terms = marked.select("trusted", _terms(F.col("text"), words_of(F.col("text"))).alias("terms"))
     counts = (terms.select("trusted", F.explode(_buckets(F.col("terms"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect())
