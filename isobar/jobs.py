@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isobar import ingest
-from isobar.operators import (audits, board, climate, forecasts, maintenance, observations, payloads,
-                              store, verification, vintages)
+from isobar.operators import (audits, board, climate, forecasts, gauges, maintenance, observations, payloads,
+                              rain, store, verification, vintages)
 from isobar.plans import cycles, requests
 from isobar.plans.hourly_run import adopt_tables, conform, run_maintenance
 from isobar.session import scratch_path
@@ -213,6 +213,12 @@ def station_availability(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.station_availability(_raw(spark, base_dir))
 
 
+def forecast_run_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every planned forecast of every hourly run, from request to stored rows."""
+    return audits.forecast_run_audit(_sites(spark, base_dir), _raw(spark, base_dir),
+                                     _hourly(spark, base_dir), _daily(spark, base_dir))
+
+
 def catalogue_station_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.catalogue_station_audit(catalog.station_catalog(_sites(spark, base_dir)),
                                           _raw(spark, base_dir))
@@ -306,22 +312,36 @@ def dedupe_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     return _rewritten(spark, "observations", rows, "Date")
 
 
+def _merged(spark, table, rows, new, key):
+    """Store ``rows`` with ``new`` merged into them, in the shape that the next merge reads."""
+    stored = _new_store(spark, table)
+    stored.rewrite(table, store.replace_by_key(conform(table, rows), new, key).hint("rebalance", PART))
+    return stored.read(table)
+
+
 def upsert_hourly_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = forecasts.hourly_rows(_raw(spark, base_dir), keep_run_ts=True)
-    rows = store.upsert_hourly_store(_hourly(spark, base_dir), landed)
-    return _rewritten(spark, "hourly_forecast", rows, "ForecastTaken")
+    """Merge landed hourly rows into the stored ones by natural key; every row and its origin."""
+    rows = forecasts.hourly_rows(_raw(spark, base_dir), keep_run_ts=True)
+    new = ingest.forecast_store_rows(store.newest_landed(rows, store.HOURLY_KEY, store.NEWEST_RECORD), "hourly")
+    merged = _merged(spark, "hourly_forecast", _hourly(spark, base_dir), new, store.HOURLY_KEY)
+    return store.merge_report(merged, F.concat_ws(":", "request_id", "pos"))
 
 
 def upsert_daily_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = forecasts.daily_rows(_raw(spark, base_dir), keep_run_ts=True)
-    rows = store.upsert_daily_store(_daily(spark, base_dir), landed)
-    return _rewritten(spark, "daily_forecast", rows, "ForecastTaken")
+    """Merge landed daily rows into the stored ones by natural key; every row and its origin."""
+    rows = forecasts.daily_rows(_raw(spark, base_dir), keep_run_ts=True)
+    new = ingest.forecast_store_rows(store.newest_landed(rows, store.DAILY_KEY, store.NEWEST_RECORD), "daily")
+    merged = _merged(spark, "daily_forecast", _daily(spark, base_dir), new, store.DAILY_KEY)
+    return store.merge_report(merged, F.concat_ws(":", "request_id", "pos"))
 
 
 def upsert_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = observations.city_observations(_raw(spark, base_dir))
-    rows = store.upsert_observations(_obs(spark, base_dir), landed)
-    return _rewritten(spark, "observations", rows, "Date")
+    """Merge landed city observations into the stored ones by city and time; every row and its origin."""
+    rows = observations.city_observations_with_ids(_raw(spark, base_dir))
+    new = ingest.observation_store_rows(store.newest_landed(rows, store.OBSERVATION_KEY, ["run_ts"]))
+    merged = _merged(spark, "observations", _obs(spark, base_dir), new, store.OBSERVATION_KEY)
+    run = F.date_format("run_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return store.merge_report(merged, F.concat_ws("|", "city", run))
 
 
 # Reports over the stored tables.
@@ -423,6 +443,26 @@ def daily_rain_volume_verification(spark: SparkSession, base_dir: str) -> DataFr
                                                        gauge_history_ingest(spark, base_dir))
 
 
+def rain_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rain events of every city that the gauges of the archive measured."""
+    return rain.rain_events(gauge_history_ingest(spark, base_dir))
+
+
+def rain_event_warnings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long before each measured rain event every model forecast it and kept to it."""
+    return rain.rain_event_warnings(rain_events(spark, base_dir), verification.in_utc(_hourly(spark, base_dir)))
+
+
+def gauge_neighbour_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every gauge's daily totals against those of the other gauges of its city."""
+    return gauges.neighbour_check(gauge_history_ingest(spark, base_dir))
+
+
+def model_head_to_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every two models compared on the forecasts that both issued together for the same hour."""
+    return verification.model_head_to_head(verification.in_utc(_hourly(spark, base_dir)), _obs(spark, base_dir))
+
+
 def rain_probability_correction(spark: SparkSession, base_dir: str) -> DataFrame:
     return verification.rain_probability_correction(_hourly(spark, base_dir), _obs(spark, base_dir))
 

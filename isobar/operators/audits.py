@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isobar.functions import minutes_between, offset_text, wall_clock, jstr
+from isobar.functions import hour_floor, minutes_between, offset_text, wall_clock, jstr
 from isobar.operators.forecasts import FORECAST_SOURCES
 from isobar.operators.payloads import GAUGE_NETWORKS, OPENMETEO_SOURCES, TIME_FIELDS, assess
 
@@ -228,3 +228,32 @@ def clock_change_audit(raw: DataFrame) -> DataFrame:
     out = once.select("request_id", "city", "kind", "run_ts", offsets.alias("offsets"),
                       repeated.alias("repeated"))
     return out.where((F.size("offsets") > 1) | (F.col("repeated") > 0))
+
+
+def forecast_run_audit(sites: DataFrame, raw: DataFrame, hourly: DataFrame, daily: DataFrame) -> DataFrame:
+    """Every forecast that each hourly run planned, and the stage at which it was lost.
+
+    A run is an hour in which any request landed.  It plans an hourly and a daily forecast of each
+    model for every place of the catalogue.
+    """
+    key = ["run_hour", "city", "model", "kind"]
+    run_hour = hour_floor("run_ts").alias("run_hour")
+    # One array of all run hours, a few thousand a year, goes to every place.
+    hours = raw.agg(F.collect_set(run_hour).alias("hours"))
+    plan = (sites.select("city").distinct().withColumn("hours", hours.scalar())
+            .select("city", F.explode("hours").alias("run_hour"))
+            .withColumn("model", F.explode(F.array(*map(F.lit, FORECAST_SOURCES))))
+            .withColumn("kind", F.explode(F.array(F.lit("hourly"), F.lit("daily")))))
+    once = assess(raw.where(F.col("kind").isin("hourly", "daily"))).select(
+        "request_id", run_hour, "city", F.col("source").alias("model"), "kind", "n_records",
+        F.col("reason").isNull().alias("ok")).dropDuplicates(["request_id"])
+    landed = once.groupBy(*key).agg(F.count("*").alias("requests"), F.count(F.when(F.col("ok"), 1)).alias("accepted"),
+                                    F.sum(F.when(F.col("ok"), F.col("n_records"))).alias("records"))
+    rows = [t.select(F.col("ForecastTaken").alias("run_hour"), "city", "model", F.lit(kind).alias("kind"))
+            for t, kind in ((hourly, "hourly"), (daily, "daily"))]
+    stored = rows[0].unionByName(rows[1]).groupBy(*key).agg(F.count("*").alias("stored"))
+    counts = plan.join(landed, key, "left").join(stored, key, "left").fillna(0, ["requests", "accepted", "records", "stored"])
+    state = (F.when(F.col("requests") == 0, "not_landed").when(F.col("accepted") == 0, "rejected")
+             .when(F.col("stored") == 0, "not_stored").when(F.col("stored") < F.col("records"), "short")
+             .when(F.col("stored") > F.col("records"), "surplus").otherwise("stored"))
+    return counts.select(*key, "requests", "accepted", "records", "stored", state.alias("state"))

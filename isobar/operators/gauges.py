@@ -68,12 +68,38 @@ def unreadable_responses(raw: DataFrame) -> DataFrame:
     return quarantine_payloads(raw.where(F.col("kind") == "gauge")).where(~F.col("reason").isin(*READINGS_PRESENT))
 
 
-def measured_days(history: DataFrame) -> DataFrame:
-    """``(city, Date, observed)``: the mean daily total of the city's gauges that measured the whole day.
+def gauge_days(history: DataFrame) -> DataFrame:
+    """``(city, station, network, Date, total)`` for the days that a gauge measured whole.
 
     A gauge measured a day when each of its 24 clock hours has a reading.
     """
     hour = F.expr("shiftleft(1, hour(read_at))")
     totals = history.groupBy(*GAUGE, F.to_date("read_at").alias("Date")).agg(
         F.sum("rain").alias("total"), F.bit_or(hour).alias("hours"))
-    return totals.where(F.col("hours") == ALL_HOURS).groupBy("city", "Date").agg(F.avg("total").alias("observed"))
+    return totals.where(F.col("hours") == ALL_HOURS).drop("hours")
+
+
+def measured_days(history: DataFrame) -> DataFrame:
+    """``(city, Date, observed)``: the mean daily total of the city's gauges that measured the whole day."""
+    return gauge_days(history).groupBy("city", "Date").agg(F.avg("total").alias("observed"))
+
+
+def neighbour_check(history: DataFrame) -> DataFrame:
+    """Each gauge's daily totals against the mean of the city's other gauges, over the days that both measured.
+
+    ``missed_days`` had rain at every other gauge and none here, ``lone_days`` rain here only.  A day's
+    other gauges are the city's sums less the gauge's own share, so gauges are never paired.
+    """
+    days = gauge_days(history)
+    wet = (F.col("total") > 0).cast("int")
+    city = days.groupBy("city", "Date").agg(F.count("*").alias("gauges"), F.sum("total").alias("sum"), F.sum(wet).alias("wet"))
+    others, wet_others = F.col("gauges") - 1, F.col("wet") - wet
+    # Exactly 0 where no other gauge had rain: a difference of sums may leave a rounding error.
+    neighbours = F.when(wet_others == 0, 0.0).otherwise((F.col("sum") - F.col("total")) / others)
+    count = lambda condition: F.count(F.when(condition, 1))
+    checked = days.join(city, ["city", "Date"]).where(others > 0).groupBy(*GAUGE).agg(
+        F.count("*").alias("days"), F.sum("total").alias("rain"), F.sum(neighbours).alias("neighbours"),
+        count((wet == 0) & (wet_others == others)).alias("missed_days"),
+        count((wet == 1) & (wet_others == 0)).alias("lone_days"))
+    ratio = F.when(F.col("neighbours") != 0, F.col("rain") / F.col("neighbours"))
+    return checked.select(*GAUGE, "days", "rain", "neighbours", ratio.alias("ratio"), "missed_days", "lone_days")

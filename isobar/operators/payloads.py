@@ -157,6 +157,19 @@ def _bad_time(records: Column, om: Column) -> Column:
     return F.coalesce(expr, F.lit(False))
 
 
+def _with_document(raw: DataFrame) -> DataFrame:
+    """Landed rows with ``doc``, the JSON value that is their whole body; NULL if it is none.
+
+    The parser stops after a complete value, whatever follows.  So each body is parsed as the first of two
+    elements, the second being its own hash: only one whole value leaves exactly these two.
+    """
+    mark = F.xxhash64("body")
+    pair = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = raw.select(*LANDING_KEYS, "body", mark.alias("mark"), pair.alias("pair"))
+    whole = F.try_variant_get("pair", "$[1]", "long") == F.col("mark")
+    return parsed.select(*LANDING_KEYS, "body", F.when(whole, F.try_variant_get("pair", "$[0]", "variant")).alias("doc"))
+
+
 def assess(raw: DataFrame) -> DataFrame:
     """Landed rows with their parsed document, records and reject reason.
 
@@ -165,11 +178,10 @@ def assess(raw: DataFrame) -> DataFrame:
     ``values`` (gauge readings), ``n_records`` and ``reason`` (NULL when
     accepted).  Nothing here shuffles; copies of a request are still present.
     """
-    parsed = raw.select(*LANDING_KEYS, "body",
-                        F.try_parse_json(F.col("body")).alias("doc"))
-    shaped = parsed.select(*LANDING_KEYS, "body", "doc",
-                           _records(F.col("doc")).alias("records"),
-                           _openmeteo_block(F.col("doc")).alias("om"))
+    shaped = _with_document(raw).select(
+        *LANDING_KEYS, "body", "doc",
+        _records(F.col("doc")).alias("records"),
+        _openmeteo_block(F.col("doc")).alias("om"))
     with_values = shaped.withColumn("values", _gauge_values(F.col("records")))
     records, om, values = F.col("records"), F.col("om"), F.col("values")
     status = F.col("status")

@@ -6,15 +6,16 @@ polled many times an hour) is combined partially before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isobar.schemas import DAILY_MEASURES, HOURLY_MEASURES, RAINFALL
-
 HOURLY_KEY = ["city", "model", "ForecastTaken", "Date", "Time"]
 DAILY_KEY = ["city", "model", "ForecastTaken", "Date"]
 OBSERVATION_KEY = ["city", "Date", "Time"]
-OBSERVATION_MEASURES = ["Temperature", "WindSpeed", "WindDirection", *RAINFALL]
+#: Of landed forecast rows with one key, the largest in these columns is the newest.
+NEWEST_RECORD = ["run_ts", "request_id", "pos"]
+#: Columns of a stored row that say where it came from.
+LINEAGE = ["id", "request_id", "pos", "run_ts", "part"]
 
 
 def dedupe_store(stored: DataFrame, id_col: str = "id") -> DataFrame:
@@ -26,48 +27,24 @@ def dedupe_store(stored: DataFrame, id_col: str = "id") -> DataFrame:
     return stored.groupBy(*rest).agg(F.min(id_col).alias(id_col)).select(*stored.columns)
 
 
-def _upsert(store: DataFrame, landed: DataFrame, key: list[str], order: list[str],
-            measures: list[str], ref, out_cols: list[str], text_measures=()) -> DataFrame:
-    winner = F.max(F.struct(*order, *[F.col(m) for m in measures])).alias("w")
-    best = landed.groupBy(*key).agg(winner)
-
-    def measure(col, name):
-        return col if name in text_measures else col.cast("double")
-
-    new_rows = best.select(
-        ref(best).alias("row_ref"), F.lit("landed").alias("origin"), *key,
-        *[measure(F.col(f"w.{m}"), m).alias(m) for m in measures])
-    old = store.join(best.select(*key), key, "left_anti")
-    old_rows = old.select(F.col("id").cast("string").alias("row_ref"),
-                          F.lit("store").alias("origin"), *key,
-                          *[measure(F.col(m), m).alias(m) for m in measures])
-    return old_rows.unionByName(new_rows).select(*out_cols)
-
+def newest_landed(landed: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """One landed row for each natural key: that of the latest run, or the largest in ``order``."""
+    rest = [c for c in landed.columns if c not in (*key, *order)]
+    return landed.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("w")).select(*key, "w.*")
 
-def upsert_hourly_store(store: DataFrame, landed: DataFrame) -> DataFrame:
-    """Merge landed hourly rows by natural key, the latest run winning
-    (ties: larger request id, then larger position)."""
-    ref = lambda b: F.concat(F.col("w.request_id"), F.lit(":"), F.col("w.pos").cast("string"))
-    cols = ["row_ref", "origin", "Date", "Time", "city", "model", "ForecastTaken", *HOURLY_MEASURES]
-    return _upsert(store, landed, HOURLY_KEY, ["run_ts", "request_id", "pos"],
-                   HOURLY_MEASURES, ref, cols)
 
+def replace_by_key(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """``stored`` with ``new`` in place of all rows that share a key with it; both have the same columns.
 
-def upsert_daily_store(store: DataFrame, landed: DataFrame) -> DataFrame:
-    """Merge landed daily rows by natural key, the latest run winning."""
-    ref = lambda b: F.concat(F.col("w.request_id"), F.lit(":"), F.col("w.pos").cast("string"))
-    cols = ["row_ref", "origin", "Date", "city", "model", "ForecastTaken", *DAILY_MEASURES]
-    return _upsert(store, landed, DAILY_KEY, ["run_ts", "request_id", "pos"],
-                   DAILY_MEASURES, ref, cols)
-
+    A NULL in the key matches nothing, so such stored rows stay.  Replacing again by the same rows
+    changes nothing.
+    """
+    return stored.join(new.select(*key), key, "left_anti").select(*new.columns).unionByName(new)
 
-def upsert_observations(store: DataFrame, landed: DataFrame) -> DataFrame:
-    """Merge city observation rows by (city, Date, Time), the latest run winning.
 
-    Stored rows with a NULL Date or Time never match and are always kept.
-    """
-    ref = lambda b: F.concat(F.col("city"), F.lit("|"),
-                             F.date_format(F.col("w.run_ts"), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-    cols = ["row_ref", "origin", "Date", "Time", "city", *OBSERVATION_MEASURES]
-    return _upsert(store, landed, OBSERVATION_KEY, ["run_ts"], OBSERVATION_MEASURES, ref, cols,
-                   text_measures=("WindDirection",))
+def merge_report(merged: DataFrame, landed_ref: Column) -> DataFrame:
+    """Every merged row with where it came from: ``landed_ref`` names a landed row, its id a stored one."""
+    landed = F.col("request_id").isNotNull()
+    return merged.select(F.when(landed, landed_ref).otherwise(F.col("id")).alias("row_ref"),
+                         F.when(landed, "landed").otherwise("store").alias("origin"),
+                         *[c for c in merged.columns if c not in LINEAGE])

@@ -128,6 +128,40 @@ def persistence_skill(hourly: DataFrame, obs: DataFrame) -> DataFrame:
     return out.withColumn("skill", skill)
 
 
+#: Errors closer than this count as equal (°C).
+TIE = 0.001
+
+
+def model_head_to_head(hourly: DataFrame, obs: DataFrame) -> DataFrame:
+    """Every two models on the cases that both forecast: the same city, issue and valid hour.
+
+    ``hourly`` has its times in UTC.  ``gain`` is how much smaller the second model's error is, as the mean
+    of daily means, and ``t`` divides it by its standard error over the days, since the hours of one day err
+    together.  Of a model's repeated rows for one case the largest id counts.
+    """
+    valid = date_time("Date", "Time")
+    models = sorted(FORECAST_SOURCES)
+    newest = [F.max_by(F.when(F.col("model") == m, _d("Temperature")), F.when(F.col("model") == m, F.col("id"))).alias(m)
+              for m in models]
+    cases = (hourly.where(F.col("Temperature").isNotNull() & (valid > F.col("ForecastTaken")))
+             .groupBy(*KEY, "ForecastTaken").agg(*newest).join(observed_temperature(obs), KEY))
+    error = {m: F.abs(F.col(f"`{m}`") - F.col("observed")) for m in models}
+    pairs = F.array(*[F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), error[a].alias("a"), error[b].alias("b"))
+                      for i, a in enumerate(models) for b in models[i + 1:]])
+    met = cases.select("Date", F.explode(pairs).alias("p")).select("Date", "p.*").where("a is not null and b is not null")
+    a, b = F.col("a"), F.col("b")
+    daily = met.groupBy("model_a", "model_b", "Date").agg(
+        F.count("*").alias("n"), F.sum("a").alias("sum_a"), F.sum("b").alias("sum_b"), F.avg(a - b).alias("gain"),
+        F.count(F.when(b - a >= TIE, 1)).alias("wins_a"), F.count(F.when(a - b >= TIE, 1)).alias("wins_b"))
+    total = F.sum("n")
+    scored = daily.groupBy("model_a", "model_b").agg(
+        total.alias("n"), (F.sum("sum_a") / total).alias("mae_a"), (F.sum("sum_b") / total).alias("mae_b"),
+        F.sum("wins_a").alias("wins_a"), F.sum("wins_b").alias("wins_b"), F.count("*").alias("days"),
+        F.avg("gain").alias("gain"), F.stddev_samp("gain").alias("spread"))
+    t = F.when(F.col("spread") > 0, F.col("gain") / (F.col("spread") / F.sqrt("days")))
+    return scored.withColumn("t", t).drop("spread")
+
+
 def _lead_window(pairs: DataFrame, last: int) -> DataFrame:
     return pairs.where(F.col("lead_hours").between(0, last))
 

@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # JSON objects that repeat a key are valid; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -345,3 +345,21 @@ def test_upsert_daily_store_matches_plain_python(spark, scale):
     from isobar import jobs
     got = jobs.upsert_daily_store(spark, _base(scale))
     assert_same_rows(rows_of_spark(got), _sorted(_upsert_daily(_base(scale))))
+
+
+def test_merging_the_same_landing_again_changes_nothing(spark, scratch):
+    from isobar import ingest
+    from isobar.operators import store
+    from isobar.plans.hourly_run import conform
+    from isobar.sources.store import TableStore
+    base = _base("odd")
+    landed = forecasts.hourly_rows(read_table(spark, base, "raw_payloads"), keep_run_ts=True)
+    new = ingest.forecast_store_rows(store.newest_landed(landed, store.HOURLY_KEY, store.NEWEST_RECORD), "hourly")
+    tables = TableStore(spark, scratch)
+    tables.rewrite("hourly_forecast", conform("hourly_forecast", read_table(spark, base, "hourly_forecast")))
+    seen = []
+    for _ in range(2):
+        merged = store.replace_by_key(tables.read("hourly_forecast"), new, store.HOURLY_KEY)
+        tables.rewrite("hourly_forecast", merged)
+        seen.append(rows_of_spark(tables.read("hourly_forecast")))
+    assert seen[0] == seen[1] and len(seen[0]) > new.count() > 0

@@ -140,6 +140,10 @@ def test_copies_of_a_request_count_once(spark):
     (fx.row("r2", "DEFRA", "gauge", "oops", status=404), "status"),
     (fx.row("r3", "DEFRA", "gauge", "   "), "no_body"),
     (fx.row("r4", "AccuWeather", "hourly", '[{"DateTime": "2025-06-01T00:00'), "bad_json"),
+    (fx.row("r14", "DEFRA", "gauge", '{"items": [{"value": 1}]} x'), "bad_json"),
+    (fx.row("r15", "SEPA", "gauge", '[{"Value": "1"}],[{"Value": "1"}]'), "bad_json"),
+    (fx.row("r16", "SEPA", "gauge", '[{"Value": "1"}]] , [2'), "bad_json"),
+    (fx.row("r17", "DEFRA", "gauge", "null"), "bad_shape"),
     (fx.row("r5", "AccuWeather", "hourly", {"Code": "ServiceUnavailable"}), "bad_shape"),
     (fx.row("r6", "MetOffice", "observation", []), "empty"),
     (fx.row("r7", "DEFRA", "gauge", {"items": []}), "empty"),
@@ -163,6 +167,7 @@ def test_reject_reasons(spark, row, reason):
     fx.row("ok1", "AccuWeather", "hourly", fx.ACCU_HOURLY),
     fx.row("ok2", "OpenMeteo-ECMWF", "daily", fx.OM_DAILY),
     fx.row("ok3", "SEPA", "gauge", fx.SEPA),
+    fx.row("ok5", "DEFRA", "gauge", '{"items": [], "items": [{"value": 1}]}'),
     fx.row("ok4", "MetOffice", "daily", {"features": [{"properties": {"timeSeries": [
         {"time": "2025-06-01", "extra": {"nested": [1, 2]}}]}}]}),
 ])
