@@ -1,15 +1,16 @@
 """Hourly cycles in order over one store, each starting from the tables that the last one stored.
 
 Two jobs need that: a replay of past maintenance, and catching up on runs that were missed.  A cycle
-writes only the partitions it changes: retention the cut-off's day and those before it, the back-fill the
-issue dates that forecast yesterday.  Row counts come from the writes themselves, so no cycle
-reads a table only to count it.
+writes only the partitions it changes: retention the cut-off's hour and those before it, the back-fill the
+issue dates that forecast yesterday.  The day that a cut-off enters is split into hours once, so that the
+cycles after it need not write the rest of that day again.  Row counts come from the writes themselves, so no
+cycle reads a table only to count it.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, Observation
@@ -19,8 +20,9 @@ from isobar import ingest
 from isobar.functions import hour_floor
 from isobar.functions.literals import day, ntz
 from isobar.operators import forecasts, maintenance, observations, payloads
+from isobar.plans.hourly_run import PARTITION_OF
 from isobar.session import scratch_path
-from isobar.sources.store import PART, TableStore
+from isobar.sources.store import PART, TableStore, by_hour
 
 TABLES = ["observations", "hourly_forecast", "daily_forecast"]
 RETAIN = {"observations": maintenance.retain_observations, "hourly_forecast": maintenance.retain_hourly,
@@ -46,6 +48,10 @@ def _counted(rows: DataFrame, **conditions) -> tuple[DataFrame, Observation]:
     return rows.observe(seen, *[F.count(c).alias(name) for name, c in conditions.items()]), seen
 
 
+def _start(part: date | datetime) -> datetime:
+    return part if isinstance(part, datetime) else datetime(part.year, part.month, part.day)
+
+
 def at_once(work) -> dict:
     """``work(table)`` for the three tables, whose small jobs need not wait for each other."""
     with ThreadPoolExecutor(len(TABLES)) as pool:
@@ -65,13 +71,24 @@ class Cycles:
 
     def _retain(self, name: str, as_of: datetime) -> None:
         cutoff = as_of - timedelta(days=maintenance.RETENTION_DAYS[name])
-        parts = [p for p in self.store.parts(name) if p and datetime(p.year, p.month, p.day) < cutoff]
+        stored = self.store.parts(name, hours=True)
+        if name != "observations" and cutoff.date() in stored:  # observations expire by whole days
+            self._split(name, cutoff.date())
+            stored = self.store.parts(name, hours=True)
+        parts = [p for p in stored if p and _start(p) < cutoff]
         if parts:
             before, all_rows = _counted(self.store.read(name, parts), n=F.lit(1))
             after, kept = _counted(RETAIN[name](before, as_of), n=F.lit(1))
+            if name != "observations":
+                after = by_hour(after, PARTITION_OF[name])
             self.store.rewrite_parts(name, after, parts)
             self.rows[name] += kept.get.get("n", 0) - all_rows.get.get("n", 0)
 
+    def _split(self, name: str, day: date) -> None:
+        """Lay a day out by hour, so that its rows can expire without the rest being written again."""
+        rows = self.store.read(name, [day]).hint("rebalance", PARTITION_OF[name])
+        self.store.rewrite_parts(name, by_hour(rows, PARTITION_OF[name]), [day])
+
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table; how many there were."""
         rows, seen = _counted(rows, n=F.lit(1))
@@ -90,7 +107,7 @@ class Cycles:
         parts = [r[0] for r in daily.where(yesterday).select(PART).distinct().collect()]
         if parts:
             rows = maintenance.rain_backfill(self.store.read("daily_forecast", parts), hourly, as_of)
-            rows, seen = _counted(rows, n=F.when(yesterday, 1))
+            rows, seen = _counted(rows.hint("rebalance", PARTITION_OF["daily_forecast"]), n=F.when(yesterday, 1))
             self.store.rewrite_parts("daily_forecast", rows, parts)
         return (seen.get["n"] if parts else 0), total.first()["total"]
 

@@ -2,8 +2,8 @@
 
 Layout: ``<root>/<table>/version=<NNNNNN>-<tag>/part=<date>/*.parquet``.  A version
 counts once Spark committed it (it holds a ``_SUCCESS`` marker).  It replaces the
-whole table or, where it lists them in ``_replaced.json``, some partitions; readers
-take every partition from the newest version that replaced it and from those after.
+whole table or only some partitions; then ``_kept.json`` names the folders of older versions
+that still count, so readers look into the newest version alone.
 Nothing is ever deleted or overwritten, so a failed rewrite leaves the table
 intact and readers never see a half-written one.  Appends go into the newest version
 after an anti-join on the record key restricted to the partitions the new rows
@@ -11,9 +11,12 @@ fall in: a replayed landing adds nothing, and the check does not grow with the
 history.
 
 Rows that get corrected later (a late gauge changes a city's rainfall) are merged: the
-partitions they fall in are written anew.  A table has one writer at a time.  Every
-rewrite of some partitions leaves a version that readers look into; :meth:`compact`
-now and then gathers the current rows in one.
+partitions they fall in are written anew.  A table has one writer at a time.
+:meth:`compact` now and then gathers the small files that appends leave.
+
+A day that loses its rows hour by hour can be split into a folder for each hour
+(``part=2025-10-18T07``), which still reads as its date.  Deleting an hour then leaves
+the rest of the day as it is.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +32,29 @@ from pyspark.sql import types as T
 
 PART = "part"
 _VERSION = re.compile(r"^version=(\d{6})-[0-9a-f]{8}$")
+_KEPT = "_kept.json"
+# Older stores list what a version replaced instead of what it kept.
 _REPLACED = "_replaced.json"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _folder(part: date | None) -> str:
+def _folder(part: date | datetime | None) -> str:
+    if isinstance(part, datetime):
+        return f"{PART}={part:%Y-%m-%dT%H}"
     return f"{PART}={part.isoformat() if part else _NO_DATE}"
 
 
+def _within(folder: str, parts: set[str]) -> bool:
+    """Whether a folder is one of ``parts`` or an hour of one."""
+    name = folder.rsplit("/", 1)[-1]
+    return name in parts or name.split("T")[0] in parts
+
+
+def by_hour(rows: DataFrame, time: str) -> DataFrame:
+    """``rows`` with their dates split into hours of ``time``, to be written with :meth:`TableStore.rewrite_parts`."""
+    return rows.withColumn(PART, F.format_string("%sT%02d", F.to_date(time).cast("string"), F.hour(time)))
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -63,15 +81,21 @@ class TableStore:
                 found.append((int(m.group(1)), folder))
         return [f"{self.root}/{name}/{folder}" for _, folder in sorted(found)]
 
+    def _listed(self, name: str) -> list[str]:
+        """Folders of all versions, complete or not, newest first."""
+        fs, p, _ = self._fs(f"{self.root}/{name}")
+        listed = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted((f for f in listed if _VERSION.match(f)), reverse=True)
+
     def current(self, name: str) -> str:
-        versions = self.versions(name)
-        if not versions:
-            raise FileNotFoundError(f"table {name} is not declared under {self.root}")
-        return versions[-1]
+        for folder in self._listed(name):
+            if self._has(f"{self.root}/{name}/{folder}/_SUCCESS"):
+                return f"{self.root}/{name}/{folder}"
+        raise FileNotFoundError(f"table {name} is not declared under {self.root}")
 
     def _next(self, name: str) -> str:
-        versions = self.versions(name)
-        n = int(_VERSION.match(versions[-1].rsplit("/", 1)[1]).group(1)) + 1 if versions else 1
+        listed = self._listed(name)
+        n = int(_VERSION.match(listed[0]).group(1)) + 1 if listed else 1
         return f"{self.root}/{name}/version={n:06d}-{uuid.uuid4().hex[:8]}"
 
     def exists(self, name: str) -> bool:
@@ -111,16 +135,18 @@ class TableStore:
 
     def _folders(self, name: str) -> list[str]:
         """The folders that hold the current rows, newest first."""
-        fs, p, jvm = self._fs(f"{self.root}/{name}")
-        listed = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        fs, _, jvm = self._fs(f"{self.root}/{name}")
         replaced, found, complete = set(), [], False
-        for folder in sorted((f for f in listed if _VERSION.match(f)), reverse=True):
+        for folder in self._listed(name):
             version = f"{self.root}/{name}/{folder}"
             names = [s.getPath().getName() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(version))]
             if "_SUCCESS" not in names:
                 continue
             complete = True
-            found += [f"{version}/{n}" for n in names if n.startswith(f"{PART}=") and n not in replaced]
+            here = [f"{version}/{n}" for n in names if n.startswith(f"{PART}=")]
+            if _KEPT in names:
+                here += [f"{self.root}/{name}/{f}" for f in self._read_json(f"{version}/{_KEPT}")]
+            found += [f for f in here if not _within(f, replaced)]
             if _REPLACED not in names:
                 break
             replaced.update(self._read_json(f"{version}/{_REPLACED}"))
@@ -128,10 +154,16 @@ class TableStore:
             raise FileNotFoundError(f"table {name} is not declared under {self.root}")
         return found
 
-    def parts(self, name: str) -> list[date | None]:
-        """The partition dates that the table has, found without reading a row."""
+    def parts(self, name: str, hours: bool = False) -> list[date | datetime | None]:
+        """The partition dates that the table has, found without reading a row.
+
+        With ``hours``, a date that is split gives the start of each of its hours instead.
+        """
         values = {folder.rsplit("=", 1)[1] for folder in self._folders(name)}
-        return [None if v == _NO_DATE else date.fromisoformat(v) for v in sorted(values)]
+        if not hours:
+            values = {v if v == _NO_DATE else v.split("T")[0] for v in values}
+        return [None if v == _NO_DATE else datetime.fromisoformat(v) if "T" in v else date.fromisoformat(v)
+                for v in sorted(values)]
 
     # Reading and writing.
 
@@ -146,12 +178,12 @@ class TableStore:
         self._record_schema(name, full)
         self.spark.createDataFrame([], full).write.partitionBy(PART).parquet(self._next(name))
 
-    def read(self, name: str, parts: list[date | None] | None = None) -> DataFrame:
+    def read(self, name: str, parts: list[date | datetime | None] | None = None) -> DataFrame:
         """The table's current rows, or those of the partitions ``parts``."""
         schema, folders = self.schema(name), self._folders(name)
         if parts is not None:
             wanted = {_folder(p) for p in parts}
-            folders = [f for f in folders if f.rsplit("/", 1)[1] in wanted]
+            folders = [f for f in folders if _within(f, wanted)]
         if not folders:
             return self.spark.createDataFrame([], schema)
         return (self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
@@ -164,12 +196,13 @@ class TableStore:
         rows.write.partitionBy(PART).parquet(target)
         return target
 
-    def rewrite_parts(self, name: str, rows: DataFrame, parts: list[date | None]) -> None:
+    def rewrite_parts(self, name: str, rows: DataFrame, parts: list[date | datetime | None]) -> None:
         """Make ``rows`` all that the partitions ``parts`` hold; the others are not touched."""
         if not parts:
             return
-        target = self._next(name)
-        self._write_json(f"{target}/{_REPLACED}", [_folder(p) for p in parts])
+        target, replaced = self._next(name), {_folder(p) for p in parts}
+        self._write_json(f"{target}/{_KEPT}", [f.removeprefix(f"{self.root}/{name}/")
+                                               for f in self._folders(name) if not _within(f, replaced)])
         rows.write.mode("append").partitionBy(PART).parquet(target)
 
     def append(self, name: str, rows: DataFrame) -> None:

@@ -73,6 +73,28 @@ def test_replay_equals_a_step_by_step_run_and_the_composed_one(spark, scratch, m
     assert all(_same(stored[str(r.id)], r.RainVolume) for r in composed.collect())
 
 
+def _forecasts(spark, hours):
+    """Made-up daily forecasts, one for each issue hour of 1 June 2025, in a single task."""
+    return spark.range(hours).coalesce(1).selectExpr(
+        "id", "date'2025-06-01' as Date", "'a' as city", "'MetOffice' as model",
+        "timestamp_ntz'2025-06-01 00:00:00' + make_dt_interval(0, cast(id as int)) as ForecastTaken")
+
+
+def test_an_expiring_hour_leaves_the_rest_of_its_day_as_it_is(spark, scratch):
+    store = TableStore(spark, scratch)
+    rows = _forecasts(spark, 24)
+    adopt_tables(store, rows, rows, spark.createDataFrame([], "id long, Date date, city string"))
+    done = cycles.Cycles(store)
+    done.maintain(datetime(2025, 6, 22, 4, 1))
+    first = set(store._folders("daily_forecast"))
+    done.maintain(datetime(2025, 6, 22, 5, 1))
+    left = set(store._folders("daily_forecast"))
+    assert len(first) == 19 and len(left) == 18 and left < first
+    assert done.rows["daily_forecast"] == store.read("daily_forecast").count() == 18
+    assert {str(r.part) for r in store.read("daily_forecast").collect()} == {"2025-06-01"}
+    assert store.parts("daily_forecast") == [datetime(2025, 6, 1).date()]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_catching_up_stores_what_every_run_would_have(spark, scratch, folder):
     base = _base(folder)
