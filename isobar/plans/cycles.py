@@ -27,7 +27,7 @@ from isobar.sources.store import PART, TableStore, by_hour
 TABLES = ["observations", "hourly_forecast", "daily_forecast"]
 RETAIN = {"observations": maintenance.retain_observations, "hourly_forecast": maintenance.retain_hourly,
           "daily_forecast": maintenance.retain_daily}
-#: Cycles after which a table's versions are gathered in one.
+#: Cycles after which the small files that they appended are gathered.
 COMPACT_EVERY = 24
 
 
@@ -63,6 +63,7 @@ class Cycles:
 
     def __init__(self, store: TableStore):
         self.store, self.done = store, 0
+        self.grown: dict[str, list[tuple[date, date]]] = {name: [] for name in TABLES}
         self.rows = {name: store.read(name).count() for name in TABLES}
 
     def retain(self, as_of: datetime) -> None:
@@ -91,8 +92,11 @@ class Cycles:
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows to a table; how many there were."""
-        rows, seen = _counted(rows, n=F.lit(1))
-        self.store.append(name, rows)
+        seen = Observation()
+        self.store.append(name, rows.observe(seen, F.count(F.lit(1)).alias("n"), F.min(PART).alias("first"),
+                                             F.max(PART).alias("last")))
+        if seen.get["first"]:
+            self.grown[name].append((seen.get["first"], seen.get["last"]))
         self.rows[name] += seen.get["n"]
         return seen.get["n"]
 
@@ -117,10 +121,13 @@ class Cycles:
         found = self.backfill(as_of)
         self.done += 1
         if self.done % COMPACT_EVERY == 0:
-            for name in TABLES:
-                self.store.compact(name)
+            at_once(self._compact)
         return found
 
+    def _compact(self, name: str) -> None:
+        spans, self.grown[name] = self.grown[name], []
+        self.store.compact(name, [p for p in self.store.parts(name) if p and any(a <= p <= b for a, b in spans)])
+
 
 def replay_maintenance(store: TableStore, times: list[datetime]) -> DataFrame:
     """Run a maintenance cycle at each of ``times``; one row per cycle with what each table then holds."""

@@ -242,6 +242,10 @@ class TableStore:
         finally:
             rows.unpersist()
 
-    def compact(self, name: str) -> str:
-        """Write the current rows as one version, so that readers need no older one."""
-        return self.rewrite(name, self.read(name).hint("rebalance", PART))
+    def compact(self, name: str, parts: list[date | None] | None = None) -> None:
+        """Gather the small files of the partitions ``parts``, or of the whole table in one version."""
+        rows = self.read(name, parts).hint("rebalance", PART)
+        if parts is None:
+            self.rewrite(name, rows)
+        else:
+            self.rewrite_parts(name, rows, parts)
