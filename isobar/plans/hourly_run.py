@@ -51,11 +51,15 @@ def conform(table: str, rows: DataFrame) -> DataFrame:
 
 def adopt_tables(store: TableStore, hourly: DataFrame, daily: DataFrame,
                  observations: DataFrame) -> None:
-    """Start a store from existing stored tables (declared, then one version)."""
+    """Start a store from existing stored tables (declared, then one version).
+
+    Rows are dealt out by issue time before they are written.  A task that read a large file would
+    otherwise sort all of its rows by date at once.
+    """
     for name, rows in (("hourly_forecast", hourly), ("daily_forecast", daily),
                        ("observations", observations)):
         if not store.exists(name):
-            store.rewrite(name, conform(name, rows))
+            store.rewrite(name, conform(name, rows).hint("rebalance", PARTITION_OF[name]))
 
 
 def _changed_parts(store: TableStore, name: str, as_of: datetime) -> list[date | None]:

@@ -95,6 +95,18 @@ def test_an_expiring_hour_leaves_the_rest_of_its_day_as_it_is(spark, scratch):
     assert store.parts("daily_forecast") == [datetime(2025, 6, 1).date()]
 
 
+def test_a_large_day_is_stored_by_more_than_one_task(spark, scratch):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        store = TableStore(spark, scratch)
+        rows = _forecasts(spark, 24)
+        adopt_tables(store, rows, rows, spark.createDataFrame([], "id long, Date date, city string"))
+    finally:
+        spark.conf.set(setting, "true")
+    assert all(len(store.read(t).inputFiles()) > 1 for t in ("hourly_forecast", "daily_forecast"))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_catching_up_stores_what_every_run_would_have(spark, scratch, folder):
     base = _base(folder)
