@@ -87,7 +87,7 @@ def run_maintenance(store: TableStore, as_of: datetime, scope: str = "global") -
     cycle["hourly_forecast"] = maintenance.retain_hourly(
         store.read("hourly_forecast", changed["hourly_forecast"]), as_of)
     for name, rows in cycle.items():
-        store.rewrite_parts(name, rows.hint("rebalance", PART), changed[name])
+        store.rewrite_parts(name, rows.hint("rebalance", PARTITION_OF[name]), changed[name])
 
 
 def run_hourly_export(spark: SparkSession, sites: DataFrame, store_root: str, run_ts: datetime,
